@@ -7,11 +7,19 @@ returns the lazy result; nothing is collected here.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from channelscope.operators import dashboard, marts, quality, reports
+from channelscope.operators import dashboard, ingest, marts, quality, reports
+from channelscope.plans import extract, refresh
+from channelscope.plans.warehouse import default_warehouse
 from channelscope.session import use_utc
-from channelscope.sources.tables import raw_table
+from channelscope.sources import pages
+from channelscope.sources.tables import load, raw_table
+
+RUN_DATE = dt.date(2024, 12, 18)
 
 
 def _marts(spark: SparkSession, folder: str, full_iso: bool = False) -> marts.Marts:
@@ -138,3 +146,86 @@ def duplicate_video_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_videos(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_channel_rows(raw_table(spark, folder))
+
+
+# ---- ingestion -------------------------------------------------------------
+
+def ingest_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.channel_items(load(spark, folder, "channel_pages")).drop("fetch_id")
+
+
+def ingest_playlist_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    channels = pages.channel_items(load(spark, folder, "channel_pages"), strict=False)
+    return ingest.playlist_video_ids(load(spark, folder, "playlist_pages"), channels)
+
+
+def ingest_id_batches(spark: SparkSession, folder: str) -> DataFrame:
+    channels = pages.channel_items(load(spark, folder, "channel_pages"), strict=False)
+    return ingest.id_batches(load(spark, folder, "playlist_pages"), channels)
+
+
+def ingest_video_details(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return pages.video_items(load(spark, folder, "video_pages"))
+
+
+def join_lookup_semi(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    use_utc(spark)
+    channels = pages.channel_items(load(spark, folder, "channel_pages"), strict=False)
+    listed = ingest.playlist_video_ids(
+        load(spark, folder, "playlist_pages").where(pages.on_run_date(run_date)), channels)
+    details = pages.video_items(load(spark, folder, "video_pages").where(
+        pages.on_run_date(run_date)))
+    return ingest.listed_videos(details, listed)
+
+
+def filter_exclude_videos(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.exclude_videos(raw_table(spark, folder), load(spark, folder, "excluded_videos"))
+
+
+def resolve_playlist_page_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.resolve_chains(load(spark, folder, "playlist_pages")).drop("chain_fetched_at")
+
+
+def playlist_detail_gaps(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    return ingest.detail_gaps(load(spark, folder, "playlist_pages"),
+                              load(spark, folder, "video_pages"), run_date)
+
+
+def validate_video_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing items, stored in the warehouse's quarantine layer and read back."""
+    use_utc(spark)
+    store = default_warehouse(spark, folder)
+    checked = ingest.checked_items(load(spark, folder, "video_pages"))
+    store.replace(checked.where(F.col("rule").isNotNull()), "quarantine", "video_items")
+    return store.read("quarantine", "video_items").select("fetch_id", "item_pos", "video_id",
+                                                          "rule")
+
+
+# ---- stored-table jobs -----------------------------------------------------
+
+def extract_raw_table(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    use_utc(spark)
+    return extract.extract_raw(spark, folder, default_warehouse(spark, folder), run_date)
+
+
+def resume_extract_after_stop(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    """The extract rerun after a stop: a new attempt commits one complete version."""
+    return extract_raw_table(spark, folder, run_date)
+
+
+def stage_raw_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return extract.stage_roundtrip(default_warehouse(spark, folder), raw_table(spark, folder))
+
+
+def refresh_marts_and_reports(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return refresh.refresh(default_warehouse(spark, folder), raw_table(spark, folder))
+
+
+def daily_refresh_end_to_end(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    use_utc(spark)
+    store = default_warehouse(spark, folder)
+    raw = extract.extract_raw(spark, folder, store, run_date)
+    return refresh.refresh(store, raw)
