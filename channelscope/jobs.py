@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.operators import dashboard, ingest, marts, quality, reports
+from channelscope.operators import (
+    activity, changes, dashboard, ingest, marts, quality, reports, tags,
+)
 from channelscope.plans import extract, refresh
 from channelscope.plans.warehouse import default_warehouse
 from channelscope.session import use_utc
@@ -229,3 +231,112 @@ def daily_refresh_end_to_end(spark: SparkSession, folder: str, run_date=RUN_DATE
     store = default_warehouse(spark, folder)
     raw = extract.extract_raw(spark, folder, store, run_date)
     return refresh.refresh(store, raw)
+
+
+# ---- activity and audience -------------------------------------------------
+
+def weekly_views_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.weekly_views(raw_table(spark, folder))
+
+
+def views_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.views_by_day_of_week(raw_table(spark, folder))
+
+
+def views_by_publish_hour(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.views_by_publish_hour(raw_table(spark, folder))
+
+
+def channel_upload_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.upload_cadence(raw_table(spark, folder))
+
+
+def monthly_views_change(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.monthly_views_change(raw_table(spark, folder))
+
+
+def cumulative_views_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.cumulative_views(raw_table(spark, folder))
+
+
+def channel_share_of_monthly_views(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.channel_share_of_month(raw_table(spark, folder))
+
+
+def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.duration_histogram(raw_table(spark, folder))
+
+
+def engagement_rank_within_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.engagement_rank(raw_table(spark, folder))
+
+
+def detect_view_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.view_anomalies(raw_table(spark, folder))
+
+
+def approx_view_quantiles_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.view_quantiles(raw_table(spark, folder))
+
+
+def sample_videos_per_channel(spark: SparkSession, folder: str, fraction: float = 0.01,
+                              seed: int = 7) -> DataFrame:
+    return activity.stratified_sample(raw_table(spark, folder), fraction, seed)
+
+
+# ---- tags ------------------------------------------------------------------
+
+def tag_usage_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.tag_usage(load(spark, folder, "video_pages"))
+
+
+def top_tags_by_views(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.top_tags(load(spark, folder, "video_pages"))
+
+
+def approx_distinct_tags_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.approx_distinct_tags(load(spark, folder, "video_pages"))
+
+
+def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.widely_used_tags(load(spark, folder, "video_pages"))
+
+
+# ---- changes -----------------------------------------------------------------
+
+def capture_channel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return changes.channel_changes(load(spark, folder, "channel_pages"))
+
+
+def channel_subscriber_growth(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return changes.subscriber_growth(load(spark, folder, "channel_pages"))
+
+
+def capture_video_changes(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    use_utc(spark)
+    return changes.video_changes(raw_table(spark, folder), load(spark, folder, "video_pages"),
+                                 run_date)
+
+
+def video_view_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return changes.view_velocity(load(spark, folder, "video_pages"))
+
+
+def incremental_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged table written as a new version, then made the raw table of the warehouse."""
+    use_utc(spark)
+    store = default_warehouse(spark, folder)
+    merged = changes.upsert_raw(raw_table(spark, folder), load(spark, folder, "video_pages"),
+                                load(spark, folder, "channel_pages"))
+    store.replace(merged, "raw", "video_raw_merged")
+    return store.read("raw", "video_raw_merged")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from channelscope import jobs
-from channelscope.operators import dashboard, marts, quality, reports
+from channelscope.operators import activity, dashboard, marts, quality, reports
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -54,3 +54,29 @@ def test_query_matches_reference_sql(spark, data_root, dataset, name):
     job, sql = CASES[name]
     folder = f"{data_root}/{dataset}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+ANALYSIS_CASES = {
+    "weekly_views_by_channel": (jobs.weekly_views_by_channel,
+                                activity.WEEKLY_VIEWS_BY_CHANNEL_SQL),
+    "views_by_day_of_week": (jobs.views_by_day_of_week, activity.VIEWS_BY_DAY_OF_WEEK_SQL),
+    "views_by_publish_hour": (jobs.views_by_publish_hour, activity.VIEWS_BY_PUBLISH_HOUR_SQL),
+    "channel_upload_cadence": (jobs.channel_upload_cadence, activity.CHANNEL_UPLOAD_CADENCE_SQL),
+    "monthly_views_change": (jobs.monthly_views_change, activity.MONTHLY_VIEWS_CHANGE_SQL),
+    "cumulative_views_by_channel": (jobs.cumulative_views_by_channel,
+                                    activity.CUMULATIVE_VIEWS_BY_CHANNEL_SQL),
+    "channel_share_of_monthly_views": (jobs.channel_share_of_monthly_views,
+                                       activity.CHANNEL_SHARE_OF_MONTHLY_VIEWS_SQL),
+    "duration_histogram": (jobs.duration_histogram, activity.DURATION_HISTOGRAM_SQL),
+    "engagement_rank_within_channel": (jobs.engagement_rank_within_channel,
+                                       activity.ENGAGEMENT_RANK_WITHIN_CHANNEL_SQL),
+    "detect_view_anomalies": (jobs.detect_view_anomalies, activity.DETECT_VIEW_ANOMALIES_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ANALYSIS_CASES))
+def test_analysis_matches_reference_sql(spark, data_root, dataset, name):
+    job, sql = ANALYSIS_CASES[name]
+    folder = f"{data_root}/{dataset}"
+    assert_same(job(spark, folder), duck(folder), sql)
