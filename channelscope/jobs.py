@@ -20,6 +20,7 @@ from channelscope.plans.warehouse import default_warehouse
 from channelscope.session import use_utc
 from channelscope.sources import pages
 from channelscope.sources.tables import load, raw_table
+from channelscope.streaming import video_stats
 
 RUN_DATE = dt.date(2024, 12, 18)
 
@@ -340,3 +341,27 @@ def incremental_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
                                 load(spark, folder, "channel_pages"))
     store.replace(merged, "raw", "video_raw_merged")
     return store.read("raw", "video_raw_merged")
+
+
+# ---- streaming -------------------------------------------------------------
+
+def stream_latest_video_stats(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    sink = video_stats.run_latest_stats(spark, folder, default_warehouse(spark, folder),
+                                        "latest_video_stats", glob="video_pages.parquet")
+    return sink.state().select("video_id", "channel_id", "view_count", "like_count",
+                               "comment_count", "fetched_at")
+
+
+def stream_monthly_views_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    sink = video_stats.run_latest_stats(spark, folder, default_warehouse(spark, folder),
+                                        "monthly_views_by_channel", glob="video_pages.parquet")
+    return sink.monthly().select("channel_id", "month", "total_views", "videos")
+
+
+def stream_late_pages_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    sink = video_stats.run_hourly_pages(spark, folder, default_warehouse(spark, folder),
+                                        "late_pages_hourly", glob="video_pages.parquet")
+    return sink.table()

@@ -53,9 +53,20 @@ class TableStore:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def new_version_dir(self, layer: str, name: str) -> str:
+    def new_version_dir(self, layer: str, name: str, batch_id: int | None = None) -> str:
         stamp = f"{time.time_ns():020d}"
-        return f"{self.table_dir(layer, name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        batch = "" if batch_id is None else f"-b{batch_id:012d}"
+        return f"{self.table_dir(layer, name)}/v-{stamp}{batch}-{uuid.uuid4().hex[:8]}"
+
+    @staticmethod
+    def batch_of(version_dir: str | None) -> int | None:
+        """The stream batch a version was written for, if any."""
+        if not version_dir:
+            return None
+        for part in version_dir.rsplit("/", 1)[-1].split("-"):
+            if part.startswith("b") and part[1:].isdigit():
+                return int(part[1:])
+        return None
 
     def commit(self, version_dir: str) -> None:
         self._touch(f"{version_dir}/{MARKER}")
@@ -82,5 +93,21 @@ class TableStore:
             raise NoCommittedVersion(f"{layer}.{name} has no committed version under {self.root}")
         return self.spark.read.parquet(version)
 
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> str:
+        """Add the rows of one stream batch; a replayed batch supersedes its earlier copy."""
+        target = self.new_version_dir(layer, name, batch_id)
+        df.write.mode("errorifexists").parquet(target)
+        self.commit(target)
+        return target
+
+    def read_batches(self, layer: str, name: str, schema) -> DataFrame:
+        """All committed batches of an appended table, the last copy of each batch id."""
+        latest: dict[int, str] = {}
+        for version in self.versions(layer, name):
+            latest[self.batch_of(version)] = version
+        if not latest:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*latest.values())
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
