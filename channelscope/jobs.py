@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.operators import (
-    activity, changes, dashboard, ingest, marts, quality, reports, tags,
+    activity, changes, dashboard, ingest, marts, modeling, quality, reports, tags,
 )
 from channelscope.plans import extract, refresh
 from channelscope.plans.warehouse import default_warehouse
@@ -365,3 +365,25 @@ def stream_late_pages_hourly(spark: SparkSession, folder: str) -> DataFrame:
     sink = video_stats.run_hourly_pages(spark, folder, default_warehouse(spark, folder),
                                         "late_pages_hourly", glob="video_pages.parquet")
     return sink.table()
+
+
+# ---- models ----------------------------------------------------------------
+
+def predict_video_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for recent videos; model and baseline errors are stored beside them."""
+    use_utc(spark)
+    store = default_warehouse(spark, folder)
+    predictions, errors = modeling.predict_views(raw_table(spark, folder))
+    store.replace(predictions, "models", "predicted_log_views")
+    store.replace(errors.coalesce(1), "models", "predicted_log_views_errors")
+    return store.read("models", "predicted_log_views")
+
+
+def forecast_monthly_views(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return modeling.forecast_monthly_views(raw_table(spark, folder))
+
+
+def cluster_channels_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return modeling.channel_profiles(raw_table(spark, folder), load(spark, folder, "video_pages"))
