@@ -25,12 +25,12 @@ def _number(text: Column, pattern: str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(text, pattern, group).try_cast("long"), F.lit(0))
 
 
-def reference_duration_seconds(duration: Column | str) -> Column:
+def report_duration_seconds(duration: Column | str) -> Column:
     d = F.col(duration) if isinstance(duration, str) else duration
     return _number(d, REPORT_MINUTES, 1) * 60 + _number(d, REPORT_SECONDS, 1)
 
 
-def reference_duration_minutes(duration: Column | str) -> Column:
+def report_duration_minutes(duration: Column | str) -> Column:
     d = F.col(duration) if isinstance(duration, str) else duration
     return _number(d, REPORT_MINUTES, 1).cast("double") + _number(d, REPORT_SECONDS, 1) / F.lit(60.0)
 

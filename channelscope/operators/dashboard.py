@@ -1,6 +1,6 @@
 """Dashboard questions over the marts, as parameterised DataFrame functions.
 
-Reference literals become parameters: channels (default all), ``since``
+The dashboard's fixed values become parameters: channels (default all), ``since``
 (2019-01-01), ``as_of`` (2024-12-18), CPM (1.2), exchange rate (16500),
 bucket edges (5 and 20 minutes) and ``k`` (3).  Top-k lists rank with
 ``row_number`` and keep ``k`` as a literal, so Spark plans a partial

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from channelscope.functions import calendar as cal
 from channelscope.functions.durations import (
-    full_iso_duration_seconds, reference_duration_minutes, reference_duration_seconds,
+    full_iso_duration_seconds, report_duration_minutes, report_duration_seconds,
 )
 
 
@@ -43,8 +43,8 @@ def dim_videos(raw: DataFrame, full_iso: bool = False) -> DataFrame:
         seconds = full_iso_duration_seconds("duration")
         minutes = seconds / F.lit(60.0)
     else:
-        seconds = reference_duration_seconds("duration")
-        minutes = reference_duration_minutes("duration")
+        seconds = report_duration_seconds("duration")
+        minutes = report_duration_minutes("duration")
     return rows.select(
         "video_id",
         F.col("title").alias("video_title"),
