@@ -85,11 +85,14 @@ def subscriber_growth(channel_pages: DataFrame) -> DataFrame:
 def video_changes(raw: DataFrame, video_pages: DataFrame,
                   run_date: dt.date | str = dt.date(2024, 12, 18)) -> DataFrame:
     """Videos added, removed, or changed in title or duration between the raw table and a run."""
+    # The pair leads with NULL flags so that the reported version prefers known values.
+    pair = F.struct(F.col("title").isNull().alias("no_title"), "title",
+                    F.col("duration").isNull().alias("no_duration"), "duration")
     old = raw.where(F.col("video_id").isNotNull()).select(
-        "video_id", F.lit(True).alias("is_old"), F.struct("title", "duration").alias("pair"))
+        "video_id", F.lit(True).alias("is_old"), pair.alias("pair"))
     new = video_items(video_pages.where(on_run_date(run_date))).where(
         F.col("video_id").isNotNull()).select(
-        "video_id", F.lit(False).alias("is_old"), F.struct("title", "duration").alias("pair"))
+        "video_id", F.lit(False).alias("is_old"), pair.alias("pair"))
     both = old.unionByName(new)
     g = both.groupBy("video_id").agg(
         F.max(F.col("is_old").cast("int")).alias("has_old"),
@@ -167,3 +170,86 @@ def upsert_raw(prior: DataFrame, video_pages: DataFrame, channel_pages: DataFram
             .join(fresh.select("video_id"), "video_id", "left_anti")
             .withColumn("source", F.lit("prior")))
     return fresh.unionByName(kept.select(*RAW_NAMES, "source"))
+
+
+# Reference SQL (DuckDB) over the landed tables.
+_CHANNEL_STATES_SQL = """
+WITH items AS (SELECT CAST(fetched_at AS DATE) AS run_date, fetched_at, fetch_id, unnest(items) AS it
+               FROM channel_pages),
+ranked AS (SELECT run_date, it.id AS channel_id, it.snippet.title AS title,
+             it.statistics.subscriberCount AS subs, it.statistics.viewCount AS views,
+             it.statistics.videoCount AS videos,
+             row_number() OVER (PARTITION BY run_date, it.id ORDER BY fetched_at DESC, fetch_id DESC) AS k
+           FROM items WHERE it.id IS NOT NULL),
+s AS (SELECT * FROM ranked WHERE k = 1)
+"""
+
+CHANNEL_SUBSCRIBER_GROWTH_SQL = _CHANNEL_STATES_SQL + """
+SELECT run_date, channel_id, TRY_CAST(subs AS BIGINT) AS subscribers,
+  TRY_CAST(views AS BIGINT) AS total_views, TRY_CAST(videos AS BIGINT) AS total_videos,
+  TRY_CAST(subs AS BIGINT) - lag(TRY_CAST(subs AS BIGINT)) OVER w AS subscriber_change,
+  TRY_CAST(views AS BIGINT) - lag(TRY_CAST(views AS BIGINT)) OVER w AS view_change
+FROM s WINDOW w AS (PARTITION BY channel_id ORDER BY run_date)
+"""
+
+CAPTURE_CHANNEL_CHANGES_SQL = _CHANNEL_STATES_SQL + """
+, runs AS (SELECT * FROM (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_date
+           FROM (SELECT DISTINCT CAST(fetched_at AS DATE) AS run_date FROM channel_pages))
+           WHERE prev_date IS NOT NULL),
+cur AS (SELECT s.*, r.prev_date FROM s JOIN runs r ON s.run_date = r.run_date),
+old AS (SELECT s.*, r.run_date AS next_date FROM s JOIN runs r ON s.run_date = r.prev_date),
+j AS (
+  SELECT COALESCE(c.run_date, o.next_date) AS run_date,
+    COALESCE(c.channel_id, o.channel_id) AS channel_id,
+    c.channel_id IS NOT NULL AS has_c, o.channel_id IS NOT NULL AS has_o,
+    c.title AS ct, o.title AS ot, c.subs AS cs, o.subs AS os, c.views AS cv, o.views AS ov,
+    c.videos AS cn, o.videos AS onn
+  FROM cur c FULL OUTER JOIN old o ON c.run_date = o.next_date AND c.channel_id = o.channel_id)
+SELECT run_date, channel_id,
+  CASE WHEN NOT has_o THEN 'new' WHEN NOT has_c THEN 'gone' ELSE 'changed' END AS change,
+  CASE WHEN has_c AND has_o THEN TRY_CAST(cs AS BIGINT) - TRY_CAST(os AS BIGINT) END AS subscriber_delta,
+  CASE WHEN has_c AND has_o THEN TRY_CAST(cv AS BIGINT) - TRY_CAST(ov AS BIGINT) END AS view_delta,
+  has_c AND has_o AND ct IS DISTINCT FROM ot AS title_changed
+FROM j
+WHERE NOT (has_c AND has_o) OR ct IS DISTINCT FROM ot OR cs IS DISTINCT FROM os
+   OR cv IS DISTINCT FROM ov OR cn IS DISTINCT FROM onn
+"""
+
+VIDEO_VIEW_VELOCITY_SQL = """
+WITH vp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id) AS k FROM video_pages)
+            WHERE k = 1),
+i AS (SELECT fetched_at, it.id AS video_id, TRY_CAST(it.statistics.viewCount AS BIGINT) AS v
+      FROM (SELECT fetched_at, unnest(items) AS it FROM vp)),
+f AS (SELECT * FROM i WHERE video_id IS NOT NULL AND v IS NOT NULL),
+g AS (SELECT video_id, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch FROM f GROUP BY 1),
+fv AS (SELECT f.video_id, max(f.v) AS first_views FROM f JOIN g ON f.video_id = g.video_id
+       AND f.fetched_at = g.first_fetch GROUP BY 1),
+lv AS (SELECT f.video_id, max(f.v) AS last_views FROM f JOIN g ON f.video_id = g.video_id
+       AND f.fetched_at = g.last_fetch GROUP BY 1)
+SELECT g.video_id, first_fetch, last_fetch, first_views, last_views,
+  (last_views - first_views) / ((epoch_us(last_fetch) - epoch_us(first_fetch)) / 1e6 / 86400.0)
+    AS views_per_day
+FROM g JOIN fv ON g.video_id = fv.video_id JOIN lv ON g.video_id = lv.video_id
+WHERE first_fetch <> last_fetch
+"""
+
+CAPTURE_VIDEO_CHANGES_SQL = """
+WITH vp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id) AS k FROM video_pages
+                           WHERE CAST(fetched_at AS DATE) = DATE '2024-12-18') WHERE k = 1),
+n AS (SELECT it.id AS video_id,
+        {'no_title': it.snippet.title IS NULL, 'title': it.snippet.title,
+         'no_duration': it.contentDetails.duration IS NULL, 'duration': it.contentDetails.duration} AS pair
+      FROM (SELECT unnest(items) AS it FROM vp) WHERE it.id IS NOT NULL),
+o AS (SELECT video_id, {'no_title': title IS NULL, 'title': title,
+                        'no_duration': duration IS NULL, 'duration': duration} AS pair
+      FROM video_extract WHERE video_id IS NOT NULL),
+u AS (SELECT video_id, TRUE AS is_old, pair FROM o UNION ALL SELECT video_id, FALSE, pair FROM n),
+g AS (SELECT video_id, bool_or(is_old) AS has_old, bool_or(NOT is_old) AS has_new,
+        count(DISTINCT pair) AS n_pairs,
+        min(pair) FILTER (WHERE is_old) AS op, min(pair) FILTER (WHERE NOT is_old) AS np
+      FROM u GROUP BY 1)
+SELECT video_id,
+  CASE WHEN NOT has_old THEN 'added' WHEN NOT has_new THEN 'removed' ELSE 'changed' END AS change,
+  op.title AS old_title, np.title AS new_title, op.duration AS old_duration, np.duration AS new_duration
+FROM g WHERE NOT has_old OR NOT has_new OR n_pairs > 1
+"""
