@@ -273,3 +273,31 @@ UNION ALL SELECT 'duration_format', count(*) FILTER (
     regexp_full_match(duration, 'P(\d+D)?(T(\d+H)?(\d+M)?(\d+S)?)?')
     AND duration <> 'P' AND NOT suffix(duration, 'T'))) FROM video_extract
 """
+
+DUPLICATE_VIDEO_REPORT_SQL = """
+WITH r AS (SELECT * FROM video_extract WHERE video_id IS NOT NULL),
+g AS (SELECT video_id, count(*) AS n_rows,
+        count(DISTINCT {'a': title, 'b': tags, 'c': publishedAt, 'd': channelId, 'e': channelTitle,
+                        'f': viewCount, 'g': likeCount, 'h': commentCount, 'i': duration,
+                        'j': channel_name, 'k': subscribers, 'l': total_views, 'm': total_videos,
+                        'n': playlistId}) AS n_versions,
+        count(DISTINCT {'v': title}) AS d_title, count(DISTINCT {'v': tags}) AS d_tags,
+        count(DISTINCT {'v': publishedAt}) AS d_publishedAt, count(DISTINCT {'v': channelId}) AS d_channelId,
+        count(DISTINCT {'v': channelTitle}) AS d_channelTitle, count(DISTINCT {'v': viewCount}) AS d_viewCount,
+        count(DISTINCT {'v': likeCount}) AS d_likeCount, count(DISTINCT {'v': commentCount}) AS d_commentCount,
+        count(DISTINCT {'v': duration}) AS d_duration, count(DISTINCT {'v': channel_name}) AS d_channel_name,
+        count(DISTINCT {'v': subscribers}) AS d_subscribers, count(DISTINCT {'v': total_views}) AS d_total_views,
+        count(DISTINCT {'v': total_videos}) AS d_total_videos, count(DISTINCT {'v': playlistId}) AS d_playlistId
+      FROM r GROUP BY video_id HAVING count(*) > 1)
+SELECT video_id, n_rows, n_versions, n_versions > 1 AS conflicting,
+  list_filter([
+    CASE WHEN d_title > 1 THEN 'title' END, CASE WHEN d_tags > 1 THEN 'tags' END,
+    CASE WHEN d_publishedAt > 1 THEN 'publishedAt' END, CASE WHEN d_channelId > 1 THEN 'channelId' END,
+    CASE WHEN d_channelTitle > 1 THEN 'channelTitle' END, CASE WHEN d_viewCount > 1 THEN 'viewCount' END,
+    CASE WHEN d_likeCount > 1 THEN 'likeCount' END, CASE WHEN d_commentCount > 1 THEN 'commentCount' END,
+    CASE WHEN d_duration > 1 THEN 'duration' END, CASE WHEN d_channel_name > 1 THEN 'channel_name' END,
+    CASE WHEN d_subscribers > 1 THEN 'subscribers' END, CASE WHEN d_total_views > 1 THEN 'total_views' END,
+    CASE WHEN d_total_videos > 1 THEN 'total_videos' END, CASE WHEN d_playlistId > 1 THEN 'playlistId' END
+  ], lambda x: x IS NOT NULL) AS differing_columns
+FROM g
+"""

@@ -44,6 +44,7 @@ CASES = {
     "dq_relationships": (jobs.dq_relationships, quality.DQ_RELATIONSHIPS_SQL),
     "dq_suite": (jobs.dq_suite, quality.DQ_SUITE_SQL),
     "orphan_videos": (jobs.orphan_videos, quality.ORPHAN_VIDEOS_SQL),
+    "duplicate_video_report": (jobs.duplicate_video_report, quality.DUPLICATE_VIDEO_REPORT_SQL),
     "validate_raw_table": (jobs.validate_raw_table, quality.VALIDATE_RAW_TABLE_SQL),
 }
 
