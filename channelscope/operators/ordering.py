@@ -22,14 +22,16 @@ def value_buckets(df: DataFrame, group: Sequence[str], value: str, rows_per_buck
                   max_buckets: int = 1024) -> DataFrame:
     """Add ``_bucket``: a value-range bucket within the group, ordered like the values."""
     fractions = [i / max_buckets for i in range(1, max_buckets)]
-    stats = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, fractions, 10 * max_buckets).alias("_q"))
-    bounds = stats.select(*group, F.when(F.col("_n") > rows_per_bucket, F.array_distinct("_q"))
-                          .otherwise(F.array()).alias("_bounds"))
-    joined = df.join(bounds, list(group))
-    return joined.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > rows_per_bucket).select(*group)
+    # Only large groups get a sketch; the bounds table has one row per large group.
+    bounds = (df.join(large, list(group), "left_semi").groupBy(*group)
+              .agg(F.array_distinct(F.percentile_approx(value, fractions, 10 * max_buckets))
+                   .alias("_bounds")))
+    joined = df.join(bounds, list(group), "left")
+    no_bounds = F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
+    below = F.filter(F.coalesce("_bounds", no_bounds), lambda b: b < F.col(value))
+    return joined.withColumn("_bucket", F.size(below)).drop("_bounds")
 
 
 def count_lower_within(df: DataFrame, group: Sequence[str], value: str, out: str = "n_lower",

@@ -49,11 +49,15 @@ def duplicated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Non-NULL child keys with no parent row, with the number of child rows per key."""
+    """Non-NULL child keys with no parent row, with the number of child rows per key.
+
+    Child rows are counted per key first (combined map-side), so the
+    anti-join sees one row per distinct key however hot a key is.
+    """
     parent_keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return (child.where(F.col(fk).isNotNull()).select(fk)
-            .join(parent_keys, fk, "left_anti")
-            .groupBy(fk).agg(F.count(F.lit(1)).alias("n_records")))
+    counts = (child.where(F.col(fk).isNotNull()).groupBy(fk)
+              .agg(F.count(F.lit(1)).alias("n_records")))
+    return counts.join(parent_keys, fk, "left_anti")
 
 
 def unique(marts: Marts) -> DataFrame:
@@ -157,18 +161,23 @@ def raw_expectations(raw: DataFrame, as_of: dt.date | str = dt.date(2024, 12, 18
 
 
 def duplicate_videos(raw: DataFrame) -> DataFrame:
-    """Video ids in more than one raw row: row count, distinct versions, differing columns."""
+    """Video ids in more than one raw row: row count, distinct versions, differing columns.
+
+    Rows are first collapsed into distinct versions with their multiplicity
+    (an aggregation that combines map-side, so a video copied many times is
+    reduced before any shuffle).  Per video, a column differs when its
+    versions hold both NULL and a value, or two different values (min != max).
+    """
     rows = raw.where(F.col("video_id").isNotNull())
     others = [c for c in RAW_NAMES if c != "video_id"]
-    # One pass: count rows, distinct whole rows and distinct values per column
-    # (NULL counted as a value by wrapping each value in a struct).
-    aggs = [F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in RAW_NAMES])).alias("n_versions")]
-    aggs += [F.count_distinct(F.struct(F.col(c).alias("v"))).alias(f"d_{c}") for c in others]
-    grouped = rows.groupBy("video_id").agg(*aggs).where(F.col("n_rows") > 1)
-    differing = F.filter(
-        F.array(*[F.when(F.col(f"d_{c}") > 1, F.lit(c)) for c in others]),
-        lambda x: x.isNotNull())
+    versions = rows.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("_copies"))
+    aggs = [F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
+    for c in others:
+        aggs.append(((F.count_if(F.col(c).isNull()) > 0) & (F.count(c) > 0)
+                     | (F.min(c) != F.max(c))).alias(f"d_{c}"))
+    grouped = versions.groupBy("video_id").agg(*aggs).where(F.col("n_rows") > 1)
+    differing = F.filter(F.array(*[F.when(F.col(f"d_{c}"), F.lit(c)) for c in others]),
+                         lambda x: x.isNotNull())
     return grouped.select(
         "video_id", F.col("n_rows").cast("long").alias("n_rows"),
         F.col("n_versions").cast("long").alias("n_versions"),
