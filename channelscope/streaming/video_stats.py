@@ -117,10 +117,21 @@ class LatestStatsSink:
         return self._snapshot()[2]
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Per-video state grows with the videos; keep it in RocksDB unless the session chose."""
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def run_latest_stats(spark: SparkSession, landing: str, store: TableStore, name: str,
                      glob: str | None = None, max_files_per_trigger: int | None = None
                      ) -> LatestStatsSink:
     """Process every page available now, resuming from the checkpoint of earlier runs."""
+    use_rocksdb_state(spark)
     sink = LatestStatsSink(store, name)
     query = (latest_per_video(page_stream(spark, landing, glob, max_files_per_trigger))
              .writeStream.outputMode("update").foreachBatch(sink)
@@ -172,6 +183,7 @@ def run_hourly_pages(spark: SparkSession, landing: str, store: TableStore, name:
                      glob: str | None = None, max_files_per_trigger: int | None = None
                      ) -> WindowTableSink:
     """Count on-time pages per fetch hour; quarantine late pages."""
+    use_rocksdb_state(spark)
     pages = page_stream(spark, landing, glob, max_files_per_trigger)
     late = pages.where(_is_late(pages))
     quarantine = (late.select("fetch_id", "request_ids", "fetched_at", "landed_at")
