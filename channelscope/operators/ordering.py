@@ -57,3 +57,49 @@ def count_lower_within(df: DataFrame, group: Sequence[str], value: str, out: str
     missing = (df.where(F.col(value).isNull()).withColumn("n_group", F.lit(None).cast("long"))
                .withColumn(out, F.lit(None).cast("long")))
     return counted.unionByName(missing)
+
+
+def sum_before_within(df: DataFrame, group: Sequence[str], bucket_key: str,
+                      order: Sequence, weight: str, out: str = "sum_before",
+                      rows_per_bucket: int = 100_000, max_buckets: int = 1024) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the group's rows that come before each row.
+
+    ``order`` is the full row order (it must be a total order within a group);
+    ``bucket_key`` is a numeric column that never decreases along it.  Rows
+    are bucketed on ``bucket_key`` (equal keys share a bucket), summed in order
+    inside their bucket, and the totals of the group's earlier buckets are
+    added from a small per-(group, bucket) table.
+    """
+    bucketed = value_buckets(df, group, bucket_key, rows_per_bucket, max_buckets)
+    totals = bucketed.groupBy(*group, "_bucket").agg(F.sum(weight).alias("_total"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_bucket",
+                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    return (local.join(offsets, [*group, "_bucket"])
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_bucket", "_offset", "_local"))
+
+
+def previous_within(df: DataFrame, group: Sequence[str], key: str, out: str = "previous",
+                    rows_per_bucket: int = 100_000, max_buckets: int = 1024) -> DataFrame:
+    """Add ``out``: the largest ``key`` of the group that is below or equal to the row's own,
+    taken from the row before it in ``key`` order (NULL for a group's first row).
+
+    Rows are bucketed on ``key``; inside a bucket the previous row comes from a
+    window, and a bucket's first row takes the last key of the group's previous
+    non-empty bucket from a small per-(group, bucket) table.
+    """
+    bucketed = value_buckets(df.where(F.col(key).isNotNull()), group, key, rows_per_bucket,
+                             max_buckets)
+    ends = bucketed.groupBy(*group, "_bucket").agg(F.max(key).alias("_last"))
+    prior = Window.partitionBy(*group).orderBy("_bucket")
+    carried = ends.select(*group, "_bucket", F.lag("_last").over(prior).alias("_carry"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(key)
+    local = bucketed.withColumn("_prev", F.lag(key).over(inside))
+    return (local.join(carried, [*group, "_bucket"])
+            .withColumn(out, F.coalesce("_prev", "_carry"))
+            .drop("_bucket", "_prev", "_carry"))

@@ -98,3 +98,36 @@ def test_id_batches_follow_listing_order(spark, data_root):
         sizes = [s for _, s in sorted(got[playlist])]
         assert sum(sizes) == n
         assert all(s == 50 for s in sizes[:-1]) and 0 < sizes[-1] <= 50
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_id_batches_equal_a_plain_listing(spark, data_root, dataset):
+    folder = f"{data_root}/{dataset}"
+    known = {r.uploads for r in load(spark, folder, "channel_pages").select(
+        F.explode("items.contentDetails.relatedPlaylists.uploads").alias("uploads")).collect()}
+    pages = [r for r in load(spark, folder, "playlist_pages").collect() if r.playlist_id in known]
+    kept = {}
+    for p in sorted(pages, key=lambda r: r.fetch_id):
+        kept.setdefault((p.playlist_id, p.page_token), p)
+    walked = _walk_chains([(p.fetch_id, p.playlist_id, p.page_token, p.next_page_token,
+                            p.fetched_at) for p in kept.values()])
+    by_id = {p.fetch_id: p for p in kept.values()}
+    first_time = {fid: by_id[fid].fetched_at for fid, (_, start, pos) in walked.items() if pos == 1}
+
+    def listing_key(fid):
+        _, start, pos = walked[fid]
+        if start is None:
+            return (1, by_id[fid].fetched_at, 0, 0, fid)
+        return (0, first_time[start], start, pos, 0)
+
+    want = {}
+    for playlist in {p.playlist_id for p in kept.values()}:
+        ids = []
+        for fid in sorted((f for f, p in by_id.items() if p.playlist_id == playlist), key=listing_key):
+            ids += [it.contentDetails.videoId for it in (by_id[fid].items or [])]
+        for b in range(0, len(ids), 50):
+            chunk = ids[b:b + 50]
+            want[(playlist, b // 50)] = (",".join(i for i in chunk if i is not None), len(chunk))
+    got = {(r.playlist_id, r.batch_no): (r.ids, r.n_ids)
+           for r in jobs.ingest_id_batches(spark, folder).collect()}
+    assert got == want

@@ -18,3 +18,29 @@ def test_count_lower_matches_window_rank(spark):
     joined = got.join(want.select("id", "ref", "ref_n"), "id", "left")
     assert joined.count() == len(rows)
     assert joined.where("NOT (n_lower <=> ref) OR NOT (n_group <=> ref_n)").count() == 0
+
+
+def test_sum_before_matches_window_sum(spark):
+    from channelscope.operators.ordering import sum_before_within
+    rows = [("hot", i // 3, i, (i * 7) % 11) for i in range(300)]     # coarse key with ties
+    rows += [("small", 0, 1, 5), ("small", 0, 2, 6), ("one", 9, 1, 4)]
+    df = spark.createDataFrame(rows, "g string, coarse long, fine long, w long")
+    got = sum_before_within(df, ["g"], "coarse", ["coarse", "fine"], "w",
+                            rows_per_bucket=20, max_buckets=16)
+    w = Window.partitionBy("g").orderBy("coarse", "fine").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("ref", F.coalesce(F.sum("w").over(w), F.lit(0)))
+    joined = got.join(want, ["g", "coarse", "fine", "w"])
+    assert joined.count() == len(rows)
+    assert joined.where("sum_before != ref").count() == 0
+
+
+def test_previous_matches_window_lag(spark):
+    from channelscope.operators.ordering import previous_within
+    rows = [("hot", (i * 37) % 400) for i in range(400)] + [("hot", 5), ("solo", 3), ("pair", 1),
+                                                            ("pair", 1), ("nul", None)]
+    df = spark.createDataFrame(rows, "g string, k long")
+    got = previous_within(df, ["g"], "k", rows_per_bucket=20, max_buckets=16)
+    w = Window.partitionBy("g").orderBy("k")
+    want = df.where("k IS NOT NULL").withColumn("ref", F.lag("k").over(w))
+    assert sorted(map(tuple, got.select("g", "k", "previous").collect()), key=repr) == \
+        sorted(map(tuple, want.select("g", "k", "ref").collect()), key=repr)
