@@ -20,16 +20,16 @@ from channelscope.sources.pages import on_run_date, tags_text, video_items
 def channel_states(channel_pages: DataFrame) -> DataFrame:
     """Per (run_date, channel_id): the item of the latest-fetched page of that run holding it."""
     items = channel_pages.select(F.to_date("fetched_at").alias("run_date"), "fetched_at",
-                                 "fetch_id", F.explode("items").alias("it"))
+                                 "fetch_id", F.posexplode("items").alias("pos", "it"))
     keyed = items.where(F.col("it.id").isNotNull()).select(
-        "run_date", F.col("it.id").alias("channel_id"), "fetched_at", "fetch_id",
+        "run_date", F.col("it.id").alias("channel_id"), "fetched_at", "fetch_id", "pos",
         F.col("it.snippet.title").alias("title"),
         F.col("it.statistics.subscriberCount").alias("subscribers_text"),
         F.col("it.statistics.viewCount").alias("views_text"),
         F.col("it.statistics.videoCount").alias("videos_text"))
     fields = ["title", "subscribers_text", "views_text", "videos_text"]
     return (keyed.groupBy("run_date", "channel_id")
-            .agg(F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id")).alias("s"))
+            .agg(F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id", "pos")).alias("s"))
             .select("run_date", "channel_id", "s.*"))
 
 
@@ -128,7 +128,8 @@ def view_velocity(video_pages: DataFrame) -> DataFrame:
 
 def latest_channel_items(channel_pages: DataFrame) -> DataFrame:
     """Per channel id, its item in the latest-fetched page holding it (any run)."""
-    items = channel_pages.select("fetched_at", "fetch_id", F.explode("items").alias("it")).where(
+    items = channel_pages.select("fetched_at", "fetch_id",
+                                 F.posexplode("items").alias("pos", "it")).where(
         F.col("it.id").isNotNull())
     best = F.max_by(F.struct(
         F.col("it.snippet.title").alias("channel_name"),
@@ -136,7 +137,7 @@ def latest_channel_items(channel_pages: DataFrame) -> DataFrame:
         F.col("it.statistics.viewCount").try_cast("long").alias("total_views"),
         F.col("it.statistics.videoCount").try_cast("long").alias("total_videos"),
         F.col("it.contentDetails.relatedPlaylists.uploads").alias("playlistId")),
-        F.struct("fetched_at", "fetch_id"))
+        F.struct("fetched_at", "fetch_id", "pos"))
     return (items.groupBy(F.col("it.id").alias("channelId")).agg(best.alias("s"))
             .select("channelId", "s.*"))
 
@@ -149,12 +150,13 @@ def upsert_raw(prior: DataFrame, video_pages: DataFrame, channel_pages: DataFram
     stays.  Both picks are aggregations, so merging the same pages twice
     gives the same table.
     """
-    items = video_items(video_pages).where(F.col("video_id").isNotNull())
+    items = video_items(video_pages, with_position=True).where(F.col("video_id").isNotNull())
     fields = ["title", "tags", "publishedAt", "channelId", "channelTitle", "viewCount",
               "likeCount", "commentCount", "duration"]
     latest = (items.groupBy("video_id")
               .agg(F.max_by(F.struct(*fields),
-                            F.struct("fetched_at", F.col("viewCount").isNotNull(), "viewCount"))
+                            F.struct("fetched_at", F.col("viewCount").isNotNull(), "viewCount",
+                                     "fetch_id", "item_pos"))
                    .alias("s"))
               .select("video_id", "s.*")
               .withColumn("tags", tags_text(F.col("tags"))))
