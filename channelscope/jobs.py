@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelscope.operators import (
@@ -139,8 +139,15 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Expectation results, stored with the run time and a run-failed flag, then read back."""
     use_utc(spark)
-    return quality.raw_expectations(raw_table(spark, folder))
+    store = default_warehouse(spark, folder)
+    results = quality.raw_expectations(raw_table(spark, folder))
+    stamped = results.select(
+        "*", F.current_timestamp().alias("checked_at"),
+        (F.max("failures").over(Window.partitionBy(F.lit(1))) > 0).alias("run_failed"))
+    store.replace(stamped.coalesce(1), "checks", "raw_expectations")
+    return store.read("checks", "raw_expectations").select("expectation", "failures")
 
 
 def duplicate_video_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +208,7 @@ def validate_video_pages(spark: SparkSession, folder: str) -> DataFrame:
     store = default_warehouse(spark, folder)
     checked = ingest.checked_items(load(spark, folder, "video_pages"))
     store.replace(checked.where(F.col("rule").isNotNull()), "quarantine", "video_items")
+    store.replace(checked.where(F.col("rule").isNull()).drop("rule"), "staging", "valid_video_items")
     return store.read("quarantine", "video_items").select("fetch_id", "item_pos", "video_id",
                                                           "rule")
 
@@ -340,7 +348,10 @@ def incremental_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merged = changes.upsert_raw(raw_table(spark, folder), load(spark, folder, "video_pages"),
                                 load(spark, folder, "channel_pages"))
     store.replace(merged, "raw", "video_raw_merged")
-    return store.read("raw", "video_raw_merged")
+    stored = store.read("raw", "video_raw_merged")
+    # Only a complete merge becomes the raw table; the prior rows are never touched.
+    store.replace(stored.drop("source"), extract.RAW_LAYER, extract.RAW_TABLE)
+    return stored
 
 
 # ---- streaming -------------------------------------------------------------
