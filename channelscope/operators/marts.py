@@ -97,6 +97,11 @@ class Marts:
         return {"channel": self.channel, "videos": self.videos, "date": self.date,
                 "metrics": self.metrics}
 
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the marts to ``spark.sql`` as temporary views (``channel``, ``videos``, ...)."""
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+
 
 def build_marts(raw: DataFrame, full_iso: bool = False) -> Marts:
     return Marts(channel=dim_channel(raw), videos=dim_videos(raw, full_iso),

@@ -87,3 +87,27 @@ def test_channel_item_without_a_field_fails(spark):
     pages = spark.createDataFrame([(1, None, [item])], CHANNEL_PAGES)
     with pytest.raises(Exception):
         channel_items(pages).collect()
+
+
+def test_json_pages_read_like_parquet_pages(spark, data_root):
+    from channelscope.sources.tables import load, load_json_pages
+    pages = load(spark, f"{data_root}/odd", "video_pages")
+    folder = f"{_scratch()}/json"
+    pages.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+    back = load_json_pages(spark, folder, "video_pages")
+    assert back.exceptAll(pages).count() == 0 and pages.exceptAll(back).count() == 0
+
+
+def test_marts_as_sql_views(spark):
+    from channelscope.operators.marts import build_marts
+    from tests.golden import raw_frame
+    build_marts(raw_frame(spark)).register_views(prefix="g_")
+    assert spark.sql("SELECT count(*) AS n FROM g_metrics JOIN g_channel USING (channel_id)"
+                     ).first().n == 8
+
+
+def test_many_folders_in_one_scan(spark, data_root):
+    from channelscope.sources.tables import load, load_many
+    both = load_many(spark, [f"{data_root}/sf0.001", f"{data_root}/odd"], "video_extract")
+    assert both.count() == (load(spark, f"{data_root}/sf0.001", "video_extract").count()
+                            + load(spark, f"{data_root}/odd", "video_extract").count())
