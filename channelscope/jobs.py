@@ -194,7 +194,8 @@ def filter_exclude_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_playlist_page_chains(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.resolve_chains(load(spark, folder, "playlist_pages")).drop("chain_fetched_at")
+    return ingest.resolve_chains(load(spark, folder, "playlist_pages")).select(
+        "fetch_id", "playlist_id", "chain_start", "position")
 
 
 def playlist_detail_gaps(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:

@@ -62,3 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared work folder for one run."""
     return f"{shared_dir(spark)}/channelscope/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df, purpose: str):
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    A written table ends the lineage like a reliable checkpoint, with a single
+    computation of ``df`` (an eager checkpoint computes it twice: once to
+    count, once to save).
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
