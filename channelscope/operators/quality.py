@@ -41,23 +41,30 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key value, NULL included (one aggregation, combined map-side)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def duplicated_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-NULL key values occurring in more than one row, with their row counts."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_records"))
-            .where(F.col("n_records") > 1))
+    return key_counts(df, key).where(F.col(key).isNotNull() & (F.col("n_records") > 1))
 
 
-def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str,
+                parent_counts: DataFrame | None = None) -> DataFrame:
     """Non-NULL child keys with no parent row, with the number of child rows per key.
 
     Child rows are counted per key first (combined map-side), so the
-    anti-join sees one row per distinct key however hot a key is.
+    anti-join sees one row per distinct key however hot a key is.  The
+    parent's per-key counts can be passed in when they are already built.
     """
-    parent_keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    counts = (child.where(F.col(fk).isNotNull()).groupBy(fk)
-              .agg(F.count(F.lit(1)).alias("n_records")))
-    return counts.join(parent_keys, fk, "left_anti")
+    counts = parent_counts if parent_counts is not None else key_counts(parent, pk)
+    # No NULL filter here: NULL never matches in the join, and leaving the
+    # counts untouched lets Spark reuse the exchange that built them.
+    parent_keys = counts.select(F.col(pk).alias(fk))
+    children = key_counts(child.where(F.col(fk).isNotNull()), fk)
+    return children.join(parent_keys, fk, "left_anti")
 
 
 def unique(marts: Marts) -> DataFrame:
@@ -91,21 +98,31 @@ def relationships(marts: Marts) -> DataFrame:
 
 
 def suite(marts: Marts) -> DataFrame:
-    """All nine checks, one row each: (model, column_name, check_name, failures)."""
+    """All nine checks, one row each: (model, column_name, check_name, failures).
+
+    Each dimension is reduced once to its per-key row counts; that table
+    answers its unique and not-null checks and is the key set the fact's
+    per-key counts are anti-joined against.
+    """
     frames = []
     for model, key in DIMENSION_KEYS:
-        dim = marts.tables()[model]
-        frames.append(duplicated_keys(dim, key).agg(F.count(F.lit(1)).alias("failures"))
-                      .select(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
-                              F.lit("unique").alias("check_name"), "failures"))
-        frames.append(dim.agg(F.count_if(F.col(key).isNull()).cast("long").alias("failures"))
-                      .select(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
-                              F.lit("not_null").alias("check_name"), "failures"))
-    for column, model in FACT_KEYS:
-        dim = marts.tables()[model]
-        frames.append(orphan_keys(marts.metrics, column, dim, column)
-                      .agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("long").alias("failures"))
-                      .select(F.lit("metrics").alias("model"), F.lit(column).alias("column_name"),
+        counts = key_counts(marts.tables()[model], key)
+        fact_column = key
+        checked = counts.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("n_records") > 1)).cast("long")
+            .alias("unique"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n_records"))), F.lit(0))
+            .cast("long").alias("not_null"))
+        frames.append(checked.select(F.explode(F.array(
+            F.struct(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
+                     F.lit("unique").alias("check_name"), F.col("unique").alias("failures")),
+            F.struct(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
+                     F.lit("not_null").alias("check_name"), F.col("not_null").alias("failures")),
+        )).alias("c")).select("c.*"))
+        orphans = orphan_keys(marts.metrics, fact_column, None, key, parent_counts=counts)
+        frames.append(orphans.agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("long")
+                                  .alias("failures"))
+                      .select(F.lit("metrics").alias("model"), F.lit(fact_column).alias("column_name"),
                               F.lit("relationships").alias("check_name"), "failures"))
     return _union(frames)
 
