@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a session and a warehouse folder and returns a DataFrame.
 
 The folder holds the landed tables as ``<name>.parquet``.  Each job reads
-what it needs with declared schemas, builds the marts lazily where needed and
-returns the lazy result; nothing is collected here.
+what it needs with declared schemas and builds the marts lazily where needed.
+Query jobs return the lazy result.  Jobs that store tables (extract, stage,
+refresh, upsert, validation quarantines, streams, predictions) run their
+writes into the warehouse first and return the stored table read back.
 """
 
 from __future__ import annotations
