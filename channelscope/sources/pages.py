@@ -75,10 +75,14 @@ def parse_utc(text: Column) -> Column:
 
 
 def video_items(video_pages: DataFrame, with_position: bool = False) -> DataFrame:
-    """One row per video item of the distinct pages; missing parts give NULLs."""
-    pages = distinct_pages(video_pages)
-    exploded = pages.select("fetch_id", "fetched_at", "landed_at",
-                            F.posexplode("items").alias("pos", "it"))
+    """One row per video item of the distinct pages; missing parts give NULLs.
+
+    Page copies share their fetch id, so items are made unique on
+    (fetch_id, position) after exploding and projecting: the shuffle that
+    collapses copies carries only the fields a query reads, never whole pages.
+    """
+    exploded = video_pages.select("fetch_id", "fetched_at", "landed_at",
+                                  F.posexplode("items").alias("pos", "it"))
     cols = [
         _c("it.id").alias("video_id"),
         _c("it.snippet.title").alias("title"),
@@ -90,11 +94,12 @@ def video_items(video_pages: DataFrame, with_position: bool = False) -> DataFram
         _c("it.statistics.likeCount").try_cast("long").alias("likeCount"),
         _c("it.statistics.commentCount").try_cast("long").alias("commentCount"),
         _c("it.contentDetails.duration").alias("duration"),
-        "fetched_at",
+        "fetched_at", "fetch_id", "landed_at", (_c("pos") + 1).cast("int").alias("item_pos"),
     ]
-    if with_position:
-        cols += ["fetch_id", "landed_at", (_c("pos") + 1).cast("int").alias("item_pos")]
-    return exploded.select(*cols)
+    items = exploded.select(*cols).dropDuplicates(["fetch_id", "item_pos"])
+    if not with_position:
+        items = items.drop("fetch_id", "landed_at", "item_pos")
+    return items
 
 
 def distinct_playlist_pages(playlist_pages: DataFrame) -> DataFrame:
