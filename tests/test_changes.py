@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,5 +41,7 @@ def test_upsert_keeps_one_row_per_video_and_is_idempotent(spark, data_root):
         pages.select(F.explode("items.id").alias("video_id"))).where("video_id IS NOT NULL")
     assert merged.count() == ids.distinct().count()
     again = changes.upsert_raw(merged.select(*RAW_NAMES), pages, channel_pages)
-    assert again.drop("source").exceptAll(merged.drop("source")).count() == 0
+    # Compared as collected multisets: exceptAll over this plan hits an optimizer error.
+    rows = lambda df: Counter(tuple(r) for r in df.drop("source").collect())
+    assert rows(again) == rows(merged)
     assert merged.where("source = 'pages'").count() == again.where("source = 'pages'").count()
