@@ -30,7 +30,7 @@ def on_run_date(run_date: dt.date | str | None, ts: str = "fetched_at") -> Colum
 
 def whole_number(text: Column, field: str) -> Column:
     """Strict decimal text to bigint: fail the job on a missing or malformed value."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.cast("long")).otherwise(
+    return F.when(text.rlike(r"^[0-9]+$"), text.cast("long")).otherwise(
         F.raise_error(F.concat(F.lit(f"channel item field {field} is missing or not a whole "
                                      "number: "), F.coalesce(text, F.lit("NULL")))))
 
