@@ -90,7 +90,7 @@ def video_changes(raw: DataFrame, video_pages: DataFrame,
                     F.col("duration").isNull().alias("no_duration"), "duration")
     old = raw.where(F.col("video_id").isNotNull()).select(
         "video_id", F.lit(True).alias("is_old"), pair.alias("pair"))
-    new = video_items(video_pages.where(on_run_date(run_date))).where(
+    new = video_items(video_pages.where(on_run_date(run_date)), collapse_copies=False).where(
         F.col("video_id").isNotNull()).select(
         "video_id", F.lit(False).alias("is_old"), pair.alias("pair"))
     both = old.unionByName(new)
@@ -111,8 +111,8 @@ def video_changes(raw: DataFrame, video_pages: DataFrame,
 
 def view_velocity(video_pages: DataFrame) -> DataFrame:
     """Views gained per day between each video's first and last fetch."""
-    items = video_items(video_pages).where(F.col("video_id").isNotNull()
-                                           & F.col("viewCount").isNotNull())
+    items = video_items(video_pages, collapse_copies=False).where(
+        F.col("video_id").isNotNull() & F.col("viewCount").isNotNull())
     g = items.groupBy("video_id").agg(
         F.min(F.struct("fetched_at", (-F.col("viewCount")).alias("neg"))).alias("first"),
         F.max(F.struct("fetched_at", "viewCount")).alias("last"))
@@ -150,7 +150,8 @@ def upsert_raw(prior: DataFrame, video_pages: DataFrame, channel_pages: DataFram
     stays.  Both picks are aggregations, so merging the same pages twice
     gives the same table.
     """
-    items = video_items(video_pages, with_position=True).where(F.col("video_id").isNotNull())
+    items = video_items(video_pages, with_position=True, collapse_copies=False).where(
+        F.col("video_id").isNotNull())
     fields = ["title", "tags", "publishedAt", "channelId", "channelTitle", "viewCount",
               "likeCount", "commentCount", "duration"]
     latest = (items.groupBy("video_id")

@@ -74,12 +74,15 @@ def parse_utc(text: Column) -> Column:
     return F.try_to_timestamp(text).cast("timestamp_ntz")
 
 
-def video_items(video_pages: DataFrame, with_position: bool = False) -> DataFrame:
+def video_items(video_pages: DataFrame, with_position: bool = False,
+                collapse_copies: bool = True) -> DataFrame:
     """One row per video item of the distinct pages; missing parts give NULLs.
 
     Page copies share their fetch id, so items are made unique on
     (fetch_id, position) after exploding and projecting: the shuffle that
     collapses copies carries only the fields a query reads, never whole pages.
+    Callers whose next step ignores exact repeats (a max, a distinct, an
+    anti-join) pass ``collapse_copies=False`` and skip that shuffle.
     """
     exploded = video_pages.select("fetch_id", "fetched_at", "landed_at",
                                   F.posexplode("items").alias("pos", "it"))
@@ -96,7 +99,9 @@ def video_items(video_pages: DataFrame, with_position: bool = False) -> DataFram
         _c("it.contentDetails.duration").alias("duration"),
         "fetched_at", "fetch_id", "landed_at", (_c("pos") + 1).cast("int").alias("item_pos"),
     ]
-    items = exploded.select(*cols).dropDuplicates(["fetch_id", "item_pos"])
+    items = exploded.select(*cols)
+    if collapse_copies:
+        items = items.dropDuplicates(["fetch_id", "item_pos"])
     if not with_position:
         items = items.drop("fetch_id", "landed_at", "item_pos")
     return items
