@@ -32,8 +32,16 @@ def published_since(since: dt.date | str | None, ts: str = "date_id"):
 
 
 def closed_months(as_of: dt.date | str | None, ts: str = "date_id"):
-    """Facts before the first day of ``as_of``'s month: the current month is open."""
-    return F.lit(True) if as_of is None else F.col(ts) < midnight(first_of_month(as_of))
+    """Facts before the first day of ``as_of``'s month: the current month is open.
+
+    ``as_of="today"`` uses the session's current date (fixed once per query);
+    None applies no upper bound.
+    """
+    if as_of is None:
+        return F.lit(True)
+    if as_of == "today":
+        return F.col(ts) < F.trunc(F.current_date(), "month").cast("timestamp_ntz")
+    return F.col(ts) < midnight(first_of_month(as_of))
 
 
 def _channel_names(marts: Marts) -> DataFrame:

@@ -161,3 +161,10 @@ def test_duration_edge_cases(spark):
     assert (v["x1"].duration_seconds, v["x2"].duration_seconds, v["x3"].duration_seconds) == (0, 0, 3)
     full = by(marts.dim_videos(raw_frame(spark, rows), full_iso=True).collect(), "video_id")
     assert (full["x2"].duration_seconds, full["x3"].duration_seconds) == (3600, 86523)
+
+
+def test_closed_months_against_today(m):
+    # Every golden row lies before the current month, so "today" keeps all dated facts.
+    rows = reports.avg_engagement_rate(m, as_of="today").collect()
+    alpha = by(rows, "channel_name")["Alpha"]
+    assert alpha.avg_engagement_rate == pytest.approx((0.06 + 0.01 + 0.0 + 0.1) / 4)
