@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.functions.durations import FULL_ISO
 from channelscope.operators.marts import Marts
 from channelscope.schemas import RAW_NAMES
 
