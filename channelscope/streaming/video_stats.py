@@ -1,20 +1,21 @@
 """Streaming jobs over the video-detail page landing folder.
 
 * Latest counters per video: a streaming aggregation keeps, per video id,
-  the maximum of (fetch time, has views, views, ...).  Max is order-free and
-  idempotent, so a page that lands late never replaces a newer one and a
-  copied page changes nothing.  Each micro-batch's updated keys are merged
-  into a versioned table by ``foreachBatch``.
-* Monthly views per channel: the same updates also move each re-fetched
-  video's contribution: its previous row is subtracted and the new one added,
-  so a video fetched three times counts once.
+  the maximum of (fetch time, has views, views, ...) in the state store.  Max
+  is order-free and idempotent, so a page that lands late never replaces a
+  newer one and a copied page changes nothing.  Each micro-batch appends the
+  new state of the videos it changed (work proportional to the batch, not to
+  the table); the table is the newest row per video.
+* Monthly views per channel: totals over that table, where every video
+  counts once with its newest views, so a video fetched three times counts
+  once.
 * Hourly page counts: pages landing more than 24 hours after their fetch
   are set aside in a quarantine table; the others are deduplicated by fetch
   id within a 24-hour watermark and counted per fetch hour.
 
-Every sink is a versioned table whose version name carries the batch id; a
-batch replayed after a restart from the checkpoint is skipped if it was
-already committed, so the output is exactly-once.
+Every sink writes into versioned folders named by batch id; a batch
+replayed after a restart from the checkpoint supersedes its earlier copy (or
+is skipped when already committed), so the output is exactly-once.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("publishedAt", T.TimestampNTZType()),
 ])
+LOG_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def page_stream(spark: SparkSession, landing: str, glob: str | None = None,
@@ -67,54 +69,41 @@ def latest_per_video(pages: DataFrame) -> DataFrame:
         "s.fetched_at", "s.publishedAt")
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    kept = rows.where(F.col("channel_id").isNotNull() & F.col("publishedAt").isNotNull())
-    return kept.select("channel_id", month_start("publishedAt").alias("month"),
-                       (F.coalesce("view_count", F.lit(0)) * sign).alias("total_views"),
-                       F.lit(sign).cast("long").alias("videos"))
-
-
 class LatestStatsSink:
-    """foreachBatch sink keeping the per-video state and the monthly totals in one snapshot."""
+    """foreachBatch sink: each micro-batch appends the new state of the videos it changed.
+
+    The streaming aggregation emits, per changed video, its complete newest
+    state, so the table is simply the row of the latest batch per video; no
+    batch rewrites earlier rows.  A batch replayed after a restart writes a
+    new copy of the same rows, and readers take one copy per batch id.
+    """
 
     def __init__(self, store: TableStore, name: str):
         self.store, self.name = store, name
 
-    def _snapshot(self):
-        version = self.store.current("streams", self.name)
-        spark = self.store.spark
-        if version is None:
-            empty_monthly = T.StructType([
-                T.StructField("channel_id", T.StringType()), T.StructField("month", T.DateType()),
-                T.StructField("total_views", T.LongType()), T.StructField("videos", T.LongType())])
-            return (None, spark.createDataFrame([], STATE_SCHEMA),
-                    spark.createDataFrame([], empty_monthly))
-        return (self.store.batch_of(version), spark.read.parquet(f"{version}/state"),
-                spark.read.parquet(f"{version}/monthly"))
-
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        done, state, monthly = self._snapshot()
-        if done is not None and done >= batch_id:
-            return  # replay of a committed batch
-        updated = updated.select(*STATE_SCHEMA.names)
-        previous = state.join(updated.select("video_id"), "video_id", "left_semi")
-        new_state = state.join(updated.select("video_id"), "video_id", "left_anti").unionByName(
-            updated)
-        moved = (monthly.unionByName(_contributions(updated, 1))
-                 .unionByName(_contributions(previous, -1))
-                 .groupBy("channel_id", "month")
-                 .agg(F.sum("total_views").alias("total_views"), F.sum("videos").alias("videos"))
-                 .where(F.col("videos") > 0))
-        target = self.store.new_version_dir("streams", self.name, batch_id)
-        new_state.write.parquet(f"{target}/state")
-        moved.write.parquet(f"{target}/monthly")
-        self.store.commit(target)
+        rows = updated.select(*STATE_SCHEMA.names).withColumn("batch_id", F.lit(batch_id))
+        self.store.append_batch(rows, "streams", self.name, batch_id)
 
     def state(self) -> DataFrame:
-        return self._snapshot()[1]
+        """One row per video: its newest state (the row of the last batch that changed it)."""
+        log = self.store.read_batches("streams", self.name, LOG_SCHEMA)
+        rest = [c for c in STATE_SCHEMA.names if c != "video_id"]
+        return (log.groupBy("video_id")
+                .agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("s"))
+                .select("video_id", "s.*"))
 
     def monthly(self) -> DataFrame:
-        return self._snapshot()[2]
+        """Views and videos per channel and publish month over the current state.
+
+        Each video counts once with its newest views, so a re-fetched video
+        replaces its earlier contribution instead of adding to it.
+        """
+        state = self.state().where(F.col("channel_id").isNotNull()
+                                   & F.col("publishedAt").isNotNull())
+        return state.groupBy("channel_id", month_start("publishedAt").alias("month")).agg(
+            F.sum(F.coalesce("view_count", F.lit(0))).cast("long").alias("total_views"),
+            F.count(F.lit(1)).alias("videos"))
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
