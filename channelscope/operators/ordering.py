@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 
 
 def value_buckets(df: DataFrame, group: Sequence[str], value: str, rows_per_bucket: int = 100_000,
-                  max_buckets: int = 1024) -> DataFrame:
-    """Add ``_bucket``: a value-range bucket within the group, ordered like the values."""
+                  max_buckets: int = 1024, check_sizes: bool = False) -> DataFrame:
+    """Add ``_bucket``: a value-range bucket within the group, ordered like the values.
+
+    With ``check_sizes`` (worth it when ``df`` is already materialised) the
+    largest group is measured first and, when no group needs splitting, every
+    row gets bucket 0 without building sketches.
+    """
+    if check_sizes:
+        largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+        if largest <= rows_per_bucket:
+            return df.withColumn("_bucket", F.lit(0))
     fractions = [i / max_buckets for i in range(1, max_buckets)]
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     large = sizes.where(F.col("_n") > rows_per_bucket).select(*group)
@@ -61,7 +70,8 @@ def count_lower_within(df: DataFrame, group: Sequence[str], value: str, out: str
 
 def sum_before_within(df: DataFrame, group: Sequence[str], bucket_key: str,
                       order: Sequence, weight: str, out: str = "sum_before",
-                      rows_per_bucket: int = 100_000, max_buckets: int = 1024) -> DataFrame:
+                      rows_per_bucket: int = 100_000, max_buckets: int = 1024,
+                      check_sizes: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over the group's rows that come before each row.
 
     ``order`` is the full row order (it must be a total order within a group);
@@ -70,7 +80,7 @@ def sum_before_within(df: DataFrame, group: Sequence[str], bucket_key: str,
     inside their bucket, and the totals of the group's earlier buckets are
     added from a small per-(group, bucket) table.
     """
-    bucketed = value_buckets(df, group, bucket_key, rows_per_bucket, max_buckets)
+    bucketed = value_buckets(df, group, bucket_key, rows_per_bucket, max_buckets, check_sizes)
     totals = bucketed.groupBy(*group, "_bucket").agg(F.sum(weight).alias("_total"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
