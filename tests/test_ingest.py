@@ -131,3 +131,13 @@ def test_id_batches_equal_a_plain_listing(spark, data_root, dataset):
     got = {(r.playlist_id, r.batch_no): (r.ids, r.n_ids)
            for r in jobs.ingest_id_batches(spark, folder).collect()}
     assert got == want
+
+
+def test_id_batches_with_split_playlists_equal_unsplit(spark, data_root):
+    from channelscope.sources.pages import channel_items
+    folder = f"{data_root}/odd"
+    channels = channel_items(load(spark, folder, "channel_pages"), strict=False)
+    pages = load(spark, folder, "playlist_pages")
+    whole = ingest.id_batches(pages, channels).collect()
+    split = ingest.id_batches(pages, channels, pages_per_bucket=3).collect()
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
