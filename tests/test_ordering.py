@@ -44,3 +44,13 @@ def test_previous_matches_window_lag(spark):
     want = df.where("k IS NOT NULL").withColumn("ref", F.lag("k").over(w))
     assert sorted(map(tuple, got.select("g", "k", "previous").collect()), key=repr) == \
         sorted(map(tuple, want.select("g", "k", "ref").collect()), key=repr)
+
+
+def test_channel_queries_with_split_channels_equal_unsplit(spark, data_root):
+    from channelscope.operators import activity
+    from channelscope.sources.tables import raw_table
+    raw = raw_table(spark, f"{data_root}/sf0.01")
+    for query in (activity.engagement_rank, activity.upload_cadence):
+        whole = sorted(map(tuple, query(raw).collect()), key=repr)
+        split = sorted(map(tuple, query(raw, rows_per_bucket=50).collect()), key=repr)
+        assert whole == split
