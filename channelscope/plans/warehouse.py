@@ -17,6 +17,11 @@ from channelscope.session import shared_dir
 from channelscope.sources.store import TableStore
 
 
+# Bumped whenever the layout of stored tables or stream sinks changes, so
+# stream checkpoints and tables written in an older layout are never mixed in.
+LAYOUT = "layout-3"
+
+
 def default_warehouse(spark: SparkSession, source_folder: str) -> TableStore:
     tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_dir(spark)}/channelscope-warehouse/{tag}")
+    return TableStore(spark, f"{shared_dir(spark)}/channelscope-warehouse/{LAYOUT}/{tag}")
