@@ -50,18 +50,21 @@ def _walk_chains(pages):
     return out
 
 
+@pytest.mark.parametrize("pages_per_walk", [1000, 0])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_chains_match_a_plain_walk(spark, data_root, dataset):
+def test_chains_match_a_plain_walk(spark, data_root, dataset, pages_per_walk):
     folder = f"{data_root}/{dataset}"
-    pages = load(spark, folder, "playlist_pages").select(
+    landed = load(spark, folder, "playlist_pages")
+    pages = landed.select(
         "fetch_id", "playlist_id", "page_token", "next_page_token", "fetched_at").collect()
     want = _walk_chains([tuple(r) for r in pages])
     got = {r.fetch_id: (r.playlist_id, r.chain_start, r.position)
-           for r in jobs.resolve_playlist_page_chains(spark, folder).collect()}
+           for r in ingest.resolve_chains(landed, pages_per_walk).collect()}
     assert got == want
 
 
-def test_chains_with_gaps_forks_and_cycles(spark):
+@pytest.mark.parametrize("pages_per_walk", [1000, 2, 0])
+def test_chains_with_gaps_forks_and_cycles(spark, pages_per_walk):
     # Made-up pages: a chain of 4 landed out of order with a copy, a lone page,
     # a two-page cycle, and a second chain of the same playlist.
     rows = [
@@ -81,7 +84,8 @@ def test_chains_with_gaps_forks_and_cycles(spark):
         "fetched_at", F.col("fetched_at").cast("timestamp_ntz")).withColumn(
         "items", F.array().cast("array<struct<contentDetails:struct<videoId:string,"
                                 "videoPublishedAt:string>>>"))
-    got = {r.fetch_id: (r.chain_start, r.position) for r in ingest.resolve_chains(df).collect()}
+    got = {r.fetch_id: (r.chain_start, r.position)
+           for r in ingest.resolve_chains(df, pages_per_walk).collect()}
     assert got == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 4), 5: (5, 1), 6: (None, None),
                    7: (None, None), 8: (8, 1)}
 
@@ -140,4 +144,5 @@ def test_id_batches_with_split_playlists_equal_unsplit(spark, data_root):
     pages = load(spark, folder, "playlist_pages")
     whole = ingest.id_batches(pages, channels).collect()
     split = ingest.id_batches(pages, channels, pages_per_bucket=3).collect()
-    assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
+    jumped = ingest.id_batches(pages, channels, pages_per_walk=0).collect()
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, split)) == sorted(map(tuple, jumped))
