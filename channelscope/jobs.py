@@ -176,6 +176,7 @@ def validate_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     store = default_warehouse(spark, folder)
     results = quality.raw_expectations(raw_table(spark, folder))
+    # Seven result rows: one window over all of them flags the run.
     stamped = results.select(
         "*", F.current_timestamp().alias("checked_at"),
         (F.max("failures").over(Window.partitionBy(F.lit(1))) > 0).alias("run_failed"))
