@@ -17,11 +17,18 @@ from channelscope.operators.reports import STORED_REPORTS
 from channelscope.sources.store import TableStore
 
 
+MART_NAMES = ("channel", "videos", "date", "metrics")
+
+
+def stored_marts(store: TableStore) -> Marts:
+    """The marts as last stored by a refresh, for dashboards that should not rebuild them."""
+    return Marts(**{name: store.read("marts", name) for name in MART_NAMES})
+
+
 def store_marts(store: TableStore, raw: DataFrame) -> Marts:
-    built = build_marts(raw)
-    for name, df in built.tables().items():
+    for name, df in build_marts(raw).tables().items():
         store.replace(df, "marts", name)
-    return Marts(**{name: store.read("marts", name) for name in built.tables()})
+    return stored_marts(store)
 
 
 def refresh(store: TableStore, raw: DataFrame) -> DataFrame:

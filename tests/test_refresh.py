@@ -64,3 +64,15 @@ def test_daily_job_on_dirty_pages_stops_before_reports(spark, data_root):
     failures = [r.failures for r in store.read("checks", "key_checks").collect()]
     assert passed == (set(failures) == {0})
     assert passed == all(store.exists("reports", n) for n in reports.STORED_REPORTS)
+
+
+def test_dashboards_read_stored_marts(spark):
+    from channelscope.operators import dashboard
+    store = _store(spark)
+    raw = raw_frame(spark)
+    refresh.refresh(store, raw)
+    stored = refresh.stored_marts(store)
+    built = marts.build_marts(raw)
+    assert _same(dashboard.views_to_subscribers(stored), dashboard.views_to_subscribers(built))
+    top = dashboard.top_engaging(stored, channel_names=["Alpha"], k=2).collect()
+    assert [r.video_id for r in top] == ["v1", "v5"]
