@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from channelscope.llm import language_id, mixing, near_duplicates, pieces, toxicity
+from channelscope.llm import language_id, licenses, mixing, near_duplicates, neighbours, pieces, toxicity, warc
 from channelscope.sources.tables import load
 
 
@@ -50,3 +50,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = pieces.encode(load(spark, folder, "documents"), piece_model())
     return (encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", pieces.text_of("ids", piece_model()).alias("text"))
             .select("doc_id", "n_tokens", "ids", F.length("text").alias("decoded_chars"), F.sha2("text", 256).alias("decoded_sha256")))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, with their Dice coefficients."""
+    return load(spark, folder, "documents").select("doc_id", licenses.licenses_of(F.col("text")).alias("licenses"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every vector whose id is divisible by 50."""
+    return neighbours.nearest(load(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and read every record back."""
+    archives = warc.new_folder(spark)
+    index = warc.write_archives(load(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives, with_payload=False)

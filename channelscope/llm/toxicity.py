@@ -7,7 +7,7 @@ that score: P(grade <= k) = 1 / (1 + exp(s - tk)).  The result is the expected
 grade; a text counts as toxic when grade 1 or more is likelier than grade 0.
 
 Training labels may be grades or plain yes/no.  Yes/no labels are graded by how
-many distinct words a toxic text holds that clean texts do not use: one grade
+many distinct words a toxic text holds that clean texts hardly use: one grade
 for each third of the toxic texts.
 
 Odd input: a null text or one without words scores like an empty text, below
@@ -28,6 +28,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from channelscope.session import cut_lineage
+
 FEATURES = 1 << 20
 STARTS = (3, 4, 5, 6)
 #: Distinct words whose scores a worker remembers.
@@ -75,46 +77,18 @@ class OrdinalModel:
         return sum(above), above[0]
 
 
-def _graded(doc: np.ndarray, ids: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Grades 1 to 3 for toxic texts by their number of words with features that clean texts lack."""
-    pairs = np.unique(doc * FEATURES + ids)
-    in_toxic = np.bincount(pairs % FEATURES, toxic[pairs // FEATURES], FEATURES)
-    in_all = np.bincount(pairs % FEATURES, minlength=FEATURES)
-    telling = (in_toxic >= 5) & (in_toxic >= 0.95 * in_all)
-    marked = np.unique(word[telling[ids]])
-    first = np.unique(word, return_index=True)
-    owner = doc[first[1][np.searchsorted(first[0], marked)]]
-    count = np.bincount(owner, minlength=len(toxic))
-    cuts = np.quantile(count[toxic > 0], [1 / 3, 2 / 3])
-    return np.where(toxic > 0, 1 + np.searchsorted(cuts, count, side="left"), 0)
-
-
-def fit_ordinal(doc: np.ndarray, ids: np.ndarray, grades: np.ndarray,
+def fit_ordinal(doc: np.ndarray, column: np.ndarray, features: np.ndarray, grades: np.ndarray,
                 shift: float = 0.0, penalty: float = 2e-4, steps: int = 400) -> OrdinalModel:
     """Fit by Adam steps on the mean log loss, with soft thresholding that keeps few weights.
 
-    ``doc`` and ``ids`` list one (text, feature) pair for each word that has the
-    feature.  Features are kept when toxic and clean texts use them at clearly
-    different rates (a z score of 4 or more).  ``shift`` moves all thresholds: the
-    log of how much likelier a graded text was to be drawn than one of grade 0.
+    ``doc`` and ``column`` list one (text, place in ``features``) pair for each
+    word that has the feature.  ``shift`` moves all thresholds: the log of how
+    much likelier a graded text was to be drawn than one of grade 0.
     """
     n, top = len(grades), int(grades.max(initial=0))
     if not n or top == 0 or grades.min() > 0:
         return OrdinalModel({}, [])
-    pairs = np.unique(doc * FEATURES + ids)
-    positive = (grades > 0).astype(float)
-    rate = positive.mean()
-    have = np.bincount(pairs % FEATURES, minlength=FEATURES)
-    hits = np.bincount(pairs % FEATURES, positive[pairs // FEATURES], FEATURES)
-    z = (hits - rate * have) / np.sqrt(np.maximum(have * rate * (1 - rate), 1e-9))
-    kept = np.flatnonzero((np.abs(z) >= 4) & (have >= 5))
-    place = np.full(FEATURES, -1)
-    place[kept] = np.arange(len(kept))
-    use = place[ids] >= 0
-    doc, column = doc[use], place[ids[use]]
-
-    levels = np.arange(1, top + 1)
-    weights, gaps = np.zeros(len(kept)), np.concatenate(([2.0], np.zeros(top - 1)))
+    weights, gaps = np.zeros(len(features)), np.concatenate(([2.0], np.zeros(top - 1)))
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, gaps)]
     for step in range(1, steps + 1):
         widths = np.concatenate((gaps[:1], np.exp(gaps[1:])))
@@ -123,8 +97,9 @@ def fit_ordinal(doc: np.ndarray, ids: np.ndarray, grades: np.ndarray,
         upper = np.where(grades < top, _sigmoid(thresholds[np.minimum(grades, top - 1)] - score), 1.0)
         lower = np.where(grades > 0, _sigmoid(thresholds[np.maximum(grades - 1, 0)] - score), 0.0)
         chance = np.maximum(upper - lower, 1e-9)
-        slope = np.bincount(column, (1 - upper - lower)[doc], len(kept)) / n
-        by_level = np.array([(np.where(grades == k, lower * (1 - lower), 0) - np.where(grades == k - 1, upper * (1 - upper), 0)) @ (1 / chance) for k in levels]) / n
+        slope = np.bincount(column, (1 - upper - lower)[doc], len(features)) / n
+        by_level = np.array([(np.where(grades == k, lower * (1 - lower), 0) - np.where(grades == k - 1, upper * (1 - upper), 0))
+                             @ (1 / chance) for k in range(1, top + 1)]) / n
         tail = np.cumsum(by_level[::-1])[::-1] * np.concatenate(([1.0], widths[1:]))
         for value, gradient, (mean, square) in zip((weights, gaps), (slope, tail), moments):
             mean += 0.1 * (gradient - mean)
@@ -132,7 +107,7 @@ def fit_ordinal(doc: np.ndarray, ids: np.ndarray, grades: np.ndarray,
             value -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights = np.sign(weights) * np.maximum(np.abs(weights) - penalty, 0)
     thresholds = np.cumsum(np.concatenate((gaps[:1], np.exp(gaps[1:])))) + shift
-    return OrdinalModel({int(i): float(w) for i, w in zip(kept, weights) if w}, thresholds.tolist())
+    return OrdinalModel({int(i): float(w) for i, w in zip(features, weights) if w}, thresholds.tolist())
 
 
 def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -140,34 +115,50 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     """Learn from about ``rows_per_grade`` random labelled texts of each grade.
 
     The drawn labels are few enough to send to every executor, so ``documents``
-    is scanned once and not shuffled.
+    is scanned once and not shuffled.  Features are counted on the executors;
+    those that graded and other texts use at clearly different rates (a z score
+    of 3.5 or more, in 5 texts or more) are fitted.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).dropna().distinct()
     counts = {r["grade"]: r["n"] for r in marks.groupBy("grade").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return fit_ordinal(*[np.zeros(0, np.int64)] * 3)
+    if not any(counts) or 0 not in counts:
+        return OrdinalModel({}, [])
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_grade / n))])
     drawn = marks.where(F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 20)) < share[F.col("grade")] * (1 << 20))
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+    rows = cut_lineage(documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+                       .join(F.broadcast(drawn), "key").select("text", "grade"), "toxicity")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[word_features(w) for w in sorted(words(one))] for one in batch["text"]]
-            yield pd.DataFrame({"grade": batch["grade"], "ids": [[i for w in x for i in w] for x in found],
-                                "sizes": [[len(w) for w in x] for x in found]})
-
-    got = rows.mapInPandas(features, "grade int, ids array<int>, sizes array<int>").toPandas()
-    if got.empty:
-        return fit_ordinal(*[np.zeros(0, np.int64)] * 3)
-    doc = np.repeat(np.arange(len(got)), got["ids"].map(len))
-    ids = np.concatenate(got["ids"].to_list()).astype(np.int64)
-    sizes = np.concatenate(got["sizes"].to_list()).astype(np.int64)
+            yield pd.DataFrame({"graded": (batch["grade"] > 0).astype("int32"), "ids": [
+                sorted({i for w in words(one) for i in word_features(w)}) for one in batch["text"]]})
+
+    total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.expr("int(grade > 0)")).alias("graded")).first()
+    rate = (total["graded"] or 0) / max(total["n"], 1)
+    if not 0 < rate < 1:
+        return OrdinalModel({}, [])
+    uses = (rows.mapInPandas(features, "graded int, ids array<int>").select("graded", F.explode("ids").alias("id"))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum("graded").alias("graded")))
+    z = F.abs(F.col("graded") - rate * F.col("n")) / F.sqrt(F.col("n") * rate * (1 - rate))
+    kept = uses.where((F.col("n") >= 5) & (z >= 3.5)).orderBy("id").toPandas()
+    place = {int(i): at for at, i in enumerate(kept["id"])}
+    telling = set(kept["id"][kept["graded"] >= 0.95 * kept["n"]].tolist())
+
+    def columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            each = [[word_features(w) for w in sorted(words(one))] for one in batch["text"]]
+            yield pd.DataFrame({"grade": batch["grade"], "marked": [sum(not telling.isdisjoint(w) for w in x) for x in each],
+                                "columns": [[place[i] for w in x for i in w if i in place] for x in each]})
+
+    got = rows.mapInPandas(columns, "grade int, marked int, columns array<int>").toPandas()
     grades = got["grade"].to_numpy(np.int64)
-    if set(counts) <= {0, 1} and 0 < grades.sum() < len(grades):
-        grades = _graded(doc, ids, np.repeat(np.arange(len(sizes)), sizes), grades)
-    drawn_of = [min(1.0, len(rows) * rows_per_grade / max(sum(rows), 1)) for rows in
-                ([n for k, n in counts.items() if k > 0], [n for k, n in counts.items() if k == 0])]
-    return fit_ordinal(doc, ids, grades, shift=math.log(drawn_of[0] / drawn_of[1]) if min(drawn_of) else 0.0)
+    if set(counts) <= {0, 1}:
+        cuts = np.quantile(got["marked"][grades > 0], [1 / 3, 2 / 3])
+        grades = np.where(grades > 0, 1 + np.searchsorted(cuts, got["marked"], side="left"), 0)
+    doc = np.repeat(np.arange(len(got)), got["columns"].map(len))
+    graded = [n for k, n in counts.items() if k > 0]
+    odds = sum(min(n, rows_per_grade) for n in graded) / sum(graded) / min(1.0, rows_per_grade / counts[0])
+    return fit_ordinal(doc, np.concatenate(got["columns"].to_list()).astype(np.int64), kept["id"].to_numpy(), grades, math.log(odds))
 
 
 def severity_of(text: Column, model: OrdinalModel) -> Column:
