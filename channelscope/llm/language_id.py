@@ -23,6 +23,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from channelscope.llm.batches import in_small_batches
+
 UNDETERMINED = "und"
 DIMENSIONS = 512
 SEED = 20240917
@@ -90,6 +92,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     Rows without a language are left out.  The sums are formed on the
     executors; the model holds ``DIMENSIONS`` numbers per language.
     """
+    in_small_batches()
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
@@ -118,6 +121,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and ``score`` (the cosine, from 0 to 1) for a text column."""
+    in_small_batches()
     @F.pandas_udf("lang_pred string, score double")
     def label(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.identify(one) for one in texts], columns=["lang_pred", "score"])

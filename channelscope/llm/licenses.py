@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
+from channelscope.llm.batches import in_small_batches
 from channelscope.llm.license_texts import TEMPLATES
 
 NOT_WORD = re.compile(r"[^\w]+|_+")
@@ -84,6 +85,7 @@ class LicenseScanner:
 
 def licenses_of(text: Column, scanner: LicenseScanner | None = None) -> Column:
     """An array of ``license`` and ``dice`` for a text column, by licence name."""
+    in_small_batches()
     scanner = scanner or LicenseScanner()
 
     @F.pandas_udf("array<struct<license:string,dice:double>>")

@@ -32,6 +32,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from channelscope.llm.batches import in_small_batches
 from channelscope.llm.components import components
 from channelscope.session import cut_lineage
 
@@ -191,6 +192,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     their union (80 or more); a component is named by its smallest doc_id, the
     document that is kept.
     """
+    in_small_batches()
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = cut_lineage(_sketched(documents, words_per_shingle), "near_duplicates")
     classes = rows.where("name is not null and doc_id is not null").groupBy("name").agg(F.min("doc_id").alias("node"))

@@ -32,13 +32,14 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
+from channelscope.llm.batches import in_small_batches
 from channelscope.session import cut_lineage
 
 SPACE = "▁"
 #: Code points of a part; longer texts are cut.
 PART = 1 << 15
 #: Encoded words that a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 END = (-1, -1)
 
@@ -191,6 +192,7 @@ def encode(documents: DataFrame, model_path: str, key: str = "doc_id", text: str
     """``key`` (under its own name) and ``ids`` of every row of ``documents``."""
     with open(model_path, "rb") as file:
         model = file.read()
+    in_small_batches()
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     long = F.coalesce(F.length("text") >= part, F.lit(False))
 
@@ -209,6 +211,7 @@ def text_of(ids: Column | str, model_path: str) -> Column:
     with open(model_path, "rb") as file:
         model = file.read()
 
+    in_small_batches()
     @F.pandas_udf("string")
     def texts(column: pd.Series) -> pd.Series:
         own = _loaded(model)

@@ -28,12 +28,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from channelscope.llm.batches import in_small_batches
 from channelscope.session import cut_lineage
 
 FEATURES = 1 << 20
 STARTS = (3, 4, 5, 6)
 #: Distinct words whose scores a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 WORD = re.compile(r"\w+")
 
 
@@ -119,6 +120,7 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     those that graded and other texts use at clearly different rates (a z score
     of 3.5 or more, in 5 texts or more) are fitted.
     """
+    in_small_batches()
     marks = labels.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).dropna().distinct()
     counts = {r["grade"]: r["n"] for r in marks.groupBy("grade").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not any(counts) or 0 not in counts:
@@ -163,6 +165,7 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
 def severity_of(text: Column, model: OrdinalModel) -> Column:
     """A struct of ``severity`` (the expected grade) and ``toxic`` for a text column."""
+    in_small_batches()
     @F.pandas_udf("severity double, toxic boolean")
     def score(texts: pd.Series) -> pd.DataFrame:
         found = [model.severity(one) for one in texts]

@@ -32,6 +32,7 @@ import pandas as pd
 import pyarrow.fs
 from pyspark.sql import DataFrame, functions as F
 
+from channelscope.llm.batches import in_small_batches
 from channelscope.session import cut_lineage, run_folder
 
 END = b"\r\n\r\n"
@@ -77,6 +78,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     Payloads of fewer than ``smallest_revisit`` bytes are always stored in full.
     """
+    in_small_batches()
     payload = F.coalesce(F.col(html).cast("string"), F.lit(""))
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), payload.alias("html"))
     keys = cut_lineage(rows.select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("sha"), F.octet_length("html").alias("bytes")), "warc")
