@@ -21,7 +21,7 @@ from channelscope.plans import extract, refresh
 from channelscope.plans.warehouse import default_warehouse
 from channelscope.session import use_utc
 from channelscope.sources import pages
-from channelscope.sources.tables import load, raw_table
+from channelscope.sources.tables import load, raw_table, table_path
 from channelscope.streaming import video_stats
 
 RUN_DATE = dt.date(2024, 12, 18)
@@ -433,8 +433,8 @@ def incremental_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_video_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed newest counters per video, unaffected by late pages."""
     use_utc(spark)
-    sink = video_stats.run_latest_stats(spark, folder, default_warehouse(spark, folder),
-                                        "latest_video_stats", glob="video_pages.parquet")
+    sink = video_stats.run_latest_stats(spark, table_path(folder, "video_pages"), default_warehouse(spark, folder),
+                                        "latest_video_stats")
     return sink.state().select("video_id", "channel_id", "view_count", "like_count",
                                "comment_count", "fetched_at")
 
@@ -442,16 +442,16 @@ def stream_latest_video_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_views_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed views per channel and publish month, re-fetches replacing."""
     use_utc(spark)
-    sink = video_stats.run_latest_stats(spark, folder, default_warehouse(spark, folder),
-                                        "monthly_views_by_channel", glob="video_pages.parquet")
+    sink = video_stats.run_latest_stats(spark, table_path(folder, "video_pages"), default_warehouse(spark, folder),
+                                        "monthly_views_by_channel")
     return sink.monthly().select("channel_id", "month", "total_views", "videos")
 
 
 def stream_late_pages_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed on-time page, item and requested-id counts per fetch hour."""
     use_utc(spark)
-    sink = video_stats.run_hourly_pages(spark, folder, default_warehouse(spark, folder),
-                                        "late_pages_hourly", glob="video_pages.parquet")
+    sink = video_stats.run_hourly_pages(spark, table_path(folder, "video_pages"), default_warehouse(spark, folder),
+                                        "late_pages_hourly")
     return sink.table()
 
 

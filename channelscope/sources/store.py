@@ -100,11 +100,12 @@ class TableStore:
         self.commit(target)
         return target
 
-    def read_batches(self, layer: str, name: str, schema) -> DataFrame:
-        """All committed batches of an appended table, the last copy of each batch id."""
+    def read_batches(self, layer: str, name: str, schema, after: int | None = None) -> DataFrame:
+        """The committed batches of an appended table (those ``after`` a batch id), the last copy of each."""
         latest: dict[int, str] = {}
         for version in self.versions(layer, name):
-            latest[self.batch_of(version)] = version
+            if after is None or self.batch_of(version) > after:
+                latest[self.batch_of(version)] = version
         if not latest:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*latest.values())

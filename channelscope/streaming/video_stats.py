@@ -5,7 +5,8 @@
   is order-free and idempotent, so a page that lands late never replaces a
   newer one and a copied page changes nothing.  Each micro-batch appends the
   new state of the videos it changed (work proportional to the batch, not to
-  the table); the table is the newest row per video.
+  the table); at the end of a run these rows are merged into a table with one
+  row per video.
 * Monthly views per channel: totals over that table, where every video
   counts once with its newest views, so a video fetched three times counts
   once.
@@ -41,15 +42,20 @@ STATE_SCHEMA = T.StructType([
 LOG_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def page_stream(spark: SparkSession, landing: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed video pages as a stream (files are taken in landing order)."""
-    reader = spark.readStream.schema(VIDEO_PAGES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+FILES_PER_TRIGGER = 1000
+
+
+def page_stream(spark: SparkSession, landing: str,
+                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed video pages as a stream (files are taken in landing order).
+
+    ``landing`` is a table of one or many files; files added later are picked
+    up by the next run.  Streams take a single file only through a pattern, so
+    the path is given as one that matches nothing but itself.
+    """
+    return (spark.readStream.schema(VIDEO_PAGES)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{landing[:-1]}[{landing[-1]}]"))
 
 
 def latest_per_video(pages: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ class LatestStatsSink:
     """
 
     def __init__(self, store: TableStore, name: str):
-        self.store, self.name = store, name
+        self.store, self.name, self.by_video = store, name, f"{name}_by_video"
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         rows = updated.select(*STATE_SCHEMA.names).withColumn("batch_id", F.lit(batch_id))
@@ -87,12 +93,23 @@ class LatestStatsSink:
 
     def state(self) -> DataFrame:
         """One row per video: its newest state (the row of the last batch that changed it)."""
-        log = self.store.read_batches("streams", self.name, LOG_SCHEMA)
+        merged = self.store.current("streams", self.by_video)
+        log = self.store.read_batches("streams", self.name, LOG_SCHEMA, after=self.store.batch_of(merged))
+        if merged:
+            log = log.unionByName(self.store.spark.read.schema(STATE_SCHEMA).parquet(merged)
+                                  .withColumn("batch_id", F.lit(-1).cast("long")))
         rest = [c for c in STATE_SCHEMA.names if c != "video_id"]
         return (log.groupBy("video_id")
                 .agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("s"))
                 .select("video_id", "s.*"))
 
+    def merge(self) -> None:
+        """Store one row per video, so that later reads take this table and newer batches only."""
+        batches = [self.store.batch_of(v) for v in self.store.versions("streams", self.name)]
+        merged = self.store.batch_of(self.store.current("streams", self.by_video))
+        if batches and (merged is None or max(batches) > merged):
+            self.store.append_batch(self.state(), "streams", self.by_video, max(batches))
+
     def monthly(self) -> DataFrame:
         """Views and videos per channel and publish month over the current state.
 
@@ -117,16 +134,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def run_latest_stats(spark: SparkSession, landing: str, store: TableStore, name: str,
-                     glob: str | None = None, max_files_per_trigger: int | None = None
-                     ) -> LatestStatsSink:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> LatestStatsSink:
     """Process every page available now, resuming from the checkpoint of earlier runs."""
     use_rocksdb_state(spark)
     sink = LatestStatsSink(store, name)
-    query = (latest_per_video(page_stream(spark, landing, glob, max_files_per_trigger))
+    query = (latest_per_video(page_stream(spark, landing, max_files_per_trigger))
              .writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    sink.merge()
     return sink
 
 
@@ -169,11 +186,10 @@ class WindowTableSink:
 
 
 def run_hourly_pages(spark: SparkSession, landing: str, store: TableStore, name: str,
-                     glob: str | None = None, max_files_per_trigger: int | None = None
-                     ) -> WindowTableSink:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> WindowTableSink:
     """Count on-time pages per fetch hour; quarantine late pages."""
     use_rocksdb_state(spark)
-    pages = page_stream(spark, landing, glob, max_files_per_trigger)
+    pages = page_stream(spark, landing, max_files_per_trigger)
     late = pages.where(_is_late(pages))
     quarantine = (late.select("fetch_id", "request_ids", "fetched_at", "landed_at")
                   .writeStream.foreachBatch(

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from channelscope import jobs
 from channelscope.functions.calendar import month_start
 from channelscope.sources.store import TableStore
 from channelscope.sources.tables import load
@@ -80,3 +81,19 @@ def test_hourly_pages_and_quarantine(spark, data_root):
     quarantined = store.read_batches("quarantine", "hourly_late", pages.select(
         "fetch_id", "request_ids", "fetched_at", "landed_at").schema)
     assert quarantined.select("fetch_id").distinct().count() == distinct.where(late).count()
+
+
+def test_jobs_read_tables_of_one_and_of_many_files(spark, data_root):
+    """The registered jobs give the batch answer for a folder of part files too, and pick up new files."""
+    pages = load(spark, f"{data_root}/odd", "video_pages")
+    scratch = tempfile.mkdtemp(prefix="channelscope-stream-")
+    _land(spark, pages.where("fetch_id % 2 = 0"), f"{scratch}/video_pages.parquet", 2)
+    jobs.stream_latest_video_stats(spark, scratch)
+    _land(spark, pages.where("fetch_id % 2 != 0"), f"{scratch}/video_pages.parquet", 2)
+    many, one = jobs.stream_latest_video_stats(spark, scratch), jobs.stream_latest_video_stats(spark, f"{data_root}/odd")
+    want = _batch_latest(pages)
+    for got in (many, one):
+        got = got.select(*want.columns)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+    hourly = [jobs.stream_late_pages_hourly(spark, folder) for folder in (scratch, f"{data_root}/odd")]
+    assert hourly[0].count() > 0 and hourly[0].exceptAll(hourly[1]).count() == 0
