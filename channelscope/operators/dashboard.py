@@ -20,7 +20,7 @@ from channelscope.functions.durations import duration_category
 from channelscope.functions.measures import (
     engagement_rate_or_null, engagement_rate_or_zero, estimated_revenue, rounded_ratio,
 )
-from channelscope.operators.marts import Marts
+from channelscope.operators.marts import Marts, with_channels
 from channelscope.operators.reports import (
     DEFAULT_AS_OF, MARTS_SQL, DEFAULT_SINCE, closed_months, monthly_engagement, monthly_views,
     published_since,
@@ -68,12 +68,13 @@ def duration_bucket_stats(marts: Marts, short_below: float = 5.0,
 
 
 def avg_videos_per_month(marts: Marts) -> DataFrame:
-    facts = marts.metrics.where(F.col("date_id").isNotNull()).join(_channels(marts), "channel_id")
-    per_month = facts.groupBy("channel_id", "channel_name",
-                              F.year("date_id").alias("y"), F.month("date_id").alias("m")).agg(
+    facts = marts.metrics.where(F.col("date_id").isNotNull())
+    per_month = facts.groupBy("channel_id", month_start("date_id").alias("month")).agg(
         F.count(F.lit(1)).alias("uploads"))
-    return (per_month.groupBy("channel_id", "channel_name")
-            .agg(F.avg("uploads").alias("avg_videos_per_month"))
+    means = per_month.groupBy("channel_id").agg(F.avg("uploads").alias("uploads"))
+    return (with_channels(means, marts, "channel_name")
+            .select("channel_id", "channel_name",
+                    (F.col("uploads") * F.col("versions")).alias("avg_videos_per_month"))
             .orderBy(F.col("avg_videos_per_month").desc(), "channel_id", "channel_name"))
 
 
@@ -86,9 +87,10 @@ def _revenue_facts(marts: Marts, channel_ids, since, as_of) -> DataFrame:
 def avg_monthly_revenue(marts: Marts, channel_ids: Sequence[str] | None = None,
                         since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, cpm: float = DEFAULT_CPM,
                         fx: float = DEFAULT_FX) -> DataFrame:
-    facts = _revenue_facts(marts, channel_ids, since, as_of).join(_channels(marts), "channel_id")
-    monthly = facts.groupBy("channel_id", "channel_name", month_start("date_id").alias("month")).agg(
-        estimated_revenue(F.sum("view_count"), cpm, fx).alias("revenue"))
+    views = _monthly_channel_views(marts, channel_ids, since, as_of)
+    monthly = with_channels(views, marts, "channel_name").select(
+        "channel_name",
+        estimated_revenue(F.col("total_monthly_views") * F.col("versions"), cpm, fx).alias("revenue"))
     return (monthly.groupBy("channel_name")
             .agg(F.avg("revenue").alias("avg_monthly_revenue"))
             .orderBy("channel_name"))
@@ -123,10 +125,10 @@ def yearly_revenue(marts: Marts, channel_ids: Sequence[str] | None = None,
 
 
 def highest_engagement(marts: Marts) -> DataFrame:
-    joined = marts.metrics.join(_channels(marts), "channel_id")
     rate = engagement_rate_or_zero("like_count", "comment_count", "view_count")
-    return (joined.groupBy("channel_id", "channel_name")
-            .agg(F.max(rate).alias("highest_engagement_rate"))
+    best = marts.metrics.groupBy("channel_id").agg(F.max(rate).alias("highest_engagement_rate"))
+    return (with_channels(best, marts, "channel_name")
+            .select("channel_id", "channel_name", "highest_engagement_rate")
             .orderBy(F.col("highest_engagement_rate").desc(), "channel_id", "channel_name"))
 
 
@@ -160,21 +162,19 @@ def top_viewed(marts: Marts, channel_names: Sequence[str] | None = None, k: int
 
 
 def subscribers_vs_views(marts: Marts) -> DataFrame:
-    joined = marts.metrics.join(
-        marts.channel.select("channel_id", "channel_name", "total_subscribers", "total_videos"),
-        "channel_id")
-    return (joined.groupBy("channel_id", "channel_name", "total_subscribers", "total_videos").agg(
-        F.sum("view_count").alias("total_views"),
-        F.sum("like_count").alias("total_likes"),
-        F.sum("comment_count").alias("total_comments"))
+    sums = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
+    totals = marts.metrics.groupBy("channel_id").agg(
+        *[F.sum(column).alias(name) for name, column in sums.items()])
+    columns = ("channel_name", "total_subscribers", "total_videos")
+    return (with_channels(totals, marts, *columns)
+            .select("channel_id", *columns, *[(F.col(c) * F.col("versions")).alias(c) for c in sums])
         .orderBy(F.col("total_views").desc(), "channel_id"))
 
 
 def views_to_subscribers(marts: Marts, places: int = 1) -> DataFrame:
-    joined = marts.metrics.join(
-        marts.channel.select("channel_id", "channel_name", "total_subscribers"), "channel_id")
-    totals = joined.groupBy("channel_id", "channel_name", "total_subscribers").agg(
-        F.sum("view_count").alias("total_views"))
+    views = marts.metrics.groupBy("channel_id").agg(F.sum("view_count").alias("total_views"))
+    totals = with_channels(views, marts, "channel_name", "total_subscribers").withColumn(
+        "total_views", F.col("total_views") * F.col("versions"))
     return (totals.select(
         "channel_id", "channel_name", "total_views", "total_subscribers",
         rounded_ratio("total_views", "total_subscribers", places).alias("views_to_subs_ratio"))

@@ -108,24 +108,16 @@ def build_marts(raw: DataFrame, full_iso: bool = False) -> Marts:
                  date=dim_date(raw), metrics=fact_metrics(raw))
 
 
-def facts_with_dates(marts: Marts) -> DataFrame:
-    """Facts joined to their date row.
-
-    The date mart holds exactly one row per distinct non-NULL timestamp and
-    every attribute is a function of that timestamp, so the inner join on
-    date_id equals keeping facts with a timestamp and deriving the calendar
-    columns in place.  This avoids shuffling the fact against a dimension
-    that grows with it.
-    """
-    return marts.metrics.where(F.col("date_id").isNotNull()).select(
-        "*", *calendar_columns("date_id"))
-
+def with_channels(totals: DataFrame, marts: Marts, *columns: str) -> DataFrame:
+    """Totals per channel id, joined to the channel's ``columns``.
 
-def facts_with_channel(marts: Marts) -> DataFrame:
-    """Facts joined to every channel row with the same id (versions fan out)."""
-    channel = marts.channel.select("channel_id", "channel_name", "total_subscribers",
-                                   "total_videos")
-    return marts.metrics.join(channel, "channel_id", "inner")
+    A fact belongs to every channel row with its id.  Aggregating facts first
+    keeps a channel with very many videos out of the join; ``versions`` says how
+    many channel rows share the columns, so sums over the joined facts are the
+    totals times ``versions``.
+    """
+    channels = marts.channel.groupBy("channel_id", *columns).agg(F.count(F.lit(1)).alias("versions"))
+    return totals.join(channels, "channel_id")
 
 
 # Reference SQL (DuckDB) for the four marts over the raw table.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from channelscope.functions.calendar import first_of_month, midnight, month_start
 from channelscope.functions.measures import engagement_rate_or_zero, ratio_of_sums
-from channelscope.operators.marts import Marts
+from channelscope.operators.marts import Marts, with_channels
 
 DEFAULT_SINCE = dt.date(2019, 1, 1)
 DEFAULT_AS_OF = dt.date(2024, 12, 18)
@@ -50,10 +50,10 @@ def _channel_names(marts: Marts) -> DataFrame:
 
 def avg_engagement_rate(marts: Marts, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
     facts = marts.metrics.where(published_since(since) & closed_months(as_of))
-    joined = facts.join(_channel_names(marts), "channel_id")
     rate = engagement_rate_or_zero("like_count", "comment_count", "view_count")
-    return (joined.groupBy("channel_id", "channel_name")
-            .agg(F.avg(rate).alias("avg_engagement_rate"))
+    means = facts.groupBy("channel_id").agg(F.avg(rate).alias("avg_engagement_rate"))
+    return (with_channels(means, marts, "channel_name")
+            .select("channel_id", "channel_name", "avg_engagement_rate")
             .orderBy(F.col("avg_engagement_rate").desc_nulls_last(), "channel_id", "channel_name"))
 
 
@@ -69,16 +69,17 @@ def avg_video_duration(marts: Marts) -> DataFrame:
     )
 
 
-def _monthly(marts: Marts, since) -> DataFrame:
+def _monthly(marts: Marts, since, **sums: str) -> DataFrame:
+    """Per channel and month, the named sums over the facts joined to channel rows."""
     facts = marts.metrics.where(F.col("date_id").isNotNull() & published_since(since))
-    joined = facts.join(_channel_names(marts), "channel_id")
-    return joined.groupBy("channel_id", "channel_name", month_start("date_id").alias("month"))
+    totals = facts.groupBy("channel_id", month_start("date_id").alias("month")).agg(
+        *[F.sum(column).alias(name) for name, column in sums.items()])
+    return with_channels(totals, marts, "channel_name").select(
+        "channel_name", "month", *[(F.col(name) * F.col("versions")).alias(name) for name in sums])
 
 
 def monthly_engagement(marts: Marts, since=None) -> DataFrame:
-    grouped = _monthly(marts, since).agg(
-        F.sum("like_count").alias("likes"), F.sum("comment_count").alias("comments"),
-        F.sum("view_count").alias("views"))
+    grouped = _monthly(marts, since, likes="like_count", comments="comment_count", views="view_count")
     return (grouped.select(
         "channel_name", "month",
         ratio_of_sums("likes", "comments", "views").alias("engagement_rate_by_views"))
@@ -86,9 +87,7 @@ def monthly_engagement(marts: Marts, since=None) -> DataFrame:
 
 
 def monthly_views(marts: Marts, since=None) -> DataFrame:
-    grouped = _monthly(marts, since).agg(F.sum("view_count").alias("total_monthly_views"))
-    return (grouped.select("channel_name", "month", "total_monthly_views")
-            .orderBy("month", "channel_name"))
+    return _monthly(marts, since, total_monthly_views="view_count").orderBy("month", "channel_name")
 
 
 STORED_REPORTS = {
