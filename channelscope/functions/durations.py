@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 REPORT_MINUTES = r"PT(\d+)M"
 REPORT_SECONDS = r"(\d+)S"
 # The whole ISO-8601 duration form P[nD][T[nH][nM][nS]].
-FULL_ISO = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
+FULL_ISO = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z"
 
 
 def _number(text: Column, pattern: str, group: int) -> Column:

@@ -140,7 +140,7 @@ def assert_passed(results: list) -> None:
 
 # ---- raw-table expectations ----------------------------------------------
 
-DURATION_FORM = r"^P(\d+D)?(T(?=\d)(\d+H)?(\d+M)?(\d+S)?)?$"
+DURATION_FORM = r"^P(\d+D)?(T(?=\d)(\d+H)?(\d+M)?(\d+S)?)?\z"
 
 
 def duration_well_formed(duration: Column) -> Column:

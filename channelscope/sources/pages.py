@@ -30,7 +30,7 @@ def on_run_date(run_date: dt.date | str | None, ts: str = "fetched_at") -> Colum
 
 def whole_number(text: Column, field: str) -> Column:
     """Strict decimal text to bigint: fail the job on a missing or malformed value."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.cast("long")).otherwise(
+    return F.when(text.rlike(r"^[0-9]+\z"), text.cast("long")).otherwise(
         F.raise_error(F.concat(F.lit(f"channel item field {field} is missing or not a whole "
                                      "number: "), F.coalesce(text, F.lit("NULL")))))
 
@@ -64,11 +64,6 @@ def channel_items(channel_pages: DataFrame, strict: bool = True) -> DataFrame:
     return items.select(*cols, "fetched_at", "fetch_id")
 
 
-def distinct_pages(video_pages: DataFrame) -> DataFrame:
-    """Video pages with copies collapsed: rows sharing a fetch_id are copies."""
-    return video_pages.dropDuplicates(["fetch_id"])
-
-
 def parse_utc(text: Column) -> Column:
     """ISO-8601 text such as 2021-03-04T05:06:07Z as a UTC wall-clock timestamp; NULL if unreadable."""
     return F.try_to_timestamp(text).cast("timestamp_ntz")
