@@ -379,8 +379,8 @@ def top_tags_by_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_tags_per_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Per channel, the number of distinct tags in use (sketch, exact when small)."""
-    return tags.approx_distinct_tags(load(spark, folder, "video_pages"))
+    """Per channel, the number of distinct tags in use."""
+    return tags.distinct_tags(load(spark, folder, "video_pages"))
 
 
 def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from channelscope import jobs
 from channelscope.functions.text import normalize_tag_text
+from channelscope.operators import activity, tags
 from channelscope.sources.tables import load, raw_table
 
 
@@ -132,3 +133,35 @@ def test_stratified_sample_bounds_and_repeatability(spark, data_root):
         assert k >= 1
         assert abs(k - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
     assert a.exceptAll(raw).count() == 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_root):
+    raw = raw_table(spark, f"{data_root}/sf0.01")
+    want = activity.stratified_sample(raw).toPandas()
+    got = activity.stratified_sample(raw.repartition(13)).toPandas()
+    key = ["video_id", "channelId", "title", "publishedAt", "viewCount"]
+    assert len(got) == len(want) > 0
+    assert sorted(map(str, got[key].values.tolist())) == sorted(map(str, want[key].values.tolist()))
+
+
+def test_sample_draws_copies_of_a_row_one_by_one(spark):
+    rows = spark.range(20_000).select(F.lit("a").alias("channelId"), F.lit(1).alias("x")).unionByName(
+        spark.createDataFrame([(None, 2)], "channelId string, x int"))
+    got = activity.stratified_sample(rows, copies_at_once=700).groupBy("x").count().collect()
+    counts = {r["x"]: r["count"] for r in got}
+    assert counts[2] == 1
+    assert abs(counts[1] - 200) <= 3 * 200**0.5 + 1
+
+
+def test_widely_used_tags_count_videos_without_a_channel(spark, monkeypatch):
+    items = spark.createDataFrame(
+        [("v1", "c", 1, ["Cat ", "cat"]), ("v2", None, 1, ["cat", "dog"]), ("v3", "c", 1, [" "]), ("v4", "c", 1, None)],
+        "video_id string, channelId string, viewCount long, tags array<string>")
+    monkeypatch.setattr(tags, "latest_items", lambda pages: pages)
+    assert {tuple(r) for r in tags.widely_used_tags(items, support=0.75).collect()} == {("cat", 2)}
+    assert {tuple(r) for r in tags.distinct_tags(items).collect()} == {("c", 1)}
+
+
+def test_tags_are_normalised_once(spark, data_root):
+    plan = jobs.tag_usage_by_channel(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
