@@ -65,11 +65,12 @@ def mart_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- stored reports --------------------------------------------------------
 
-def report_avg_engagement_rate(spark: SparkSession, folder: str) -> DataFrame:
+def report_avg_engagement_rate(spark: SparkSession, folder: str,
+                               since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
     """Per channel, the mean per-video engagement rate (0 without views), 2019 to the last closed
     month.
     """
-    return reports.avg_engagement_rate(_marts(spark, folder))
+    return reports.avg_engagement_rate(_marts(spark, folder), since=since, as_of=as_of)
 
 
 def report_avg_video_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,14 +90,22 @@ def report_monthly_views(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- dashboard -------------------------------------------------------------
 
-def dash_monthly_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def dash_monthly_engagement(spark: SparkSession, folder: str,
+                            since=reports.DEFAULT_SINCE) -> DataFrame:
     """Monthly engagement by channel for videos published from 2019-01-01."""
-    return dashboard.monthly_engagement_since(_marts(spark, folder))
+    return dashboard.monthly_engagement_since(_marts(spark, folder), since=since)
 
 
-def dash_monthly_views(spark: SparkSession, folder: str) -> DataFrame:
+def dash_monthly_views(spark: SparkSession, folder: str,
+                       since=reports.DEFAULT_SINCE) -> DataFrame:
     """Monthly views by channel for videos published from 2019-01-01."""
-    return dashboard.monthly_views_since(_marts(spark, folder))
+    return dashboard.monthly_views_since(_marts(spark, folder), since=since)
+
+
+def weekly_engagement_dashboard(spark: SparkSession, folder: str,
+                                since=reports.DEFAULT_SINCE) -> DataFrame:
+    """Engagement by channel and Sunday-based week for videos published from ``since`` on."""
+    return reports.weekly_engagement(_marts(spark, folder), since=since)
 
 
 def dash_duration_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,19 +118,22 @@ def dash_avg_videos_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.avg_videos_per_month(_marts(spark, folder))
 
 
-def dash_avg_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def dash_avg_monthly_revenue(spark: SparkSession, folder: str,
+                             since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM) -> DataFrame:
     """Per channel name, mean estimated revenue of closed months since 2019 with uploads."""
-    return dashboard.avg_monthly_revenue(_marts(spark, folder))
+    return dashboard.avg_monthly_revenue(_marts(spark, folder), since=since, as_of=as_of, cpm=cpm)
 
 
-def dash_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def dash_monthly_revenue(spark: SparkSession, folder: str,
+                         since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM) -> DataFrame:
     """Per channel id and closed month since 2019, summed views, CPM and estimated revenue."""
-    return dashboard.monthly_revenue(_marts(spark, folder))
+    return dashboard.monthly_revenue(_marts(spark, folder), since=since, as_of=as_of, cpm=cpm)
 
 
-def dash_yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def dash_yearly_revenue(spark: SparkSession, folder: str,
+                        since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM) -> DataFrame:
     """Per channel id and year, summed views of closed months since 2019 and estimated revenue."""
-    return dashboard.yearly_revenue(_marts(spark, folder))
+    return dashboard.yearly_revenue(_marts(spark, folder), since=since, as_of=as_of, cpm=cpm)
 
 
 def dash_highest_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,14 +141,16 @@ def dash_highest_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.highest_engagement(_marts(spark, folder))
 
 
-def dash_top_engaging_videos(spark: SparkSession, folder: str) -> DataFrame:
+def dash_top_engaging_videos(spark: SparkSession, folder: str,
+                             k: int = 3) -> DataFrame:
     """The three most engaging videos of each channel name (rate undefined without views)."""
-    return dashboard.top_engaging(_marts(spark, folder))
+    return dashboard.top_engaging(_marts(spark, folder), k=k)
 
 
-def dash_top_viewed_videos(spark: SparkSession, folder: str) -> DataFrame:
+def dash_top_viewed_videos(spark: SparkSession, folder: str,
+                           k: int = 3) -> DataFrame:
     """The three most viewed videos longer than a minute of each channel name."""
-    return dashboard.top_viewed(_marts(spark, folder))
+    return dashboard.top_viewed(_marts(spark, folder), k=k)
 
 
 def dash_subscribers_vs_views(spark: SparkSession, folder: str) -> DataFrame:

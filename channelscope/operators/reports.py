@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.functions.calendar import first_of_month, midnight, month_start
+from channelscope.functions.calendar import first_of_month, midnight, month_start, week_start
 from channelscope.functions.measures import engagement_rate_or_zero, ratio_of_sums
 from channelscope.operators.marts import Marts, with_channels
 
@@ -69,25 +69,36 @@ def avg_video_duration(marts: Marts) -> DataFrame:
     )
 
 
-def _monthly(marts: Marts, since, **sums: str) -> DataFrame:
-    """Per channel and month, the named sums over the facts joined to channel rows."""
+def _by_period(marts: Marts, since, period: Column, name: str, **sums: str) -> DataFrame:
+    """Per channel and ``period`` (a column called ``name``), the named sums over the facts joined to channel rows."""
     facts = marts.metrics.where(F.col("date_id").isNotNull() & published_since(since))
-    totals = facts.groupBy("channel_id", month_start("date_id").alias("month")).agg(
-        *[F.sum(column).alias(name) for name, column in sums.items()])
+    totals = facts.groupBy("channel_id", period.alias(name)).agg(
+        *[F.sum(column).alias(total) for total, column in sums.items()])
     return with_channels(totals, marts, "channel_name").select(
-        "channel_name", "month", *[(F.col(name) * F.col("versions")).alias(name) for name in sums])
+        "channel_name", name, *[(F.col(total) * F.col("versions")).alias(total) for total in sums])
 
 
-def monthly_engagement(marts: Marts, since=None) -> DataFrame:
-    grouped = _monthly(marts, since, likes="like_count", comments="comment_count", views="view_count")
+def _engagement(marts: Marts, since, period: Column, name: str) -> DataFrame:
+    grouped = _by_period(marts, since, period, name,
+                         likes="like_count", comments="comment_count", views="view_count")
     return (grouped.select(
-        "channel_name", "month",
+        "channel_name", name,
         ratio_of_sums("likes", "comments", "views").alias("engagement_rate_by_views"))
-        .orderBy("month", "channel_name"))
+        .orderBy(name, "channel_name"))
+
+
+def monthly_engagement(marts: Marts, since=None) -> DataFrame:
+    return _engagement(marts, since, month_start("date_id"), "month")
+
+
+def weekly_engagement(marts: Marts, since=DEFAULT_SINCE) -> DataFrame:
+    """Engagement by Sunday-based week; the first week holds only its days from ``since`` on."""
+    return _engagement(marts, since, week_start("date_id"), "week")
 
 
 def monthly_views(marts: Marts, since=None) -> DataFrame:
-    return _monthly(marts, since, total_monthly_views="view_count").orderBy("month", "channel_name")
+    return _by_period(marts, since, month_start("date_id"), "month",
+                      total_monthly_views="view_count").orderBy("month", "channel_name")
 
 
 STORED_REPORTS = {
@@ -168,3 +179,12 @@ FROM g
 DASH_MONTHLY_VIEWS_SQL = _MONTHLY_SQL.format(where="d.date >= DATE '2019-01-01'") + """
 SELECT channel_name, month, CAST(views AS BIGINT) AS total_monthly_views FROM g
 """
+
+WEEKLY_ENGAGEMENT_SQL = MARTS_SQL + """
+SELECT channel_name, week, CASE WHEN views > 0 THEN CAST(interactions AS DOUBLE) / views ELSE 0.0 END
+    AS engagement_rate_by_views
+FROM (SELECT c.channel_id, c.channel_name, d.date - CAST(dayofweek(d.date) AS INTEGER) AS week,
+             sum(m.view_count) AS views, sum(m.like_count + m.comment_count) AS interactions
+      FROM metrics m JOIN channel c ON m.channel_id = c.channel_id JOIN dates d ON m.date_id = d.date_id
+      WHERE d.date >= DATE '2019-01-01' GROUP BY 1, 2, 3)
+"""

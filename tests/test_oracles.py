@@ -22,6 +22,8 @@ CASES = {
                                   reports.REPORT_MONTHLY_ENGAGEMENT_SQL),
     "report_monthly_views": (jobs.report_monthly_views, reports.REPORT_MONTHLY_VIEWS_SQL),
     "dash_monthly_engagement": (jobs.dash_monthly_engagement, reports.DASH_MONTHLY_ENGAGEMENT_SQL),
+    "weekly_engagement_dashboard": (jobs.weekly_engagement_dashboard,
+                                    reports.WEEKLY_ENGAGEMENT_SQL),
     "dash_monthly_views": (jobs.dash_monthly_views, reports.DASH_MONTHLY_VIEWS_SQL),
     "dash_duration_buckets": (jobs.dash_duration_buckets, dashboard.DASH_DURATION_BUCKETS_SQL),
     "dash_avg_videos_per_month": (jobs.dash_avg_videos_per_month,
