@@ -1,12 +1,15 @@
 """Find licence texts in documents by the Dice coefficient of word bigrams.
 
-A document is read in passages: each of its lines, and each paragraph of several
-lines.  Passages and templates are normalised to lower-case letters and digits.
-With thresholds near 1, a passage can only match templates of about its own
-size, so the number of its bigrams picks the few templates it is compared with.
-A match also shares so many bigrams with its template that it must hold one of a
-few long words, without which a passage is not even split into words.  Each
-passage counts for the template that it matches best.
+Documents and templates are normalised to lower-case letters and digits, so line
+breaks and comment marks make no difference.  A licence may stand anywhere: each
+template is compared with every window of words of about its own size.  Only
+templates that share enough bigrams with the whole text are looked for, and only
+windows whose first and last words agree with the template, as no other window
+is the best one.  A window must also hold all numbers of the template, since a
+licence of another version is another licence.
+
+Where windows overlap, the text counts for the template that explains most of
+it: what they share counts in full, what only one of them holds a quarter.
 
 Odd input: a null or empty text has no licence.  Templates that tie are taken in
 the order in which they are given.  Equal texts get equal answers, repeated rows
@@ -16,7 +19,10 @@ stay, an empty table gives an empty result, and only the named columns are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -24,63 +30,106 @@ from pyspark.sql import Column, functions as F
 from channelscope.llm.batches import in_small_batches
 from channelscope.llm.license_texts import TEMPLATES
 
-NOT_WORD = re.compile(r"[^\w]+|_+")
-PARAGRAPH = re.compile(r"\n[^\S\n]*\n")
+WORD = re.compile(r"[^\W_]+")
+
+
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text.lower())
 
 
 def bigrams(passage: str) -> frozenset[tuple[str, str]]:
-    words = ["", *NOT_WORD.sub(" ", passage.lower()).split(), ""]
+    """Pairs of neighbouring words; the first and the last word also pair with an empty one."""
+    words = ["", *words_of(passage), ""]
     return frozenset(zip(words, words[1:])) if len(words) > 2 else frozenset()
 
 
+class Template(NamedTuple):
+    license: str
+    bigrams: frozenset[tuple[str, str]]
+    first: str
+    last: str
+    numbers: frozenset[str]
+    #: Most words of a window.
+    longest: int
+
+
+class Match(NamedTuple):
+    weight: int
+    dice: float
+    start: int
+    end: int
+
+
 @dataclass
 class LicenseScanner:
-    """Compares passages with ``templates`` (licence, text) at a smallest Dice coefficient."""
+    """Looks for ``templates`` (licence, text) at a smallest Dice coefficient."""
 
     templates: tuple[tuple[str, str], ...] = TEMPLATES
     threshold: float = 0.8
-    _by_size: dict[int, list] = field(default_factory=dict, repr=False)
-    _telling: list[str] = field(default_factory=list, repr=False)
+    _templates: list[Template] = field(default_factory=list, repr=False)
+    _users: dict[tuple[str, str], list[int]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         # dice = 2 * shared / (a + b) can reach t only if t / (2 - t) <= a / b <= (2 - t) / t
-        spread = (2 - self.threshold) / self.threshold
+        self._spread = (2 - self.threshold) / self.threshold
         for name, text in self.templates:
-            own = bigrams(text)
-            for size in range(int(len(own) / spread), int(len(own) * spread) + 2):
-                if len(own) / spread <= size <= len(own) * spread:
-                    self._by_size.setdefault(size, []).append((name, own))
-        self._telling = sorted({word for _, text in self.templates for word in self._needed(bigrams(text))}, key=len)
-
-    def _needed(self, own: frozenset[tuple[str, str]]) -> list[str]:
-        """The longest words of a template that together lie in more of its bigrams than a match can miss."""
-        chosen: list[str] = []
-        for word in sorted({w for pair in own for w in pair if w}, key=lambda w: (-len(w), w)):
-            if sum(not set(pair).isdisjoint(chosen) for pair in own) > len(own) * (1 - self.threshold / (2 - self.threshold)):
-                break
-            chosen.append(word)
-        return chosen
-
-    def best(self, passage: str) -> tuple[str, float] | None:
-        own = bigrams(passage)
-        found = [(2 * len(own & other) / (len(own) + len(other)), name) for name, other in self._by_size.get(len(own), ())]
-        score, name = max(found, key=lambda f: f[0], default=(0.0, ""))
-        return (name, score) if score >= self.threshold else None
+            if words := words_of(text):
+                own = bigrams(text)
+                for pair in own:
+                    self._users.setdefault(pair, []).append(len(self._templates))
+                numbers = frozenset(w for w in words if w.isdigit())
+                self._templates.append(Template(name, own, words[0], words[-1], numbers, int((len(words) + 1) * self._spread) - 1))
 
     def scan(self, text: str | None) -> dict[str, float]:
         """The best coefficient of every licence found."""
+        words = words_of(text or "")
+        places: dict[tuple[str, str], list[int]] = {}
+        users = self._users
+        for at in [at for at, pair in enumerate(zip(words, words[1:])) if pair in users]:
+            places.setdefault((words[at], words[at + 1]), []).append(at)
+        shared = Counter(t for pair in places for t in users[pair])
+        # the first and the last word of a window can add two to what the text shares
+        likely = sorted(t for t, n in shared.items() if n + 2 >= len(self._templates[t].bigrams) / self._spread)
+        edges = {w: [] for t in likely for w in (self._templates[t].first, self._templates[t].last)}
+        for at, word in enumerate(words if edges else ()):
+            if word in edges:
+                edges[word].append(at)
+        matches = [(match, t) for t in likely for match in self._matches(words, self._templates[t], places, edges)]
         found: dict[str, float] = {}
-        telling = self._may_match
-        text = (text or "").lower()
-        for paragraph in PARAGRAPH.split(text) if telling(text) else ():
-            lines = paragraph.split("\n")
-            for passage in [*lines, paragraph] if len(lines) > 1 else lines:
-                if telling(passage) and (match := self.best(passage)) and match[1] > found.get(match[0], 0.0):
-                    found[match[0]] = match[1]
+        taken: list[tuple[int, int]] = []  # apart and in order
+        for match, t in sorted(matches, key=lambda m: (-m[0].weight, -m[0].dice, m[1], m[0].start)):
+            at = bisect_left(taken, (match.start, match.end))
+            if (at == 0 or taken[at - 1][1] <= match.start) and (at == len(taken) or match.end <= taken[at][0]):
+                taken.insert(at, (match.start, match.end))
+                name = self._templates[t].license
+                found[name] = max(found.get(name, 0.0), match.dice)
         return found
 
-    def _may_match(self, passage: str) -> bool:
-        return any(word in passage for word in self._telling)
+    def _matches(self, words: list[str], template: Template, places: dict, edges: dict[str, list[int]]) -> list[Match]:
+        """The best windows of ``words`` for one template, none overlapping the one before it."""
+        own, found = template.bigrams, []
+        pairs = sorted(at for pair in own if pair in places for at in places[pair])
+        ends = {at + 2 for at in pairs} | {at + 1 for at in edges[template.last]}
+        for start in sorted({*pairs, *edges[template.first]}):
+            stop = min(start + template.longest, len(words))
+            most = min(bisect_left(pairs, stop - 1) - bisect_left(pairs, start) + 2, len(own))
+            last = found[-1] if found and start < found[-1].end else None
+            if 2 * most / (most + len(own)) < max(self.threshold, last.dice if last else 0):
+                continue
+            best, seen, shared = last, {("", words[start])}, int(words[start] == template.first)
+            for end in range(start + 1, stop + 1):
+                if end > start + 1 and (pair := (words[end - 2], words[end - 1])) not in seen:
+                    seen.add(pair)
+                    shared += pair in own
+                if end in ends:
+                    both = shared + (words[end - 1] == template.last)
+                    sizes = len(seen) + 1 + len(own)
+                    match = Match(6 * both - sizes, 2 * both / sizes, start, end)
+                    if match.dice >= self.threshold and (best is None or match.dice > best.dice) and template.numbers.issubset(words[start:end]):
+                        best = match
+            if best is not last:
+                found[len(found) - (last is not None):] = [best]
+        return found
 
 
 def licenses_of(text: Column, scanner: LicenseScanner | None = None) -> Column:

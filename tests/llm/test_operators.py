@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -152,10 +153,37 @@ def test_chat_rebuilds_messages_and_reads_them_back(spark):
                                   "This program is free software: you can redistribute it"])
 def test_licenses_equal_comparison_with_every_template(text):
     want = {}
-    for paragraph in licenses.PARAGRAPH.split((text or "").lower()):
+    for paragraph in re.split(r"\n[^\S\n]*\n", (text or "").lower()):
         for own in map(licenses.bigrams, [*paragraph.split("\n"), paragraph]):
             dice = [2 * len(own & (t := licenses.bigrams(body))) / (len(own) + len(t)) for _, body in TEMPLATES]
             if max(dice) >= 0.8:
                 name = TEMPLATES[dice.index(max(dice))][0]
                 want[name] = max(want.get(name, 0), max(dice))
     assert licenses.LicenseScanner().scan(text) == want
+
+
+PERMISSION = TEMPLATES[0][1]
+
+
+@pytest.mark.parametrize("text", [
+    "This project is released under the MIT License, see below.",
+    "/*\n * A tool.\n *\n * " + PERMISSION.replace("\n", "\n * ") + "\n */\nint main() {}",
+    "# A tool.\n# " + PERMISSION.replace("\n", "\n# ") + "\nimport os",
+    "A tool. " + PERMISSION.replace("\n", " ") + " The notice above shall be kept.",
+])
+def test_licenses_inside_other_words(text):
+    assert licenses.LicenseScanner().scan(text) == {"MIT": 1.0}
+
+
+def test_licenses_equal_every_window():
+    body = "one two three four five six seven eight nine ten two three"
+    scanner, own, found = licenses.LicenseScanner((("x", body),)), licenses.bigrams(body), 0
+    for seed in range(300):
+        draw = random.Random(seed)
+        inside = [w for w in body.split() if draw.random() > 0.06 for w in [w, "new"][:1 + (draw.random() < 0.06)]]
+        words = draw.choices(body.split() + ["a", "b"], k=5) + inside + draw.choices(["a", "b", "one", "three"], k=5)
+        windows = [licenses.bigrams(" ".join(words[i:j])) for i in range(len(words)) for j in range(i + 1, min(i + 18, len(words)) + 1)]
+        best = max(2 * len(own & w) / (len(own) + len(w)) for w in windows)
+        assert scanner.scan(" ".join(words)) == ({"x": best} if best >= 0.8 else {})
+        found += best >= 0.8
+    assert 50 < found < 300
