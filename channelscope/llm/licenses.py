@@ -5,8 +5,8 @@ breaks and comment marks make no difference.  A licence may stand anywhere: each
 template is compared with every window of words of about its own size.  Only
 templates that share enough bigrams with the whole text are looked for, and only
 windows whose first and last words agree with the template, as no other window
-is the best one.  A window must also hold all numbers of the template, since a
-licence of another version is another licence.
+is the best one.  A window must also hold all numbers of the template and
+the proper names in it, since another version or name is another licence.
 
 Where windows overlap, the text counts for the template that explains most of
 it: what they share counts in full, what only one of them holds a quarter.
@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 
 from channelscope.llm.batches import in_small_batches
-from channelscope.llm.license_texts import TEMPLATES
+from channelscope.llm.license_texts import PROPER_NAMES, TEMPLATES
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -48,7 +48,8 @@ class Template(NamedTuple):
     bigrams: frozenset[tuple[str, str]]
     first: str
     last: str
-    numbers: frozenset[str]
+    #: Numbers and proper names, which a window must hold.
+    needed: frozenset[str]
     #: Most words of a window.
     longest: int
 
@@ -77,8 +78,8 @@ class LicenseScanner:
                 own = bigrams(text)
                 for pair in own:
                     self._users.setdefault(pair, []).append(len(self._templates))
-                numbers = frozenset(w for w in words if w.isdigit())
-                self._templates.append(Template(name, own, words[0], words[-1], numbers, int((len(words) + 1) * self._spread) - 1))
+                needed = frozenset(w for w in words if w.isdigit() or w in PROPER_NAMES)
+                self._templates.append(Template(name, own, words[0], words[-1], needed, int((len(words) + 1) * self._spread) - 1))
 
     def scan(self, text: str | None) -> dict[str, float]:
         """The best coefficient of every licence found."""
@@ -125,7 +126,7 @@ class LicenseScanner:
                     both = shared + (words[end - 1] == template.last)
                     sizes = len(seen) + 1 + len(own)
                     match = Match(6 * both - sizes, 2 * both / sizes, start, end)
-                    if match.dice >= self.threshold and (best is None or match.dice > best.dice) and template.numbers.issubset(words[start:end]):
+                    if match.dice >= self.threshold and (best is None or match.dice > best.dice) and template.needed.issubset(words[start:end]):
                         best = match
             if best is not last:
                 found[len(found) - (last is not None):] = [best]

@@ -15,6 +15,7 @@ from channelscope.llm import (
 )
 from channelscope.llm.license_texts import TEMPLATES
 
+SCANNER, TEMPLATE_BIGRAMS = licenses.LicenseScanner(), [licenses.bigrams(body) for _, body in TEMPLATES]
 DOCS = "doc_id long, text string, source string, words int, row string"
 
 
@@ -155,11 +156,11 @@ def test_licenses_equal_comparison_with_every_template(text):
     want = {}
     for paragraph in re.split(r"\n[^\S\n]*\n", (text or "").lower()):
         for own in map(licenses.bigrams, [*paragraph.split("\n"), paragraph]):
-            dice = [2 * len(own & (t := licenses.bigrams(body))) / (len(own) + len(t)) for _, body in TEMPLATES]
+            dice = [2 * len(own & t) / (len(own) + len(t)) for t in TEMPLATE_BIGRAMS]
             if max(dice) >= 0.8:
                 name = TEMPLATES[dice.index(max(dice))][0]
                 want[name] = max(want.get(name, 0), max(dice))
-    assert licenses.LicenseScanner().scan(text) == want
+    assert SCANNER.scan(text) == want
 
 
 PERMISSION = TEMPLATES[0][1]
@@ -172,7 +173,7 @@ PERMISSION = TEMPLATES[0][1]
     "A tool. " + PERMISSION.replace("\n", " ") + " The notice above shall be kept.",
 ])
 def test_licenses_inside_other_words(text):
-    assert licenses.LicenseScanner().scan(text) == {"MIT": 1.0}
+    assert SCANNER.scan(text) == {"MIT": 1.0}
 
 
 def test_licenses_equal_every_window():
@@ -187,3 +188,31 @@ def test_licenses_equal_every_window():
         assert scanner.scan(" ".join(words)) == ({"x": best} if best >= 0.8 else {})
         found += best >= 0.8
     assert 50 < found < 300
+
+
+GNU_NOTICE = """# This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License
+# as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, license", [
+    (GNU_NOTICE.format("program", ";", "General", "2"), "GPL-2.0"),
+    (GNU_NOTICE.format("program", ":", "General", "3"), "GPL-3.0"),
+    (GNU_NOTICE.format("library", ";", "Library General", "2"), "LGPL-2.0"),
+    (GNU_NOTICE.format("library", ";", "Lesser General", "2.1"), "LGPL-2.1"),
+    (GNU_NOTICE.format("library", ":", "Lesser General", "3"), "LGPL-3.0"),
+    (GNU_NOTICE.format("tool", ":", "Affero General", "3"), "AGPL-3.0"),
+    ("It is licensed under the GNU Lesser General Public License, version 3, since May.", "LGPL-3.0"),
+    ("It is licensed under the GNU General Public License.", "GPL"),
+    ("All photos are under CC BY-SA 3.0 now.", "CC-BY-SA-3.0"),
+    ("All photos are under CC BY 3.0 now.", "CC-BY-3.0"),
+    ("Distributed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("SPDX-License-Identifier: MPL-1.1", "MPL-1.1"),
+])
+def test_licenses_that_resemble_each_other(text, license):
+    found = SCANNER.scan(text)
+    assert list(found) == [license] and found[license] > 0.9
+
+
+def test_license_of_unknown_name_or_version_is_no_other():
+    for text in ("under the terms of the Foo License", "under the terms of the GNU Lesser General Public License, version 9"):
+        assert set(SCANNER.scan(text)) <= {"LGPL"}
