@@ -3,7 +3,8 @@
 Vectors are scaled to length 1 and turned by one random rotation, after which
 any few of their columns tell about the whole.  Each belongs to the list of its
 nearest centroid; a query looks into its nearest lists, as many as the neighbours
-of sampled vectors need for the wanted recall.  There the columns are read in
+of sampled vectors need for the wanted recall, and further ones until they hold
+``k`` other vectors.  There the columns are read in
 blocks: after each block a hypothesis test compares the
 distance so far with the worst of the best distances known, and candidates that
 are almost surely farther are dropped before their other columns are read.
@@ -48,10 +49,12 @@ def scan(query: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, size, COLUMNS):
         so_far = so_far + ((candidates[alive, at:at + COLUMNS] - query[at:at + COLUMNS]) ** 2).sum(axis=1)
         seen = min(at + COLUMNS, size)
-        best = alive[np.argpartition(so_far, k - 1)[:k]]
+        first = np.argpartition(so_far, k - 1)[:k]
+        best = alive[first]
         worst = min(worst, float(((candidates[best] - query) ** 2).sum(axis=1).max()))
         limit = worst * (1 + WIDTH / math.sqrt(seen)) ** 2 * seen / size if seen < size else worst * (1 + 1e-5)
         near = so_far <= limit + 1e-6
+        near[first] = True
         alive, so_far = alive[near], so_far[near]
         if len(alive) <= k:
             break
@@ -116,19 +119,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
     centres = _centroids(sample, min(MOST_LISTS, math.isqrt(total) + 1), rng)
     probes = _probes(sample, centres, k, recall)
 
-    def place(wanted: int):
+    def place(wanted: int, held: np.ndarray | None = None):
+        """The nearest lists, ``wanted`` of them or as many as hold ``k`` vectors besides the one that asks."""
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    near = np.argsort(-(turned(batch["vec"]) @ centres.T), axis=1, kind="stable")[:, :wanted]
-                    yield batch.assign(lists=list(near.astype(np.int32)))
+                    near = np.argsort(-(turned(batch["vec"]) @ centres.T), axis=1, kind="stable").astype(np.int32)
+                    enough = [wanted] * len(near) if held is None else np.maximum(wanted, (held[near].cumsum(axis=1) <= k).sum(axis=1) + 1)
+                    yield batch.assign(lists=[lists[:most] for lists, most in zip(near, enough)])
         return assign
 
-    held = cut_lineage(groups.select("grp", "vec").mapInPandas(place(1), "grp long, vec array<double>, lists array<int>")
-                       .select("grp", "vec", F.col("lists")[0].alias("list")), "neighbours")
-    blocks = held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).alias("blocks"))
+    held = cut_lineage(groups.select("grp", "vec", F.size("ids").alias("rows"))
+                       .mapInPandas(place(1), "grp long, vec array<double>, rows int, lists array<int>")
+                       .select("grp", "vec", "rows", F.col("lists")[0].alias("list")), "neighbours")
+    blocks = held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).alias("blocks"), F.sum("rows").alias("rows"))
+    sizes = np.zeros(len(centres), np.int64)
+    for one in blocks.collect():
+        sizes[one["list"]] = one["rows"]
+    blocks = blocks.drop("rows")
     held = held.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("grp"), "blocks")).select("list", "block", "grp", "vec")
-    asked = (groups.where("asks").select("grp", "vec").mapInPandas(place(probes), "grp long, vec array<double>, lists array<int>")
+    asked = (groups.where("asks").select("grp", "vec").mapInPandas(place(probes, sizes), "grp long, vec array<double>, lists array<int>")
              .select("grp", "vec", F.explode("lists").alias("list")).join(blocks, "list")
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("list", "block", "grp", "vec"))
 

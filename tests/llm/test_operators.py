@@ -110,6 +110,16 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).isEmpty()
 
 
+def test_neighbours_of_outliers_and_small_clusters(spark):
+    rng = np.random.default_rng(0)
+    centres = rng.standard_normal((20, 16))
+    vectors = centres[rng.integers(0, 20, 1500)] + 0.01 * rng.standard_normal((1500, 16))
+    vectors[::50] = rng.standard_normal((30, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") % 25 == 0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [5] * 60
+
+
 def test_fingerprints_and_radius(spark):
     values = [random.Random(i).getrandbits(64) - (1 << 63) for i in range(60)]
     values += [v ^ (1 << (i % 63)) ^ (1 << (i * 7 % 61)) for i, v in enumerate(values)]
