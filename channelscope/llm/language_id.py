@@ -85,6 +85,16 @@ class LanguageModel:
         return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
 
 
+def _drawn(labelled: DataFrame, text: str, lang: str, texts_per_language: int, seed: int) -> DataFrame | None:
+    """``text`` and ``lang`` of about ``texts_per_language`` random texts of each language; None if no row has one."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return None
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / n))])
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         texts_per_language: int = 4000, seed: int = SEED) -> LanguageModel:
     """Learn a prototype per language from about ``texts_per_language`` random texts of each.
@@ -93,12 +103,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     executors; the model holds ``DIMENSIONS`` numbers per language.
     """
     in_small_batches()
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
+    drawn = _drawn(labelled, text, lang, texts_per_language, seed)
+    if drawn is None:
         return LanguageModel((), np.zeros((0, DIMENSIONS), np.float32))
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / n))])
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -127,3 +134,30 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         return pd.DataFrame([model.identify(one) for one in texts], columns=["lang_pred", "score"])
 
     return label.asNondeterministic()(text)  # so that a filter on the result doesn't run it again
+
+
+def _length_class(text: Column) -> Column:
+    """Short texts have lower cosines, so texts are compared with others of about their length."""
+    return F.least(F.lit(10), F.floor(F.log2(F.length(text) + 1))).cast("int")
+
+
+def is_in_its_language(text: Column, found: Column, labelled: DataFrame, model: LanguageModel, text_name: str = "text",
+                       lang: str = "lang", texts_per_language: int = 4000, seed: int = SEED) -> Column:
+    """Whether the score of ``found`` (from ``language_of``) is one that texts of that language have.
+
+    It is not if it lies clearly below the scores of labelled texts of the same
+    language and about the same length: below three fifths of what all but one
+    in a thousand reach, or, as some labels may be wrong, a fifth of what 95% reach.  Only the latter counts
+    for texts under some 128 letters, where the lowest scores are a matter of chance.
+    """
+    drawn = _drawn(labelled, text_name, lang, texts_per_language, seed)
+    if drawn is None:
+        return F.lit(False)
+    scores = (drawn.select("lang", _length_class(F.col("text")).alias("size"), language_of(F.col("text"), model).alias("found"))
+              .where("lang = found.lang_pred").groupBy("lang", "size").agg(F.percentile("found.score", F.array(F.lit(0.001), F.lit(0.05))).alias("low")))
+    least = {f"{r['size']} {r['lang']}": max(0.6 * r["low"][0] * (r["size"] >= 7), 0.2 * r["low"][1]) for r in scores.collect()}
+    if not least:
+        return found["lang_pred"] != UNDETERMINED
+    floors = F.create_map(*[F.lit(x) for item in least.items() for x in item])
+    floor = F.coalesce(F.try_element_at(floors, F.concat_ws(" ", _length_class(text), found["lang_pred"])), F.lit(0.0))
+    return (found["lang_pred"] != UNDETERMINED) & (found["score"] >= floor)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from channelscope.llm import (
     chat, fingerprints, language_id, licenses, mixing, near_duplicates, neighbours, toxicity, warc,
 )
@@ -75,6 +76,16 @@ def test_language_of_held_out_texts(spark):
     assert nothing.identify("some text") == ("und", 0.0)
 
 
+def test_language_stage_corrects_labels_and_drops_other_languages(spark):
+    kinds = {"aa": "abcdef", "bb": "ghijkl"}
+    rows = [(i, " ".join(prose(i, 5 + i % 60, kinds[k])), k) for i in range(200) for k in kinds]
+    odd = [(900, " ".join(prose(900, 60, kinds["aa"])), "bb"), (901, " ".join(prose(901, 60, kinds["bb"])), None),
+           *((910 + i, " ".join(prose(910 + i, 60, "uvwxyz")), ("aa", None)[i % 2]) for i in range(4)), (920, "12 !?", "aa")]
+    docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
+    got = corpus_pipeline.name_languages(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == sorted([*rows, (900, odd[0][1], "aa"), (901, odd[1][1], "bb")])
+
+
 def test_toxic_severity(spark):
     bad = [f"nasty{c}" for c in "abcdefgh"]
     rows = [(i, " ".join(prose(i, 40) + random.Random(i).choices(bad, k=(i % 4) * 2)), int(i % 4 > 0)) for i in range(400)]
