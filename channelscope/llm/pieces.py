@@ -9,9 +9,9 @@ to itself and so does each pair of neighbours.  So an encoding is a best path in
 the max-plus algebra with weight 0 for neighbours that fit and minus infinity
 for others.  A giant text is cut into parts, each of which yields the transfer
 matrix from the pieces that can lie across its first cut to those across its
-last one, kept as the list of its entries that are 0.  Matrices combine
-associatively; of the pieces at a cut, one only fits everything before and
-after it.  Then every part is encoded on its own between these pieces.  Word
+last one, kept as the list of its entries that are 0.  One task per text walks
+the matrices in order, forwards and then backwards; of the pieces at a cut, one
+only fits everything before and after it.  Then every part is encoded on its own between these pieces.  Word
 starts, which no piece crosses, cut the matrices short in ordinary prose.
 
 Odd input: a null or empty text has no ids.  U+2581 decodes to a space, as it
