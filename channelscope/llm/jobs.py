@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from channelscope.llm import language_id, licenses, mixing, near_duplicates, neighbours, pieces, toxicity, warc
+from channelscope.llm import (
+    language_id, lexical_search, licenses, mixing, near_duplicates, neighbours, pieces, source_divergence, token_counts, toxicity, warc,
+)
 from channelscope.sources.tables import load
 
 
@@ -67,3 +69,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.new_folder(spark)
     index = warc.write_archives(load(spark, folder, "pages"), archives)
     return warc.read_records(index, archives, with_payload=False)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return lexical_search.best_documents(load(spark, folder, "benchmark"), load(spark, folder, "documents"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence.divergences(load(spark, folder, "documents"))
+
+
+def counted_documents(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    documents = load(spark, folder, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                               token_counts.token_count(documents, vocabulary).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
