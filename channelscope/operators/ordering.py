@@ -1,13 +1,12 @@
 """Order statistics within groups that stay balanced when one group is huge.
 
 A plain ``Window.partitionBy(group)`` sends a whole group to one task; if one
-channel owns a third of all videos, that task sorts a third of the data.
-Here each large group is cut into value buckets first: a quantile sketch per
-group (a partial aggregate) gives up to ``max_buckets`` boundaries, every row
-gets the number of boundaries strictly below its value as its bucket (so
-equal values always share a bucket), rows are ranked inside their
-(group, bucket), and the sizes of the group's lower buckets are added from a
-small per-(group, bucket) table.  Small groups keep a single bucket.
+channel owns a third of all videos, that task sorts a third of the data.  Here
+the rows are dealt by ranges of (group, order) instead, so a large group spans
+many ranges.  Each range is worked on by itself, and what the group's earlier
+ranges hold is added from a small table with one row per group and range.
+
+Values that many rows share are counted first, so ranges never have to split them.
 """
 
 from __future__ import annotations
@@ -17,99 +16,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelscope.session import cut_lineage
 
-def value_buckets(df: DataFrame, group: Sequence[str], value: str, rows_per_bucket: int = 100_000,
-                  max_buckets: int = 1024, check_sizes: bool = False) -> DataFrame:
-    """Add ``_bucket``: a value-range bucket within the group, ordered like the values.
 
-    With ``check_sizes`` (worth it when ``df`` is already materialised) the
-    largest group is measured first and, when no group needs splitting, every
-    row gets bucket 0 without building sketches.
-    """
-    if check_sizes:
-        largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-        if largest <= rows_per_bucket:
-            return df.withColumn("_bucket", F.lit(0))
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > rows_per_bucket).select(*group)
-    # Only large groups get a sketch; the bounds table has one row per large group.
-    bounds = (df.join(large, list(group), "left_semi").groupBy(*group)
-              .agg(F.array_distinct(F.percentile_approx(value, fractions, 10 * max_buckets))
-                   .alias("_bounds")))
-    joined = df.join(bounds, list(group), "left")
-    no_bounds = F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
-    below = F.filter(F.coalesce("_bounds", no_bounds), lambda b: b < F.col(value))
-    return joined.withColumn("_bucket", F.size(below)).drop("_bounds")
-
-
-def count_lower_within(df: DataFrame, group: Sequence[str], value: str, out: str = "n_lower",
-                       rows_per_bucket: int = 100_000, max_buckets: int = 1024) -> DataFrame:
-    """Add ``out``: the number of rows of the same group with a strictly lower ``value``.
+def _in_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with ``_range``, a number that grows along ``keys``; stored, so all readers see the same ranges."""
+    return cut_lineage(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()), "ranges")
 
-    Rows with a NULL value get NULL and are not counted.  Also adds ``n_group``,
-    the number of non-NULL values in the group.
-    """
-    keyed = df.where(F.col(value).isNotNull())
-    bucketed = value_buckets(keyed, group, value, rows_per_bucket, max_buckets)
-    sizes = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_bucket",
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-                           F.sum("_size").over(Window.partitionBy(*group)).alias("n_group"))
-    local = Window.partitionBy(*group, "_bucket").orderBy(F.col(value))
-    ranked = bucketed.withColumn("_local", F.rank().over(local) - 1)
-    counted = ranked.join(offsets, [*group, "_bucket"]).withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_bucket", "_offset", "_local")
-    missing = (df.where(F.col(value).isNull()).withColumn("n_group", F.lit(None).cast("long"))
-               .withColumn(out, F.lit(None).cast("long")))
-    return counted.unionByName(missing)
-
-
-def sum_before_within(df: DataFrame, group: Sequence[str], bucket_key: str,
-                      order: Sequence, weight: str, out: str = "sum_before",
-                      rows_per_bucket: int = 100_000, max_buckets: int = 1024,
-                      check_sizes: bool = False) -> DataFrame:
+
+def sum_before_within(df: DataFrame, group: Sequence[str], order: Sequence[str], weight: str,
+                      out: str = "sum_before") -> DataFrame:
     """Add ``out``: the sum of ``weight`` over the group's rows that come before each row.
 
-    ``order`` is the full row order (it must be a total order within a group);
-    ``bucket_key`` is a numeric column that never decreases along it.  Rows
-    are bucketed on ``bucket_key`` (equal keys share a bucket), summed in order
-    inside their bucket, and the totals of the group's earlier buckets are
-    added from a small per-(group, bucket) table.
+    ``order`` must be a total order within a group.
     """
-    bucketed = value_buckets(df, group, bucket_key, rows_per_bucket, max_buckets, check_sizes)
-    totals = bucketed.groupBy(*group, "_bucket").agg(F.sum(weight).alias("_total"))
-    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_bucket",
-                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    return (local.join(offsets, [*group, "_bucket"])
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_offset", "_local"))
-
-
-def previous_within(df: DataFrame, group: Sequence[str], key: str, out: str = "previous",
-                    rows_per_bucket: int = 100_000, max_buckets: int = 1024) -> DataFrame:
-    """Add ``out``: the largest ``key`` of the group that is below or equal to the row's own,
-    taken from the row before it in ``key`` order (NULL for a group's first row).
-
-    Rows are bucketed on ``key``; inside a bucket the previous row comes from a
-    window, and a bucket's first row takes the last key of the group's previous
-    non-empty bucket from a small per-(group, bucket) table.
+    ranged = _in_ranges(df, [*group, *order])
+    so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*group, "_range").agg(F.sum(weight).alias("_total"))
+    earlier = totals.select(*[F.col(c).alias(f"_{c}") for c in group], F.col("_range").alias("_of"), F.coalesce(
+        F.sum("_total").over(so_far.partitionBy(*group).orderBy("_range")), F.lit(0)).alias("_earlier"))
+    local = F.coalesce(F.sum(weight).over(so_far.partitionBy(*group, "_range").orderBy(*order)), F.lit(0))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return (ranged.withColumn("_local", local).join(earlier, [F.col("_range") == F.col("_of"), *same])
+            .withColumn(out, (F.col("_earlier") + F.col("_local")).cast("long")).select(*df.columns, out))
+
+
+def count_lower_within(df: DataFrame, group: Sequence[str], value: str, out: str = "n_lower") -> DataFrame:
+    """Add ``out``: the number of rows of the same group with a strictly lower ``value``.
+
+    Also adds ``n_group``, the number of non-NULL values in the group.  Rows with
+    a NULL value get NULL in both and are not counted.
     """
-    bucketed = value_buckets(df.where(F.col(key).isNotNull()), group, key, rows_per_bucket,
-                             max_buckets)
-    ends = bucketed.groupBy(*group, "_bucket").agg(F.max(key).alias("_last"))
-    prior = Window.partitionBy(*group).orderBy("_bucket")
-    carried = ends.select(*group, "_bucket", F.lag("_last").over(prior).alias("_carry"))
-    inside = Window.partitionBy(*group, "_bucket").orderBy(key)
-    local = bucketed.withColumn("_prev", F.lag(key).over(inside))
-    return (local.join(carried, [*group, "_bucket"])
-            .withColumn(out, F.coalesce("_prev", "_carry"))
-            .drop("_bucket", "_prev", "_carry"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    lower = sum_before_within(counts, group, [value], "_rows", out)
+    sizes = counts.groupBy(*group).agg(F.sum("_rows").alias("n_group"))
+    return df.join(lower.drop("_rows").join(sizes, list(group)), [*group, value], "left").select(*df.columns, "n_group", out)
+
+
+def previous_within(df: DataFrame, group: Sequence[str], key: str, out: str = "previous") -> DataFrame:
+    """Add ``out``: the group's greatest ``key`` below the row's own, NULL for its first; keys are distinct in a group."""
+    ranged = _in_ranges(df.where(F.col(key).isNotNull()), [*group, key])
+    ends = ranged.groupBy(*group, "_range").agg(F.max(key).alias("_last"))
+    carried = ends.select(*group, "_range", F.lag("_last").over(
+        Window.partitionBy(*group).orderBy("_range")).alias("_carry"))
+    inside = F.lag(key).over(Window.partitionBy(*group, "_range").orderBy(key))
+    return (ranged.withColumn("_prev", inside).join(carried, [*group, "_range"])
+            .withColumn(out, F.coalesce("_prev", "_carry")).select(*df.columns, out))

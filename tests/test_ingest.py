@@ -50,33 +50,31 @@ def _walk_chains(pages):
     return out
 
 
-@pytest.mark.parametrize("pages_per_walk", [1000, 0])
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_chains_match_a_plain_walk(spark, data_root, dataset, pages_per_walk):
+def test_chains_match_a_plain_walk(spark, data_root, dataset):
     folder = f"{data_root}/{dataset}"
     landed = load(spark, folder, "playlist_pages")
     pages = landed.select(
         "fetch_id", "playlist_id", "page_token", "next_page_token", "fetched_at").collect()
     want = _walk_chains([tuple(r) for r in pages])
     got = {r.fetch_id: (r.playlist_id, r.chain_start, r.position)
-           for r in ingest.resolve_chains(landed, pages_per_walk).collect()}
+           for r in ingest.resolve_chains(landed).collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("pages_per_walk", [1000, 2, 0])
-def test_chains_with_gaps_forks_and_cycles(spark, pages_per_walk):
-    # Made-up pages: a chain of 4 landed out of order with a copy, a lone page,
-    # a two-page cycle, and a second chain of the same playlist.
+def test_chains_with_gaps_forks_and_cycles(spark):
+    # Made-up pages: a chain of 4 landed out of order with a copy, a lone page, a
+    # two-page cycle, a second chain of the same playlist, chains of different length
+    # that join, and two pages that lead into a cycle of three at different places.
+    at = "2024-12-18 02:00:00"
     rows = [
-        (1, "UUa", 0, None, "t1", "2024-12-18 02:00:00"),
-        (3, "UUa", None, "t2", "t3", "2024-12-18 02:00:02"),
-        (2, "UUa", 1, "t1", "t2", "2024-12-18 02:00:01"),
-        (4, "UUa", 3, "t3", None, "2024-12-18 02:00:03"),
-        (9, "UUa", 1, "t1", "t2", "2024-12-18 03:00:01"),
-        (5, "UUb", 0, None, None, "2024-12-18 02:00:00"),
-        (6, "UUc", 0, "x1", "x2", "2024-12-18 02:00:00"),
-        (7, "UUc", 1, "x2", "x1", "2024-12-18 02:00:00"),
-        (8, "UUa", 0, "s1", None, "2024-12-18 04:00:00"),
+        (1, "UUa", 0, None, "t1", at), (3, "UUa", None, "t2", "t3", at), (2, "UUa", 1, "t1", "t2", at),
+        (4, "UUa", 3, "t3", None, at), (9, "UUa", 1, "t1", "t2", at), (5, "UUb", 0, None, None, at),
+        (6, "UUc", 0, "x1", "x2", at), (7, "UUc", 1, "x2", "x1", at), (8, "UUa", 0, "s1", None, at),
+        (21, "UUd", 0, "a1", "a2", at), (22, "UUd", 0, "a2", "m", at), (20, "UUd", 0, None, "m", at),
+        (23, "UUd", 0, "m", "m2", at), (24, "UUd", 0, "m2", None, at),
+        (31, "UUe", 0, None, "c1", at), (32, "UUe", 0, "y", "y2", at), (33, "UUe", 0, "y2", "c3", at),
+        (34, "UUe", 0, "c1", "c2", at), (35, "UUe", 0, "c2", "c3", at), (36, "UUe", 0, "c3", "c1", at),
     ]
     df = spark.createDataFrame(
         rows, "fetch_id long, playlist_id string, page_no int, page_token string, "
@@ -85,9 +83,11 @@ def test_chains_with_gaps_forks_and_cycles(spark, pages_per_walk):
         "items", F.array().cast("array<struct<contentDetails:struct<videoId:string,"
                                 "videoPublishedAt:string>>>"))
     got = {r.fetch_id: (r.chain_start, r.position)
-           for r in ingest.resolve_chains(df, pages_per_walk).collect()}
-    assert got == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 4), 5: (5, 1), 6: (None, None),
-                   7: (None, None), 8: (8, 1)}
+           for r in ingest.resolve_chains(df).collect()}
+    none = (None, None)
+    assert got == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 4), 5: (5, 1), 6: none, 7: none, 8: (8, 1),
+                   20: (20, 1), 23: (20, 2), 24: (20, 3), 21: (21, 1), 22: (21, 2),
+                   31: (31, 1), 32: (32, 1), 33: (32, 2), 34: none, 35: none, 36: none}
 
 
 def test_id_batches_follow_listing_order(spark, data_root):
@@ -135,14 +135,3 @@ def test_id_batches_equal_a_plain_listing(spark, data_root, dataset):
     got = {(r.playlist_id, r.batch_no): (r.ids, r.n_ids)
            for r in jobs.ingest_id_batches(spark, folder).collect()}
     assert got == want
-
-
-def test_id_batches_with_split_playlists_equal_unsplit(spark, data_root):
-    from channelscope.sources.pages import channel_items
-    folder = f"{data_root}/odd"
-    channels = channel_items(load(spark, folder, "channel_pages"), strict=False)
-    pages = load(spark, folder, "playlist_pages")
-    whole = ingest.id_batches(pages, channels).collect()
-    split = ingest.id_batches(pages, channels, pages_per_bucket=3).collect()
-    jumped = ingest.id_batches(pages, channels, pages_per_walk=0).collect()
-    assert sorted(map(tuple, whole)) == sorted(map(tuple, split)) == sorted(map(tuple, jumped))

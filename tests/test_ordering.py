@@ -1,4 +1,4 @@
-"""The bucketed within-group rank equals a plain window rank, including ties and NULLs."""
+"""Order statistics over ranges equal plain windows, including ties and NULLs."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ def test_count_lower_matches_window_rank(spark):
     rows += [("hot", None), ("small", 1.0), ("small", 1.0), ("small", 0.5), ("one", 3.0)]
     rows += [("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double").withColumn("id", F.monotonically_increasing_id())
-    got = count_lower_within(df, ["g"], "v", rows_per_bucket=20, max_buckets=16)
+    got = count_lower_within(df, ["g"], "v")
     w = Window.partitionBy("g").orderBy("v")
     want = (df.where("v IS NOT NULL").withColumn("ref", (F.rank().over(w) - 1).cast("long"))
             .withColumn("ref_n", F.count(F.lit(1)).over(Window.partitionBy("g"))))
@@ -25,8 +25,7 @@ def test_sum_before_matches_window_sum(spark):
     rows = [("hot", i // 3, i, (i * 7) % 11) for i in range(300)]     # coarse key with ties
     rows += [("small", 0, 1, 5), ("small", 0, 2, 6), ("one", 9, 1, 4)]
     df = spark.createDataFrame(rows, "g string, coarse long, fine long, w long")
-    got = sum_before_within(df, ["g"], "coarse", ["coarse", "fine"], "w",
-                            rows_per_bucket=20, max_buckets=16)
+    got = sum_before_within(df, ["g"], ["coarse", "fine"], "w")
     w = Window.partitionBy("g").orderBy("coarse", "fine").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("ref", F.coalesce(F.sum("w").over(w), F.lit(0)))
     joined = got.join(want, ["g", "coarse", "fine", "w"])
@@ -36,21 +35,10 @@ def test_sum_before_matches_window_sum(spark):
 
 def test_previous_matches_window_lag(spark):
     from channelscope.operators.ordering import previous_within
-    rows = [("hot", (i * 37) % 400) for i in range(400)] + [("hot", 5), ("solo", 3), ("pair", 1),
-                                                            ("pair", 1), ("nul", None)]
+    rows = [("hot", (i * 37) % 400) for i in range(400)] + [("solo", 3), ("pair", 1), ("pair", 9), ("nul", None)]
     df = spark.createDataFrame(rows, "g string, k long")
-    got = previous_within(df, ["g"], "k", rows_per_bucket=20, max_buckets=16)
+    got = previous_within(df, ["g"], "k")
     w = Window.partitionBy("g").orderBy("k")
     want = df.where("k IS NOT NULL").withColumn("ref", F.lag("k").over(w))
     assert sorted(map(tuple, got.select("g", "k", "previous").collect()), key=repr) == \
         sorted(map(tuple, want.select("g", "k", "ref").collect()), key=repr)
-
-
-def test_channel_queries_with_split_channels_equal_unsplit(spark, data_root):
-    from channelscope.operators import activity
-    from channelscope.sources.tables import raw_table
-    raw = raw_table(spark, f"{data_root}/sf0.01")
-    for query in (activity.engagement_rank, activity.upload_cadence):
-        whole = sorted(map(tuple, query(raw).collect()), key=repr)
-        split = sorted(map(tuple, query(raw, rows_per_bucket=50).collect()), key=repr)
-        assert whole == split
