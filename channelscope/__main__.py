@@ -35,7 +35,12 @@ def job_parameters(job: Callable, settings: list[str]) -> dict[str, object]:
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no parameter {name!r}; it has {sorted(defaults)}")
         kind = type(defaults[name])
-        given[name] = dt.date.fromisoformat(value) if kind is dt.date else kind(value)
+        if defaults[name] is None:  # a list, one setting per value
+            given[name] = [*given.get(name, []), value]
+        elif kind is bool:
+            given[name] = value.lower() == "true"
+        else:
+            given[name] = dt.date.fromisoformat(value) if kind is dt.date else kind(value)
     return given
 
 

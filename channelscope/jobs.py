@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelscope.operators import (
-    activity, changes, dashboard, ingest, marts, modeling, quality, reports, tags,
+    activity, changes, dashboard, history, ingest, marts, modeling, quality, reports, tags,
 )
-from channelscope.plans import extract, refresh
+from channelscope.plans import extract, publish, refresh
+from channelscope.plans.history import MonthlyFigures, RunSnapshots, VideoHistory
 from channelscope.plans.warehouse import default_warehouse
 from channelscope.session import use_utc
 from channelscope.sources import pages
 from channelscope.sources.tables import load, raw_table, table_path
-from channelscope.streaming import video_stats
+from channelscope.streaming import channel_runs, video_stats
 
 RUN_DATE = dt.date(2024, 12, 18)
 
@@ -119,21 +120,27 @@ def dash_avg_videos_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dash_avg_monthly_revenue(spark: SparkSession, folder: str,
-                             since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM) -> DataFrame:
+                             channel_ids=None, since=reports.DEFAULT_SINCE,
+                             as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM,
+                             fx: float = dashboard.DEFAULT_FX) -> DataFrame:
     """Per channel name, mean estimated revenue of closed months since 2019 with uploads."""
-    return dashboard.avg_monthly_revenue(_marts(spark, folder), since=since, as_of=as_of, cpm=cpm)
+    return dashboard.avg_monthly_revenue(_marts(spark, folder), channel_ids, since, as_of, cpm, fx)
 
 
 def dash_monthly_revenue(spark: SparkSession, folder: str,
-                         since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM) -> DataFrame:
+                         channel_ids=None, since=reports.DEFAULT_SINCE,
+                         as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM,
+                         fx: float = dashboard.DEFAULT_FX) -> DataFrame:
     """Per channel id and closed month since 2019, summed views, CPM and estimated revenue."""
-    return dashboard.monthly_revenue(_marts(spark, folder), since=since, as_of=as_of, cpm=cpm)
+    return dashboard.monthly_revenue(_marts(spark, folder), channel_ids, since, as_of, cpm, fx)
 
 
 def dash_yearly_revenue(spark: SparkSession, folder: str,
-                        since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM) -> DataFrame:
+                        channel_ids=None, since=reports.DEFAULT_SINCE,
+                        as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM,
+                        fx: float = dashboard.DEFAULT_FX) -> DataFrame:
     """Per channel id and year, summed views of closed months since 2019 and estimated revenue."""
-    return dashboard.yearly_revenue(_marts(spark, folder), since=since, as_of=as_of, cpm=cpm)
+    return dashboard.yearly_revenue(_marts(spark, folder), channel_ids, since, as_of, cpm, fx)
 
 
 def dash_highest_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,16 +148,16 @@ def dash_highest_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.highest_engagement(_marts(spark, folder))
 
 
-def dash_top_engaging_videos(spark: SparkSession, folder: str,
+def dash_top_engaging_videos(spark: SparkSession, folder: str, channel_names=None,
                              k: int = 3) -> DataFrame:
     """The three most engaging videos of each channel name (rate undefined without views)."""
-    return dashboard.top_engaging(_marts(spark, folder), k=k)
+    return dashboard.top_engaging(_marts(spark, folder), channel_names, k)
 
 
-def dash_top_viewed_videos(spark: SparkSession, folder: str,
+def dash_top_viewed_videos(spark: SparkSession, folder: str, channel_names=None,
                            k: int = 3) -> DataFrame:
     """The three most viewed videos longer than a minute of each channel name."""
-    return dashboard.top_viewed(_marts(spark, folder), k=k)
+    return dashboard.top_viewed(_marts(spark, folder), channel_names, k)
 
 
 def dash_subscribers_vs_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +317,64 @@ def daily_refresh_end_to_end(spark: SparkSession, folder: str, run_date=RUN_DATE
     return refresh.refresh(store, raw)
 
 
+def publish_reports_after_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside raw rows that break the marts' keys, then store marts, checks and reports of the rest.
+
+    Returns videos, views and engagement per channel and publish month.
+    """
+    use_utc(spark)
+    return publish.publish_clean(default_warehouse(spark, folder), raw_table(spark, folder))
+
+
+def publish_dashboard(spark: SparkSession, folder: str, channel_ids=None, channel_names=None,
+                      since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM,
+                      fx: float = dashboard.DEFAULT_FX, k: int = 3, rebuild: bool = True) -> DataFrame:
+    """All dashboard cards as one table, from marts that are stored once.
+
+    With ``rebuild=False`` the cards come from the marts of an earlier run.
+    """
+    use_utc(spark)
+    store = default_warehouse(spark, folder)
+    parameters = {"channel_ids": channel_ids, "channel_names": channel_names, "since": since, "as_of": as_of,
+                  "cpm": cpm, "fx": fx, "k": k}
+    if rebuild:
+        return publish.publish_dashboard(store, raw_table(spark, folder), **parameters)
+    return publish.serve_dashboard(store, **parameters)
+
+
+# ---- histories -------------------------------------------------------------
+
+def video_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title and duration that a video has had, with the time each was valid."""
+    use_utc(spark)
+    stored = VideoHistory(default_warehouse(spark, folder))
+    stored.start(history.loaded_observations(raw_table(spark, folder)))
+    stored.add(history.fetched_observations(load(spark, folder, "video_pages")))
+    return stored.table()
+
+
+def backfill_run_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots of what was known after each run, and the views each channel gained from run to run."""
+    use_utc(spark)
+    snapshots = RunSnapshots(default_warehouse(spark, folder))
+    return snapshots.gains(snapshots.backfill(history.observations(raw_table(spark, folder), load(spark, folder, "video_pages"))))
+
+
+def refresh_changed_months(spark: SparkSession, folder: str, run_date=dt.date(2024, 12, 8)) -> DataFrame:
+    """The channel months whose stored figures a fetch run changed, with the figures after it."""
+    use_utc(spark)
+    figures = MonthlyFigures(default_warehouse(spark, folder))
+    figures.start(history.loaded_observations(raw_table(spark, folder)))
+    return figures.apply(history.fetched_observations(load(spark, folder, "video_pages").where(pages.on_run_date(run_date))))
+
+
+def monthly_report_as_of_run(spark: SparkSession, folder: str, as_of=dt.date(2024, 12, 13)) -> DataFrame:
+    """The monthly report as it read after a run, with the views, titles and channel names of that time."""
+    use_utc(spark)
+    seen = history.observations(raw_table(spark, folder), load(spark, folder, "video_pages"))
+    return history.monthly_report_as_of(seen, load(spark, folder, "channel_pages"), as_of)
+
+
 # ---- activity and audience -------------------------------------------------
 
 def weekly_views_by_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,6 +401,12 @@ def channel_upload_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return activity.upload_cadence(raw_table(spark, folder))
 
 
+def channel_upload_bursts(spark: SparkSession, folder: str, gap: str = "24 hours") -> DataFrame:
+    """Each channel's uploads in bursts separated by pauses of more than ``gap``, with their views."""
+    use_utc(spark)
+    return activity.upload_bursts(raw_table(spark, folder), gap)
+
+
 def monthly_views_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and month (gaps filled with 0): views and the change from the month before."""
     use_utc(spark)
@@ -469,6 +540,14 @@ def stream_late_pages_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return sink.table()
 
 
+def stream_channel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed new, gone and changed channels of every run since the run before it."""
+    use_utc(spark)
+    sink = channel_runs.run_channel_changes(spark, table_path(folder, "channel_pages"), default_warehouse(spark, folder),
+                                            "channel_changes")
+    return sink.table()
+
+
 # ---- models ----------------------------------------------------------------
 
 def predict_video_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,10 +42,15 @@ def _runs(channel_pages: DataFrame) -> DataFrame:
 def channel_changes(channel_pages: DataFrame) -> DataFrame:
     """Channels that appeared, vanished or changed since the previous run."""
     states = channel_states(channel_pages)
-    runs = _runs(channel_pages).where(F.col("prev_date").isNotNull())
-    cur = states.join(runs, "run_date")
-    old = states.withColumnRenamed("run_date", "prev_date").join(runs, "prev_date")
-    c, o = cur.alias("c"), old.alias("o")
+    # One row per fetch date, so every task can hold the list and no run is gathered in one of them.
+    runs = F.broadcast(_runs(channel_pages).where(F.col("prev_date").isNotNull()))
+    before = states.withColumnRenamed("run_date", "prev_date").join(runs, "prev_date").drop("prev_date")
+    return compare_states(states.join(runs, "run_date").drop("prev_date"), before)
+
+
+def compare_states(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Differences between the channel states of runs and those ``before`` them, under the same ``run_date``."""
+    c, o = now.alias("c"), before.alias("o")
     joined = c.join(o, (F.col("c.run_date") == F.col("o.run_date"))
                     & (F.col("c.channel_id") == F.col("o.channel_id")), "full_outer")
     both = F.col("c.channel_id").isNotNull() & F.col("o.channel_id").isNotNull()

@@ -30,14 +30,9 @@ DEFAULT_CPM = 1.2
 DEFAULT_FX = 16500.0
 
 
-def _channels(marts: Marts) -> DataFrame:
-    return marts.channel.select("channel_id", "channel_name")
-
-
 def _with_videos(marts: Marts) -> DataFrame:
-    return (marts.metrics.join(_channels(marts), "channel_id")
-            .join(marts.videos.select("video_id", "video_title", "duration_seconds"),
-                  "video_id"))
+    return marts.metrics.where(F.col("channel_id").isNotNull()).join(
+        marts.videos.select("video_id", "video_title", "duration_seconds"), "video_id")
 
 
 def _only(col: str, values: Sequence[str] | None):
@@ -56,15 +51,16 @@ def duration_bucket_stats(marts: Marts, short_below: float = 5.0,
                           long_above: float = 20.0) -> DataFrame:
     rows = _with_videos(marts).withColumn(
         "duration_category", duration_category("duration_seconds", short_below, long_above))
-    return (rows.groupBy("channel_id", "channel_name", "duration_category").agg(
-        F.count("video_id").alias("total_videos"),
-        F.sum("view_count").alias("total_views"),
-        F.sum("like_count").alias("total_likes"),
-        F.sum("comment_count").alias("total_comments"),
-        F.avg("view_count").alias("avg_views_per_video"),
-        F.avg("like_count").alias("avg_likes_per_video"),
-        F.avg("comment_count").alias("avg_comments_per_video"),
-    ).orderBy("channel_name", "duration_category", "channel_id"))
+    sums = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
+    means = {f"avg_{kind}_per_video": column for kind, column in
+             (("views", "view_count"), ("likes", "like_count"), ("comments", "comment_count"))}
+    totals = rows.groupBy("channel_id", "duration_category").agg(
+        F.count("video_id").alias("total_videos"), *[F.sum(column).alias(name) for name, column in sums.items()],
+        *[F.avg(column).alias(name) for name, column in means.items()])
+    return (with_channels(totals, marts, "channel_name").select(
+        "channel_id", "channel_name", "duration_category",
+        *[(F.col(c) * F.col("versions")).alias(c) for c in ("total_videos", *sums)], *means)
+        .orderBy("channel_name", "duration_category", "channel_id"))
 
 
 def avg_videos_per_month(marts: Marts) -> DataFrame:
@@ -132,32 +128,35 @@ def highest_engagement(marts: Marts) -> DataFrame:
             .orderBy(F.col("highest_engagement_rate").desc(), "channel_id", "channel_name"))
 
 
-def _top_k(rows: DataFrame, metric: str, k: int) -> DataFrame:
-    w = Window.partitionBy("channel_name").orderBy(
-        F.col(metric).desc_nulls_last(), F.col("video_id").asc_nulls_first(),
-        F.col("video_title").asc_nulls_first())
-    return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(int(k)))
+def _top_k(rows: DataFrame, marts: Marts, channel_names: Sequence[str] | None, metric: str, k: int) -> DataFrame:
+    """The ``k`` first rows of each channel name: each channel id is cut to ``k`` rows before names are joined."""
+    def first(of: str, rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(of).orderBy(
+            F.col(metric).desc_nulls_last(), F.col("video_id").asc_nulls_first(), F.col("video_title").asc_nulls_first())
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(int(k)))
+
+    channels = marts.channel.select("channel_id", "channel_name").where(_only("channel_name", channel_names))
+    if channel_names is not None:
+        rows = rows.join(channels, "channel_id", "left_semi")
+    return first("channel_name", first("channel_id", rows).join(channels, "channel_id"))
 
 
 def top_engaging(marts: Marts, channel_names: Sequence[str] | None = None,
                  k: int = 3) -> DataFrame:
-    rows = (_with_videos(marts).where(_only("channel_name", channel_names))
-            .withColumn("engagement_rate",
-                        engagement_rate_or_null("like_count", "comment_count", "view_count")))
-    ranked = _top_k(rows, "engagement_rate", k)
-    return (ranked.select("channel_name", "rank", "video_id", "video_title", "engagement_rate",
-                          "view_count", "like_count", "comment_count")
+    rows = _with_videos(marts).withColumn(
+        "engagement_rate", engagement_rate_or_null("like_count", "comment_count", "view_count"))
+    return (_top_k(rows, marts, channel_names, "engagement_rate", k)
+            .select("channel_name", "rank", "video_id", "video_title", "engagement_rate",
+                    "view_count", "like_count", "comment_count")
             .orderBy(F.col("channel_name").asc_nulls_first(), "rank"))
 
 
 def top_viewed(marts: Marts, channel_names: Sequence[str] | None = None, k: int = 3,
                min_minutes: float = 1.0) -> DataFrame:
-    rows = (_with_videos(marts)
-            .where(_only("channel_name", channel_names)
-                   & (F.col("duration_seconds") / F.lit(60.0) > F.lit(float(min_minutes)))))
-    ranked = _top_k(rows, "view_count", k)
-    return (ranked.select("channel_name", "rank", "video_id", "video_title", "view_count",
-                          (F.col("duration_seconds") / F.lit(60.0)).alias("duration_minutes"))
+    rows = _with_videos(marts).where(F.col("duration_seconds") / F.lit(60.0) > F.lit(float(min_minutes)))
+    return (_top_k(rows, marts, channel_names, "view_count", k)
+            .select("channel_name", "rank", "video_id", "video_title", "view_count",
+                    (F.col("duration_seconds") / F.lit(60.0)).alias("duration_minutes"))
             .orderBy(F.col("channel_name").asc_nulls_first(), "rank"))
 
 

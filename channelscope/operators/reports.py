@@ -44,10 +44,6 @@ def closed_months(as_of: dt.date | str | None, ts: str = "date_id"):
     return F.col(ts) < midnight(first_of_month(as_of))
 
 
-def _channel_names(marts: Marts) -> DataFrame:
-    return marts.channel.select("channel_id", "channel_name")
-
-
 def avg_engagement_rate(marts: Marts, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
     facts = marts.metrics.where(published_since(since) & closed_months(as_of))
     rate = engagement_rate_or_zero("like_count", "comment_count", "view_count")
@@ -58,15 +54,17 @@ def avg_engagement_rate(marts: Marts, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF)
 
 
 def avg_video_duration(marts: Marts) -> DataFrame:
-    joined = (marts.metrics.join(_channel_names(marts), "channel_id")
-              .join(marts.videos.select("video_id", "duration_seconds"), "video_id"))
-    return joined.groupBy("channel_id", "channel_name").agg(
+    rows = (marts.metrics.where(F.col("channel_id").isNotNull())
+            .join(marts.videos.select("video_id", "duration_seconds"), "video_id"))
+    totals = rows.groupBy("channel_id").agg(
         F.sum("view_count").alias("total_views"),
         F.sum("like_count").alias("total_likes"),
         F.sum("comment_count").alias("total_comments"),
         F.count("video_id").alias("total_videos"),
-        (F.avg("duration_seconds") / F.lit(60.0)).alias("avg_duration_minutes"),
-    )
+        (F.avg("duration_seconds") / F.lit(60.0)).alias("avg_duration_minutes"))
+    sums = ("total_views", "total_likes", "total_comments", "total_videos")
+    return with_channels(totals, marts, "channel_name").select(
+        "channel_id", "channel_name", *[(F.col(c) * F.col("versions")).alias(c) for c in sums], "avg_duration_minutes")
 
 
 def _by_period(marts: Marts, since, period: Column, name: str, **sums: str) -> DataFrame:

@@ -50,9 +50,17 @@ class TableStore:
         self._fs(p).create(self._path(p), True).close()
 
     # -- tables --
+    def within(self, name: str) -> TableStore:
+        """A store of its own below this one."""
+        return TableStore(self.spark, f"{self.root}/{name}")
+
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def tables(self, layer: str) -> list[str]:
+        """The names of a layer's tables, unfinished ones included."""
+        return self._children(f"{self.root}/{layer}")
+
     def new_version_dir(self, layer: str, name: str, batch_id: int | None = None) -> str:
         stamp = f"{time.time_ns():020d}"
         batch = "" if batch_id is None else f"-b{batch_id:012d}"

@@ -45,15 +45,15 @@ LOG_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.Lon
 FILES_PER_TRIGGER = 1000
 
 
-def page_stream(spark: SparkSession, landing: str,
-                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Landed video pages as a stream (files are taken in landing order).
+def landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
+                   max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed pages as a stream (files are taken in landing order).
 
     ``landing`` is a table of one or many files; files added later are picked
     up by the next run.  Streams take a single file only through a pattern, so
     the path is given as one that matches nothing but itself.
     """
-    return (spark.readStream.schema(VIDEO_PAGES)
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
             .parquet(f"{landing[:-1]}[{landing[-1]}]"))
 
@@ -138,7 +138,7 @@ def run_latest_stats(spark: SparkSession, landing: str, store: TableStore, name:
     """Process every page available now, resuming from the checkpoint of earlier runs."""
     use_rocksdb_state(spark)
     sink = LatestStatsSink(store, name)
-    query = (latest_per_video(page_stream(spark, landing, max_files_per_trigger))
+    query = (latest_per_video(landing_stream(spark, landing, VIDEO_PAGES, max_files_per_trigger))
              .writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
              .trigger(availableNow=True).start())
@@ -189,7 +189,7 @@ def run_hourly_pages(spark: SparkSession, landing: str, store: TableStore, name:
                      max_files_per_trigger: int = FILES_PER_TRIGGER) -> WindowTableSink:
     """Count on-time pages per fetch hour; quarantine late pages."""
     use_rocksdb_state(spark)
-    pages = page_stream(spark, landing, max_files_per_trigger)
+    pages = landing_stream(spark, landing, VIDEO_PAGES, max_files_per_trigger)
     late = pages.where(_is_late(pages))
     quarantine = (late.select("fetch_id", "request_ids", "fetched_at", "landed_at")
                   .writeStream.foreachBatch(
