@@ -4,15 +4,17 @@ The vocabulary is a given byte-pair SentencePiece model; its file is read where
 the job starts and sent to the workers.  Ids are exactly those of the model's
 own encoder for the whole text.
 
-A sequence of pieces is the encoding of its text exactly if each piece encodes
-to itself and so does each pair of neighbours.  So an encoding is a best path in
-the max-plus algebra with weight 0 for neighbours that fit and minus infinity
-for others.  A giant text is cut into parts, each of which yields the transfer
-matrix from the pieces that can lie across its first cut to those across its
-last one, kept as the list of its entries that are 0.  One task per text walks
-the matrices in order, forwards and then backwards; of the pieces at a cut, one
-only fits everything before and after it.  Then every part is encoded on its own between these pieces.  Word
-starts, which no piece crosses, cut the matrices short in ordinary prose.
+Texts of up to a part go through that encoder as they are.  Longer ones are cut
+into parts.  A sequence of pieces is the encoding of its text exactly if each piece
+encodes to itself and so does each pair of neighbours.  So an encoding is a best
+path in the max-plus algebra with weight 0 for neighbours that fit and minus
+infinity for others.  Each part yields the transfer matrix from the pieces that can
+lie across its first cut to those across its last one, kept as the list of its
+entries that are 0.  Neighbouring matrices are multiplied in pairs, round by round,
+up to one matrix per text; going back down the rounds, the pieces at the outer ends
+of a pair settle the piece between its halves.  Then every part is encoded on its own
+between these pieces.  Word starts, which no piece crosses, cut the matrices short
+in ordinary prose.
 
 Odd input: a null or empty text has no ids.  U+2581 decodes to a space, as it
 does in the model's own decoder; all other texts come back unchanged.  Equal
@@ -38,9 +40,8 @@ from channelscope.session import cut_lineage
 SPACE = "▁"
 #: Code points of a part; longer texts are cut.
 PART = 1 << 15
-#: Encoded words that a worker remembers.
+#: Pairs of pieces that a worker remembers.
 REMEMBERED = 100_000
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 END = (-1, -1)
 
 
@@ -57,7 +58,6 @@ class Pieces:
                       else self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         if len(self.model.encode("\n")) != 2 or self.model.normalize("ﬁ  x ") != f"{SPACE}ﬁ{SPACE * 2}x{SPACE}":
             raise ValueError("the model must be a byte-pair model with byte fallback that leaves texts as they are")
-        self.known: dict[str, bytes] = {}
         self.fits = lru_cache(maxsize=REMEMBERED)(self._fits)
 
     def _plain(self, stretches: list[str]) -> list[list[int]]:
@@ -68,16 +68,11 @@ class Pieces:
         one, two, both = self._plain([first, second, first + second])
         return both == one + two and all(len(ids) == 1 or text not in self.vocabulary for ids, text in ((one, first), (two, second)))
 
-    def encode(self, marked: str) -> np.ndarray:
-        words = WORD.findall(marked) if self.words_apart else [marked] * bool(marked)
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for word, ids in zip(new, self._plain(new)):
-                known[word] = np.array(ids, np.int32).tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
+    def encode_stretch(self, marked: str) -> list[int]:
+        return self._plain([marked])[0] if marked else []
 
     def decode(self, ids) -> str:
         table = self.bytes
@@ -136,16 +131,57 @@ def _mark(text: str | None) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
-def across_cuts(matrices: list[list[tuple[tuple[int, int], tuple[int, int]]]]) -> list[tuple[int, int]]:
-    """The piece across every inner cut of a text, from the matrices of its parts in order."""
-    before = [{entry for entry, _ in matrices[0]}]
-    for matrix in matrices:
-        before.append({out for entry, out in matrix if entry in before[-1]})
-    chosen, after = [], {END}
-    for at in range(len(matrices) - 1, 0, -1):
-        after = {entry for entry, out in matrices[at] if out in after}
-        chosen.append(min(before[at] & after))
-    return chosen[::-1]
+Piece = tuple[int, int]
+
+
+def product(left: list[tuple[Piece, Piece]], right: list[tuple[Piece, Piece]]) -> list[tuple[Piece, Piece]]:
+    """The 0 entries of the max-plus product of two matrices."""
+    onwards = defaultdict(list)
+    for middle, out in right:
+        onwards[middle].append(out)
+    return sorted({(entry, out) for entry, middle in left for out in onwards[middle]})
+
+
+def between(left: list[tuple[Piece, Piece]], right: list[tuple[Piece, Piece]], entry: Piece, out: Piece) -> Piece:
+    """The piece across the cut between two matrices, given the pieces at their outer ends."""
+    return min({middle for start, middle in left if start == entry} & {middle for middle, end in right if end == out})
+
+
+def _pairs(flat) -> list[tuple[Piece, Piece]]:
+    return [((a, b), (c, d)) for a, b, c, d in np.reshape(flat, (-1, 4)).tolist()]
+
+
+def _flat(pairs: list[tuple[Piece, Piece]]) -> list[int]:
+    return [number for pair in pairs for piece in pair for number in piece]
+
+
+MATRIX = "uid long, part long, entries array<int>"
+
+
+def _settle(matrices: DataFrame) -> DataFrame:
+    """``uid, part, entry, out``: the pieces across the first and the last cut of every part."""
+    def multiply(batch: pd.DataFrame) -> pd.DataFrame:
+        first, *second = map(_pairs, batch.sort_values("part")["entries"])
+        return pd.DataFrame({"uid": batch["uid"][:1], "part": batch["part"][:1] // 2, "entries": [_flat(product(first, *second) if second else first)]})
+
+    def split(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values("part")
+        entry, out = tuple(batch["entry"].iloc[0]), tuple(batch["out"].iloc[0])
+        ends = [entry, between(*map(_pairs, batch["entries"]), entry, out), out] if len(batch) == 2 else [entry, out]
+        return pd.DataFrame({"uid": batch["uid"], "part": batch["part"], "entry": ends[:-1], "out": ends[1:]})
+
+    half = F.shiftright("part", 1).alias("half")
+    rounds, parts = [matrices], (matrices.agg(F.max("part")).first()[0] or 0) + 1
+    while parts > 1:
+        rounds.append(cut_lineage(rounds[-1].groupBy("uid", half).applyInPandas(multiply, MATRIX), "pieces"))
+        parts = (parts + 1) // 2
+    # the whole text's matrix has one way in and one way out
+    settled = rounds.pop().select("uid", "part", F.slice("entries", 1, 2).alias("entry"), F.slice("entries", 3, 2).alias("out"))
+    for halves in reversed(rounds):
+        above = settled.withColumnRenamed("part", "half")
+        settled = cut_lineage(halves.select("*", half).join(above, ["uid", "half"]).groupBy("uid", "half").applyInPandas(
+            split, "uid long, part long, entry array<int>, out array<int>"), "pieces")
+    return settled
 
 
 def _giants(texts: DataFrame, model: bytes, part: int) -> DataFrame:
@@ -164,25 +200,20 @@ def _giants(texts: DataFrame, model: bytes, part: int) -> DataFrame:
         own = _loaded(model)
         for batch in batches:
             found = [own.transfer(*row) for row in batch[["body", "first", "last", "begins", "ends"]].itertuples(index=False)]
-            yield batch[["uid", "part"]].assign(entries=[[n for pair in m for piece in pair for n in piece] for m in found])
-
-    def resolve(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values("part")
-        matrices = [[((m[0], m[1]), (m[2], m[3])) for m in np.reshape(e, (-1, 4)).tolist()] for e in batch["entries"]]
-        back = [0, *(piece[0] for piece in across_cuts(matrices)), 0]
-        return pd.DataFrame({"uid": batch["uid"], "part": batch["part"], "back": back[:-1], "next_back": back[1:]})
+            yield batch[["uid", "part"]].assign(entries=list(map(_flat, found)))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _loaded(model)
         for batch in batches:
-            yield batch[["uid", "part"]].assign(ids=[own.encode(r.body[r.first - r.back:r.last - r.next_back]) for r in batch.itertuples()])
+            yield batch[["uid", "part"]].assign(ids=[own.encode_stretch(r.body[r.first - r.back:r.last - r.next_back]) for r in batch.itertuples()])
 
     texts = cut_lineage(texts.withColumn("uid", F.monotonically_increasing_id()), "pieces")
     parts = cut_lineage(texts.select("uid", "text").mapInPandas(
         cut, "uid long, part long, first long, last long, body string, begins boolean, ends boolean").repartition("uid", "part"), "pieces")
-    # a text holds at most 2 GB, so one task can combine the small matrices of its parts
-    begins = parts.mapInPandas(matrix, "uid long, part long, entries array<int>").groupBy("uid").applyInPandas(
-        resolve, "uid long, part long, back long, next_back long")
+    settled = _settle(cut_lineage(parts.mapInPandas(matrix, MATRIX), "pieces"))
+    # a piece is named by how far before its cut it starts; the text's own ends are no cuts
+    back = lambda piece: F.greatest(F.col(piece)[0], F.lit(0))
+    begins = settled.select("uid", "part", back("entry").alias("back"), back("out").alias("next_back"))
     ids = (parts.join(begins, ["uid", "part"]).mapInPandas(encode, "uid long, part long, ids array<int>")
            .groupBy("uid").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("part", "ids"))), lambda p: p["ids"])).alias("ids")))
     return texts.select("uid", "key").join(ids, "uid").select("key", "ids")
@@ -199,7 +230,7 @@ def encode(documents: DataFrame, model_path: str, key: str = "doc_id", text: str
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _loaded(model)
         for batch in batches:
-            yield batch[["key"]].assign(ids=[own.encode(_mark(one)) for one in batch["text"]])
+            yield batch[["key"]].assign(ids=own.encode([one or "" for one in batch["text"]]))
 
     kind = texts.schema["key"].dataType.simpleString()
     short = texts.where(~long).mapInPandas(whole, f"key {kind}, ids array<int>")

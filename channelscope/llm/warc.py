@@ -1,11 +1,13 @@
 """Write pages to WARC archives, index every record, and read records back by byte ranges.
 
-Each task appends the records of its pages to one archive and returns an index
-row per record: file, offset, length, URL and payload digest.  The index is a
+Each task appends the records of its pages to one archive, every record a gzip
+member of its own, and returns an index row per record: file, offset, length, URL
+and payload digest.  The index is a
 Spark table; archives that a lost or repeated task left behind are in no index
 row and so are never read.  Readers sort the index rows they want by file and
 offset, join neighbouring records into ranges of a bounded size and read each
-range once.
+range once.  Length and digest of every response are worked out again from the
+payload that was read; a damaged one fails the job.
 
 Pages with equal payloads are stored once: the one with the largest page id is
 the response, the others are revisit records that refer to it.  A revisit keeps
@@ -22,6 +24,7 @@ null page id sorts below all others.  An empty table writes nothing.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -59,17 +62,21 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return "\r\n".join([*head, f"Content-Length: {len(block)}"]).encode() + END + block + END
 
 
-def parse(data: bytes) -> dict:
-    """The fields of a record, and its payload (None for a revisit)."""
-    head, _, rest = data.partition(END)
+def parse(member: bytes) -> dict:
+    """The fields of a compressed record, and its payload (None for a revisit)."""
+    head, _, rest = gzip.decompress(member).partition(END)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(END)
     length = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
     number = lambda name: int(text) if (text := fields.get(name, "")[len(RECORD_ID) + 1:-1]) else None
-    revisit = fields["WARC-Type"] == "revisit"
-    return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": length, "payload": None if revisit else payload}
+    found = {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
+             "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+             "payload_bytes": length, "payload": None}
+    if found["record_type"] == "revisit":
+        return found
+    if (digest(payload), len(payload)) != (found["payload_digest"], length):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
+    return found | {"payload": payload}
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
@@ -94,14 +101,14 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
         store.create_dir(root, recursive=True)
-        name, offset, out = f"pages-{uuid.uuid4().hex}.warc", 0, None
+        name, offset, out = f"pages-{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             index = []
             for page, address, text, refers_to, is_revisit in batch.itertuples(index=False):
                 out = out or store.open_output_stream(f"{root}/{name}", compression=None)
                 page, refers_to = (None if pd.isna(x) else int(x) for x in (page, refers_to))
                 body = text.encode("utf-8")
-                data = record(page, address, body, refers_to, is_revisit, date)
+                data = gzip.compress(record(page, address, body, refers_to, is_revisit, date), mtime=0)
                 out.write(data)
                 index.append((name, offset, len(data), page, address, digest(body)))
                 offset += len(data)
