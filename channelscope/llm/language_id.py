@@ -86,13 +86,17 @@ class LanguageModel:
 
 
 def _drawn(labelled: DataFrame, text: str, lang: str, texts_per_language: int, seed: int) -> DataFrame | None:
-    """``text`` and ``lang`` of about ``texts_per_language`` random texts of each language; None if no row has one."""
+    """About ``texts_per_language`` random texts of each language with their ``copies``; None if no row has a language.
+
+    Different texts are drawn, so a language whose rows repeat a few texts is not missed.
+    """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / n))])
-    return rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / max(n, 1)))])
+    return (rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+            .groupBy("text", "lang").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -110,9 +114,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for one, language in zip(batch["text"], batch["lang"]):
+            for one, language, copies in zip(batch["text"], batch["lang"], batch["copies"]):
                 if (own := profile(one)) is not None:
-                    totals[language] = totals.get(language, 0) + own.astype(np.float64)
+                    totals[language] = totals.get(language, 0) + copies * own.astype(np.float64)
         for language, total in totals.items():
             yield pd.DataFrame({"lang": language, "place": np.arange(DIMENSIONS), "value": total})
 

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from channelscope.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-GAP_AND_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 DOCS_PER_BLOCK = 1000
 
@@ -119,13 +118,10 @@ def draw(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", sourc
 def mix(documents: DataFrame, text: str = "text", seed: int = 7, **how) -> DataFrame:
     """The mixed documents, with the columns of ``documents``, shard by shard in random order.
 
-    A document that is used twice has two rows.  One that is used in part keeps
-    its beginning, up to the last word taken.
+    A document that is used twice has two rows.  Texts stay whole: one that the draw
+    takes in part comes in if that lands nearer the target than leaving it out.
     """
     drawn = draw(documents, text=text, seed=seed, **how).withColumn("copy", F.explode("copies"))
-    part = F.array_join(F.slice(F.regexp_extract_all(f"row.`{text}`", F.lit(GAP_AND_WORD), F.lit(0)), F.lit(1), F.col("copy.words").cast("int")), "")
-    columns = [F.when(F.col("copy.words") < F.col("size"), part).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text
-               else F.col(f"row.`{c}`").alias(c) for c in documents.columns]
     order = F.xxhash64(F.lit(seed + 2), "doc_id", "copy.words")
-    return (drawn.select(*columns, F.col("copy.shard").alias("_shard"), order.alias("_order"))
-            .repartitionByRange("_shard", "_order").sortWithinPartitions("_shard", "_order").drop("_shard", "_order"))
+    return (drawn.where(F.col("copy.words") * 2 >= F.col("size")).select("row", F.col("copy.shard").alias("shard"), order.alias("order"))
+            .repartitionByRange("shard", "order").sortWithinPartitions("shard", "order").select("row.*"))

@@ -63,7 +63,11 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert sorted(drawn.collect(), key=str) == sorted(mixing.draw(docs).select(drawn.columns[0], "row.source", *drawn.columns[2:]).collect(), key=str)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == drawn.agg(F.sum("taken")).first()[0]
+    texts = {r[1] for r in rows}
+    assert all(r["text"] in texts for r in mixed.collect())  # whole texts only, so a source is off by half a text and pass at most
+    words = dict(mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text")))).collect())
+    for r in drawn.select("source", "target").distinct().collect():
+        assert abs(words[r["source"]] - r["target"]) <= 50
 
 
 def test_language_of_held_out_texts(spark):
@@ -87,6 +91,14 @@ def test_language_stage_corrects_labels_and_drops_other_languages(spark):
     assert sorted(map(tuple, got)) == sorted([*rows, (900, odd[0][1], "aa"), (901, odd[1][1], "bb")])
 
 
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    rows = [(" ".join(prose(i, 30, "abcdef")), "aa") for i in range(50)] + [("ghijkl lkjihg gijk", "bb")] * 3000
+    table = spark.createDataFrame([(text, lang) for text, lang in rows], "text string, lang string")
+    for seed in range(3):
+        model = language_id.fit(table, texts_per_language=20, seed=seed)
+        assert model.identify("kjih gijk")[0] == "bb"
+
+
 def test_toxic_severity(spark):
     bad = [f"nasty{c}" for c in "abcdefgh"]
     rows = [(i, " ".join(prose(i, 40) + random.Random(i).choices(bad, k=(i % 4) * 2)), int(i % 4 > 0)) for i in range(400)]
