@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelscope.operators import (
-    activity, changes, dashboard, history, ingest, marts, modeling, quality, reports, tags,
+    activity, changes, dashboard, fetch_plan, history, ingest, marts, modeling, quality, reports, tags,
 )
 from channelscope.plans import extract, publish, refresh
+from channelscope.plans.growing_raw import GrowingRaw
 from channelscope.plans.history import MonthlyFigures, RunSnapshots, VideoHistory
 from channelscope.plans.warehouse import default_warehouse
 from channelscope.session import use_utc
 from channelscope.sources import pages
 from channelscope.sources.tables import load, raw_table, table_path
-from channelscope.streaming import channel_runs, video_stats
+from channelscope.streaming import channel_runs, video_stats, view_surges
 
 RUN_DATE = dt.date(2024, 12, 18)
 
@@ -215,6 +216,11 @@ def orphan_videos(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_channel_rows(raw_table(spark, folder))
 
 
+def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, how far the monthly report is from counting each video once, and why."""
+    return quality.reconciled_totals(raw_table(spark, folder))
+
+
 # ---- ingestion -------------------------------------------------------------
 
 def ingest_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +290,17 @@ def validate_video_pages(spark: SparkSession, folder: str) -> DataFrame:
                                                           "rule")
 
 
+def plan_incremental_fetch(spark: SparkSession, folder: str, run_date=RUN_DATE, max_age: str = "7 days") -> DataFrame:
+    """Listed videos that the next run should ask for, with the reason; their request batches are stored too."""
+    use_utc(spark)
+    store = default_warehouse(spark, folder)
+    store.replace(fetch_plan.videos_to_fetch(load(spark, folder, "playlist_pages"), load(spark, folder, "video_pages"), raw_table(spark, folder),
+                                             load(spark, folder, "excluded_videos"), run_date, max_age), "plans", "videos_to_fetch")
+    planned = store.read("plans", "videos_to_fetch")
+    store.replace(fetch_plan.request_batches(planned), "plans", "request_batches")
+    return planned
+
+
 # ---- stored-table jobs -----------------------------------------------------
 
 def extract_raw_table(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
@@ -326,6 +343,21 @@ def publish_reports_after_quarantine(spark: SparkSession, folder: str) -> DataFr
     return publish.publish_clean(default_warehouse(spark, folder), raw_table(spark, folder))
 
 
+def daily_incremental_publish(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
+    """Merge one fetch run (by default all that have landed) into the stored raw table and publish its clean part.
+
+    Excluded videos and rows that break the marts' keys are set aside.  Returns
+    videos, views and engagement per channel and publish month.
+    """
+    use_utc(spark)
+    store = default_warehouse(spark, folder).within("daily")
+    growing, channel_pages = GrowingRaw(store), load(spark, folder, "channel_pages")
+    growing.start(raw_table(spark, folder), channel_pages)
+    growing.apply(load(spark, folder, "video_pages").where(pages.on_run_date(run_date)), channel_pages.where(pages.on_run_date(run_date)))
+    store.replace(growing.table(), "raw", "video_raw")
+    return publish.publish_clean(store, store.read("raw", "video_raw"), load(spark, folder, "excluded_videos"))
+
+
 def publish_dashboard(spark: SparkSession, folder: str, channel_ids=None, channel_names=None,
                       since=reports.DEFAULT_SINCE, as_of=reports.DEFAULT_AS_OF, cpm: float = dashboard.DEFAULT_CPM,
                       fx: float = dashboard.DEFAULT_FX, k: int = 3, rebuild: bool = True) -> DataFrame:
@@ -473,6 +505,11 @@ def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     return tags.widely_used_tags(load(spark, folder, "video_pages"))
 
 
+def related_tags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per tag, the tags that most often accompany it on the same videos."""
+    return tags.related_tags(load(spark, folder, "video_pages"), k)
+
+
 # ---- changes -----------------------------------------------------------------
 
 def capture_channel_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,6 +531,12 @@ def capture_video_changes(spark: SparkSession, folder: str, run_date=RUN_DATE) -
                                  run_date)
 
 
+def explain_view_changes(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    """Per channel, how known, added and removed videos moved its views between the raw table and a run."""
+    use_utc(spark)
+    return changes.explained_views(raw_table(spark, folder), load(spark, folder, "video_pages"), run_date)
+
+
 def video_view_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Per video fetched more than once, views gained per day between first and last fetch."""
     use_utc(spark)
@@ -548,6 +591,15 @@ def stream_channel_changes(spark: SparkSession, folder: str) -> DataFrame:
     return sink.table()
 
 
+def stream_view_surges(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Streamed alerts for videos whose views grew at least ``factor`` times since the fetch before."""
+    use_utc(spark)
+    loaded = history.loaded_observations(raw_table(spark, folder)).where(F.col("view_count").isNotNull()).select(
+        "video_id", F.col("seen_at").alias("fetched_at"), F.col("view_count").alias("views"))
+    return view_surges.run_view_surges(spark, table_path(folder, "video_pages"), loaded, default_warehouse(spark, folder),
+                                       f"view_surges_{factor}", factor).table()
+
+
 # ---- models ----------------------------------------------------------------
 
 def predict_video_views(spark: SparkSession, folder: str) -> DataFrame:

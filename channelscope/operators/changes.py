@@ -114,6 +114,24 @@ def video_changes(raw: DataFrame, video_pages: DataFrame,
                     F.col("n.duration").alias("new_duration")).where(F.col("change").isNotNull())
 
 
+def explained_views(raw: DataFrame, video_pages: DataFrame, run_date: dt.date | str = dt.date(2024, 12, 18)) -> DataFrame:
+    """Per channel, views before and after a run, and how much came from known, added and removed videos."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        views = {side: F.coalesce("viewCount", F.lit(0)) if side == name else F.lit(None).cast("long") for side in ("before", "after")}
+        return rows.where("channelId is not null and video_id is not null").select(
+            F.col("channelId").alias("channel_id"), "video_id", *[c.alias(side) for side, c in views.items()])
+
+    after = video_items(video_pages.where(on_run_date(run_date)), collapse_copies=False)
+    videos = side(raw, "before").unionByName(side(after, "after")).groupBy("channel_id", "video_id").agg(
+        F.max("before").alias("before"), F.max("after").alias("after"))
+    added, removed = F.col("before").isNull(), F.col("after").isNull()
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return videos.groupBy("channel_id").agg(
+        total("before").alias("views_before"), total(F.col("after") - F.col("before")).alias("growth_views"),
+        total(F.when(added, F.col("after"))).alias("added_views"), total(F.when(removed, F.col("before"))).alias("removed_views"),
+        total("after").alias("views_after"), F.count_if(added).alias("added_videos"), F.count_if(removed).alias("removed_videos"))
+
+
 def view_velocity(video_pages: DataFrame) -> DataFrame:
     """Views gained per day between each video's first and last fetch."""
     items = video_items(video_pages, collapse_copies=False).where(
@@ -261,3 +279,16 @@ SELECT video_id,
   op.title AS old_title, np.title AS new_title, op.duration AS old_duration, np.duration AS new_duration
 FROM g WHERE NOT has_old OR NOT has_new OR n_pairs > 1
 """
+
+EXPLAIN_VIEW_CHANGES_SQL = """
+WITH before AS (SELECT channelId AS channel_id, video_id, coalesce(max(viewCount), 0) AS n FROM video_extract
+                WHERE channelId IS NOT NULL GROUP BY ALL),
+after AS (SELECT it.snippet.channelId AS channel_id, it.id AS video_id, coalesce(max(TRY_CAST(it.statistics.viewCount AS BIGINT)), 0) AS n
+          FROM (SELECT unnest(items) AS it FROM video_pages WHERE CAST(fetched_at AS DATE) = DATE '2024-12-18')
+          WHERE it.snippet.channelId IS NOT NULL AND it.id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(b.channel_id, a.channel_id) AS channel_id, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS views_before,
+  CAST(coalesce(sum(a.n - b.n), 0) AS BIGINT) AS growth_views, CAST(coalesce(sum(a.n) FILTER (b.n IS NULL), 0) AS BIGINT) AS added_views,
+  CAST(coalesce(sum(b.n) FILTER (a.n IS NULL), 0) AS BIGINT) AS removed_views, CAST(coalesce(sum(a.n), 0) AS BIGINT) AS views_after,
+  count(*) FILTER (b.n IS NULL) AS added_videos, count(*) FILTER (a.n IS NULL) AS removed_videos
+FROM before b FULL JOIN after a ON a.channel_id = b.channel_id AND a.video_id = b.video_id GROUP BY 1
+"""

@@ -45,3 +45,19 @@ def clean_rows(checked: DataFrame) -> DataFrame:
     figures = (checked.where("kept or reason = 'repeated_id'").groupBy("channelId")
                .agg(F.max(F.struct(*CHANNEL_ORDER)).alias("figures")).select("channelId", "figures.*"))
     return checked.where("kept").drop(*CHANNEL_ORDER).join(figures, "channelId").select(*RAW_NAMES)
+
+
+# Reference SQL (DuckDB) over the raw table: monthly figures of the clean part.
+PUBLISH_REPORTS_AFTER_QUARANTINE_SQL = """
+WITH complete AS (SELECT * FROM video_extract WHERE video_id IS NOT NULL AND publishedAt IS NOT NULL AND channelId IS NOT NULL),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY viewCount DESC NULLS LAST,
+    likeCount DESC NULLS LAST, commentCount DESC NULLS LAST, publishedAt DESC, channelId DESC, title DESC NULLS LAST,
+    tags DESC NULLS LAST, duration DESC NULLS LAST) AS k FROM complete) WHERE k = 1),
+figures AS (SELECT * FROM (SELECT channelId, channel_name, row_number() OVER (PARTITION BY channelId ORDER BY total_views DESC NULLS LAST,
+    subscribers DESC NULLS LAST, total_videos DESC NULLS LAST, channel_name DESC NULLS LAST) AS k FROM complete) WHERE k = 1)
+SELECT k.channelId AS channel_id, CAST(date_trunc('month', publishedAt) AS DATE) AS month, f.channel_name, count(*) AS videos,
+  CAST(sum(coalesce(viewCount, 0)) AS BIGINT) AS total_monthly_views,
+  coalesce(CAST(sum(coalesce(likeCount, 0) + coalesce(commentCount, 0)) AS DOUBLE) / nullif(sum(coalesce(viewCount, 0)), 0), 0)
+    AS engagement_rate_by_views
+FROM kept k JOIN figures f ON f.channelId = k.channelId GROUP BY k.channelId, month, f.channel_name
+"""

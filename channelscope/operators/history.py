@@ -87,3 +87,80 @@ def monthly_report_as_of(seen: DataFrame, channel_pages: DataFrame, as_of: dt.da
     return (months.withColumn("top_video_id", F.col("top.video_id")).join(titles, "top_video_id", "left")
             .join(names, "channel_id", "left")
             .select("channel_id", "month", "channel_name", "videos", "total_monthly_views", "top_video_id", "top_title"))
+
+
+# Reference SQL (DuckDB) over the landed tables.
+_SEEN_SQL = """
+WITH pages AS (SELECT fetch_id, any_value(fetched_at) AS fetched_at, any_value(items) AS items FROM video_pages GROUP BY fetch_id),
+items AS (SELECT fetched_at, unnest(items) AS it FROM pages),
+seen AS (
+  SELECT video_id, TIMESTAMP '2024-12-01 02:00:00' AS seen_at, title, duration, channelId AS channel_id,
+    publishedAt AS published_at, viewCount AS views, likeCount AS likes, commentCount AS comments
+  FROM video_extract WHERE video_id IS NOT NULL
+  UNION ALL
+  SELECT it.id, fetched_at, it.snippet.title, it.contentDetails.duration, it.snippet.channelId,
+    TRY_CAST(rtrim(it.snippet.publishedAt, 'Z') AS TIMESTAMP), TRY_CAST(it.statistics.viewCount AS BIGINT),
+    TRY_CAST(it.statistics.likeCount AS BIGINT), TRY_CAST(it.statistics.commentCount AS BIGINT)
+  FROM items WHERE it.id IS NOT NULL)
+"""
+
+_VERSIONS_SQL = """
+, named AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, seen_at
+            ORDER BY title DESC, duration DESC NULLS LAST) AS k FROM seen WHERE title IS NOT NULL {by}) WHERE k = 1),
+marked AS (SELECT *, lag(title) OVER w IS NOT DISTINCT FROM title AND lag(duration) OVER w IS NOT DISTINCT FROM duration AS same
+           FROM named WINDOW w AS (PARTITION BY video_id ORDER BY seen_at)),
+versions AS (SELECT video_id, CAST(row_number() OVER w AS INTEGER) AS version, title, duration, seen_at AS valid_from,
+             lead(seen_at) OVER w AS valid_to
+             FROM marked WHERE NOT same WINDOW w AS (PARTITION BY video_id ORDER BY seen_at))
+"""
+
+VIDEO_DIMENSION_HISTORY_SQL = _SEEN_SQL + _VERSIONS_SQL.format(by="") + "SELECT * FROM versions"
+
+BACKFILL_RUN_SNAPSHOTS_SQL = _SEEN_SQL + """
+, runs AS (SELECT day, lag(day) OVER (ORDER BY day) AS day_before FROM (SELECT DISTINCT CAST(seen_at AS DATE) AS day FROM seen)),
+states AS (SELECT * FROM (
+  SELECT day, day_before, channel_id, views, row_number() OVER (PARTITION BY day, video_id
+    ORDER BY seen_at DESC, views DESC NULLS LAST, channel_id DESC NULLS LAST) AS k
+  FROM runs JOIN seen ON CAST(seen_at AS DATE) <= day) WHERE k = 1 AND channel_id IS NOT NULL),
+totals AS (SELECT day, day_before, channel_id, count(*) AS videos, CAST(sum(coalesce(views, 0)) AS BIGINT) AS total_views
+           FROM states GROUP BY ALL)
+SELECT t.day AS run_date, t.channel_id, t.videos, t.total_views, t.total_views - b.total_views AS views_gained
+FROM totals t LEFT JOIN totals b ON b.day = t.day_before AND b.channel_id = t.channel_id
+"""
+
+REFRESH_CHANGED_MONTHS_SQL = _SEEN_SQL + """
+, before AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY views DESC NULLS LAST,
+    likes DESC NULLS LAST, comments DESC NULLS LAST, published_at DESC NULLS LAST, channel_id DESC NULLS LAST) AS k
+  FROM seen WHERE seen_at = TIMESTAMP '2024-12-01 02:00:00') WHERE k = 1),
+fetched AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY seen_at DESC, views DESC NULLS LAST,
+    likes DESC NULLS LAST, comments DESC NULLS LAST, published_at DESC NULLS LAST, channel_id DESC NULLS LAST) AS k
+  FROM seen WHERE CAST(seen_at AS DATE) = DATE '2024-12-08') WHERE k = 1),
+after AS (SELECT * FROM fetched UNION ALL SELECT * FROM before WHERE video_id NOT IN (SELECT video_id FROM fetched)),
+figures AS (SELECT which, channel_id, CAST(date_trunc('month', published_at) AS DATE) AS month, count(*) AS videos,
+    sum(coalesce(views, 0)) AS v, sum(coalesce(likes, 0)) AS l, sum(coalesce(comments, 0)) AS c
+  FROM (SELECT 'before' AS which, * FROM before UNION ALL SELECT 'after', * FROM after)
+  WHERE channel_id IS NOT NULL AND published_at IS NOT NULL GROUP BY ALL)
+SELECT coalesce(a.channel_id, b.channel_id) AS channel_id, coalesce(a.month, b.month) AS month, coalesce(a.videos, 0) AS videos,
+  CAST(coalesce(a.v, 0) AS BIGINT) AS total_views, CAST(coalesce(a.l, 0) AS BIGINT) AS total_likes,
+  CAST(coalesce(a.c, 0) AS BIGINT) AS total_comments, CAST(coalesce(b.v, 0) AS BIGINT) AS previous_views
+FROM (SELECT * FROM figures WHERE which = 'after') a
+FULL JOIN (SELECT * FROM figures WHERE which = 'before') b ON a.channel_id = b.channel_id AND a.month = b.month
+WHERE (a.videos, a.v, a.l, a.c) IS DISTINCT FROM (b.videos, b.v, b.l, b.c)
+"""
+
+MONTHLY_REPORT_AS_OF_RUN_SQL = _SEEN_SQL + _VERSIONS_SQL.format(by="AND seen_at < TIMESTAMP '2024-12-14'") + """
+, states AS (SELECT *, CAST(date_trunc('month', published_at) AS DATE) AS month, coalesce(views, 0) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY seen_at DESC, views DESC NULLS LAST,
+    channel_id DESC NULLS LAST, published_at DESC NULLS LAST) AS k
+  FROM seen WHERE seen_at < TIMESTAMP '2024-12-14') WHERE k = 1 AND channel_id IS NOT NULL AND published_at IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY channel_id, month ORDER BY n DESC, video_id) AS place FROM states),
+months AS (SELECT channel_id, month, count(*) AS videos, CAST(sum(n) AS BIGINT) AS total_monthly_views,
+           max(video_id) FILTER (place = 1) AS top_video_id FROM ranked GROUP BY ALL),
+names AS (SELECT * FROM (SELECT it.id AS channel_id, it.snippet.title AS channel_name, row_number() OVER (
+    PARTITION BY it.id ORDER BY fetched_at DESC, it.snippet.title DESC) AS k
+  FROM (SELECT fetched_at, unnest(items) AS it FROM channel_pages WHERE fetched_at < TIMESTAMP '2024-12-14')
+  WHERE it.snippet.title IS NOT NULL) WHERE k = 1)
+SELECT m.channel_id, m.month, n.channel_name, m.videos, m.total_monthly_views, m.top_video_id, v.title AS top_title
+FROM months m LEFT JOIN names n ON n.channel_id = m.channel_id
+LEFT JOIN versions v ON v.video_id = m.top_video_id AND v.valid_to IS NULL
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from channelscope.session import cut_lineage
 
 
-def _in_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` with ``_range``, a number that grows along ``keys``; stored, so all readers see the same ranges."""
     return cut_lineage(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()), "ranges")
 
@@ -30,7 +30,7 @@ def sum_before_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
     ``order`` must be a total order within a group.
     """
-    ranged = _in_ranges(df, [*group, *order])
+    ranged = in_ranges(df, [*group, *order])
     so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy(*group, "_range").agg(F.sum(weight).alias("_total"))
     earlier = totals.select(*[F.col(c).alias(f"_{c}") for c in group], F.col("_range").alias("_of"), F.coalesce(
@@ -55,7 +55,7 @@ def count_lower_within(df: DataFrame, group: Sequence[str], value: str, out: str
 
 def previous_within(df: DataFrame, group: Sequence[str], key: str, out: str = "previous") -> DataFrame:
     """Add ``out``: the group's greatest ``key`` below the row's own, NULL for its first; keys are distinct in a group."""
-    ranged = _in_ranges(df.where(F.col(key).isNotNull()), [*group, key])
+    ranged = in_ranges(df.where(F.col(key).isNotNull()), [*group, key])
     ends = ranged.groupBy(*group, "_range").agg(F.max(key).alias("_last"))
     carried = ends.select(*group, "_range", F.lag("_last").over(
         Window.partitionBy(*group).orderBy("_range")).alias("_carry"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.operators.marts import Marts
+from channelscope.operators.marts import Marts, dim_channel
 from channelscope.schemas import RAW_NAMES
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -201,6 +201,22 @@ def duplicate_videos(raw: DataFrame) -> DataFrame:
         differing.alias("differing_columns"))
 
 
+def reconciled_totals(raw: DataFrame) -> DataFrame:
+    """Per channel, its views in the monthly report beside each video's counted once, and what makes the difference."""
+    rows = raw.where(F.col("channelId").isNotNull()).select(
+        F.col("channelId").alias("channel_id"), "video_id", F.coalesce("viewCount", F.lit(0)).alias("views"), F.col("publishedAt").isNotNull().alias("dated"))
+    videos = rows.groupBy("channel_id", "video_id").agg(
+        F.max("views").alias("once"), F.sum("views").alias("views"), F.sum(F.when(F.col("dated"), F.col("views")).otherwise(0)).alias("dated"))
+    totals = videos.groupBy("channel_id").agg(
+        F.count("video_id").alias("videos"), F.sum(F.when(F.col("video_id").isNotNull(), F.col("once")).otherwise(0)).alias("views_once"),
+        F.sum("views").alias("views"), F.sum("dated").alias("dated"))
+    versions = dim_channel(raw).groupBy("channel_id").agg(F.count(F.lit(1)).alias("versions"))
+    return totals.join(versions, "channel_id").select(
+        "channel_id", "videos", "views_once", (F.col("dated") * F.col("versions")).alias("report_views"),
+        (F.col("views") - F.col("views_once")).alias("repeated_views"), (F.col("dated") * (F.col("versions") - 1)).alias("version_views"),
+        (F.col("views") - F.col("dated")).alias("undated_views"))
+
+
 def orphan_channel_rows(raw: DataFrame) -> DataFrame:
     """Channels present on videos but missing from the channel lookup."""
     missing = (F.col("channelId").isNotNull() & F.col("channel_name").isNull()
@@ -326,3 +342,18 @@ SELECT video_id, n_rows, n_versions, n_versions > 1 AS conflicting,
   ], lambda x: x IS NOT NULL) AS differing_columns
 FROM g
 """
+
+RECONCILE_REPORT_TOTALS_SQL = """
+WITH v AS (SELECT channelId AS channel_id, video_id, max(coalesce(viewCount, 0)) AS once FROM video_extract
+           WHERE channelId IS NOT NULL AND video_id IS NOT NULL GROUP BY ALL),
+once AS (SELECT channel_id, count(*) AS videos, sum(once) AS views_once FROM v GROUP BY channel_id),
+marts AS (SELECT channelId AS channel_id, count(*) AS versions FROM (
+  SELECT DISTINCT channelId, channel_name, subscribers, total_views, total_videos FROM video_extract) GROUP BY 1),
+rows AS (SELECT channelId AS channel_id, sum(coalesce(viewCount, 0)) AS views,
+         coalesce(sum(coalesce(viewCount, 0)) FILTER (publishedAt IS NOT NULL), 0) AS dated
+         FROM video_extract WHERE channelId IS NOT NULL GROUP BY 1)
+SELECT r.channel_id, coalesce(o.videos, 0) AS videos, CAST(coalesce(o.views_once, 0) AS BIGINT) AS views_once,
+  CAST(dated * versions AS BIGINT) AS report_views, CAST(views - coalesce(o.views_once, 0) AS BIGINT) AS repeated_views,
+  CAST(dated * (versions - 1) AS BIGINT) AS version_views, CAST(views - dated AS BIGINT) AS undated_views
+FROM rows r JOIN marts m ON m.channel_id = r.channel_id LEFT JOIN once o ON o.channel_id = r.channel_id
+"""

@@ -29,33 +29,28 @@ class VideoHistory:
     videos it shows are worked out again from all their sightings.
     """
 
-    SIGHTING = ("video_id", "seen_at", "title", "duration")
-
     def __init__(self, store: TableStore):
         self.sightings = KeyedTable(store, "history", "video_sightings", ["video_id", "seen_at"])
         self.versions = KeyedTable(store, "history", "video_versions", ["video_id"])
 
     def start(self, seen: DataFrame) -> None:
         self.sightings.replace(self._sightings(seen))
-        self.versions.replace(title_versions(self.sightings.read()))
+        self.versions.replace(self._versions(self.sightings.read()))
 
     def add(self, seen: DataFrame) -> None:
         """Add the observations of a further run; adding them again changes nothing."""
-        known = self.sightings.read().select(F.struct(*self.SIGHTING).alias("known"))
-        new = self._sightings(seen)
-        same_time = (F.col("known.video_id") == F.col("video_id")) & (F.col("known.seen_at") == F.col("seen_at"))
-        merged = new.join(known, same_time, "left").where(
-            "known is null or (known.title, known.duration) < (title, duration)").select(*self.SIGHTING)
-        merged = cut_lineage(merged, "video-history")
-        if merged.isEmpty():
-            return
-        self.sightings.change(merged)
-        self.versions.change(title_versions(self.sightings.read().join(merged, "video_id", "left_semi")))
-
-    def _sightings(self, seen: DataFrame) -> DataFrame:
+        new = self.sightings.raise_to(self._sightings(seen), "named")
+        if not new.isEmpty():
+            self.versions.change(self._versions(self.sightings.read().join(new, "video_id", "left_semi")))
+
+    @staticmethod
+    def _sightings(seen: DataFrame) -> DataFrame:
         """One per video and time, the greatest title and duration seen then."""
-        return (seen.where(F.col("title").isNotNull()).groupBy("video_id", "seen_at")
-                .agg(F.max(F.struct("title", "duration")).alias("named")).select("video_id", "seen_at", "named.*"))
+        return seen.where(F.col("title").isNotNull()).groupBy("video_id", "seen_at").agg(F.max(F.struct("title", "duration")).alias("named"))
+
+    @staticmethod
+    def _versions(sightings: DataFrame) -> DataFrame:
+        return title_versions(sightings.select("video_id", "seen_at", "named.*"))
 
     def table(self) -> DataFrame:
         return self.versions.read().select("video_id", "version", "title", "duration", "valid_from", "valid_to")

@@ -12,8 +12,10 @@ from pyspark.sql.types import NumericType
 from channelscope.functions.calendar import month_start
 from channelscope.functions.measures import ratio_of_sums
 from channelscope.operators import cleaning, dashboard, reports
+from channelscope.operators.ingest import exclude_videos
 from channelscope.operators.marts import Marts, with_channels
 from channelscope.plans.refresh import refresh, store_marts, stored_marts
+from channelscope.schemas import RAW_NAMES
 from channelscope.sources.store import TableStore
 
 #: Every dashboard card with the job that computes it alone.
@@ -37,16 +39,21 @@ CARDS = {
 LABELS = ("month", "year", "duration_category", "rank")
 
 
-def publish_clean(store: TableStore, raw: DataFrame) -> DataFrame:
+def publish_clean(store: TableStore, raw: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """Set aside rows that break the marts' keys, then refresh marts, checks and reports from the others.
 
-    All tables of the clean part live in a store of their own, so marts of the
-    whole raw table stay as they are.  Returns the monthly figures of each channel.
+    Rows of ``excluded`` videos are set aside too.  All tables of the clean part live
+    in a store of their own, so marts of the whole raw table stay as they are.
+    Returns the monthly figures of each channel.
     """
     store = store.within("clean")
-    store.replace(cleaning.checked_rows(raw), "staging", "checked_rows")
+    rows = raw if excluded is None else exclude_videos(raw, excluded)
+    store.replace(cleaning.checked_rows(rows), "staging", "checked_rows")
     checked = store.read("staging", "checked_rows")
-    store.replace(cleaning.set_aside(checked), "quarantine", "raw_rows")
+    aside = cleaning.set_aside(checked)
+    if excluded is not None:
+        aside = aside.unionByName(raw.join(excluded, "video_id", "left_semi").select(*RAW_NAMES, F.lit("excluded").alias("reason")))
+    store.replace(aside, "quarantine", "raw_rows")
     store.replace(cleaning.clean_rows(checked), "raw", "video_raw")
     refresh(store, store.read("raw", "video_raw"))
     return channel_months(stored_marts(store))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelscope.session import cut_lineage
 from channelscope.sources.store import NoCommittedVersion, TableStore
 
 
@@ -31,6 +32,9 @@ class KeyedTable:
         """How many batches have been put on the base."""
         return self.store.batch_of(self._parts()[-1]) or 0
 
+    def exists(self) -> bool:
+        return self.store.exists(self.layer, self.name)
+
     def replace(self, rows: DataFrame) -> None:
         """Start anew with ``rows`` as the base."""
         self.store.replace(rows.withColumn("_batch", F.lit(0)), self.layer, self.name)
@@ -40,6 +44,19 @@ class KeyedTable:
         batch = self.batches() + 1
         self.store.append_batch(rows.withColumn("_batch", F.lit(batch)), self.layer, self.name, batch)
 
+    def raise_to(self, rows: DataFrame, value: str) -> DataFrame:
+        """Take those ``rows``, one per key, whose ``value`` is greater than the stored one, and return them.
+
+        The greatest value stays whatever the order of calls, and repeating a call stores nothing.
+        """
+        known = self.read().select(F.struct(*self.keys, value).alias("known"))
+        same = [F.col(f"known.{key}") == F.col(key) for key in self.keys]
+        greater = cut_lineage(rows.join(known, same, "left").where(
+            F.col("known").isNull() | (F.col(f"known.{value}") < F.col(value))).drop("known"), "greater-rows")
+        if not greater.isEmpty():
+            self.change(greater)
+        return greater
+
     def last_change(self) -> DataFrame:
         return self.store.spark.read.parquet(self._parts()[-1]).drop("_batch")
 
