@@ -17,6 +17,7 @@ import sys
 from collections.abc import Callable
 
 from channelscope import jobs
+from channelscope.operators.quality import assert_passed
 from channelscope.session import build_session
 
 
@@ -65,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if "reports_stored" in result.columns:
+        assert_passed(result.collect())  # the nine check results
     return 0
 
 

@@ -277,15 +277,14 @@ def playlist_detail_gaps(spark: SparkSession, folder: str, run_date=RUN_DATE) ->
 def validate_video_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each failing detail item with the first rule it breaks.
 
-    Failing items are stored in the quarantine layer and the passing ones in
-    staging; the quarantine table is returned.
+    All items are stored with their outcome in one table, from which the failing
+    ones are put into the quarantine layer; these are returned.
     """
     use_utc(spark)
     store = default_warehouse(spark, folder)
-    checked = ingest.checked_items(load(spark, folder, "video_pages"))
+    store.replace(ingest.checked_items(load(spark, folder, "video_pages")), "staging", "checked_video_items")
+    checked = store.read("staging", "checked_video_items")
     store.replace(checked.where(F.col("rule").isNotNull()), "quarantine", "video_items")
-    store.replace(checked.where(F.col("rule").isNull()).drop("rule"), "staging",
-                  "valid_video_items")
     return store.read("quarantine", "video_items").select("fetch_id", "item_pos", "video_id",
                                                           "rule")
 
@@ -544,16 +543,12 @@ def video_view_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged table written as a new version, then made the raw table of the warehouse."""
+    """All landed detail pages merged into the raw table, which stays as it was until the merge is complete."""
     use_utc(spark)
     store = default_warehouse(spark, folder)
-    merged = changes.upsert_raw(raw_table(spark, folder), load(spark, folder, "video_pages"),
-                                load(spark, folder, "channel_pages"))
-    store.replace(merged, "raw", "video_raw_merged")
-    stored = store.read("raw", "video_raw_merged")
-    # Only a complete merge becomes the raw table; the prior rows are never touched.
-    store.replace(stored.drop("source"), extract.RAW_LAYER, extract.RAW_TABLE)
-    return stored
+    store.replace(changes.upsert_raw(raw_table(spark, folder), load(spark, folder, "video_pages"), load(spark, folder, "channel_pages")),
+                  extract.RAW_LAYER, extract.RAW_TABLE)
+    return store.read(extract.RAW_LAYER, extract.RAW_TABLE)
 
 
 # ---- streaming -------------------------------------------------------------

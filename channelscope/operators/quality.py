@@ -179,19 +179,19 @@ def raw_expectations(raw: DataFrame, as_of: dt.date | str = dt.date(2024, 12, 18
 def duplicate_videos(raw: DataFrame) -> DataFrame:
     """Video ids in more than one raw row: row count, distinct versions, differing columns.
 
-    Rows are first collapsed into distinct versions with their multiplicity
-    (an aggregation that combines map-side, so a video copied many times is
-    reduced before any shuffle).  Per video, a column differs when its
+    Ids are counted first, so only rows of repeated ones are shuffled in full.
+    Those are collapsed into distinct versions with their multiplicity.  Per video, a column differs when its
     versions hold both NULL and a value, or two different values (min != max).
     """
-    rows = raw.where(F.col("video_id").isNotNull())
+    repeated = raw.where(F.col("video_id").isNotNull()).groupBy("video_id").count().where("count > 1")
+    rows = raw.join(repeated, "video_id", "left_semi")
     others = [c for c in RAW_NAMES if c != "video_id"]
     versions = rows.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
     for c in others:
         aggs.append(((F.count_if(F.col(c).isNull()) > 0) & (F.count(c) > 0)
                      | (F.min(c) != F.max(c))).alias(f"d_{c}"))
-    grouped = versions.groupBy("video_id").agg(*aggs).where(F.col("n_rows") > 1)
+    grouped = versions.groupBy("video_id").agg(*aggs)
     differing = F.filter(F.array(*[F.when(F.col(f"d_{c}"), F.lit(c)) for c in others]),
                          lambda x: x.isNotNull())
     return grouped.select(

@@ -89,7 +89,8 @@ class RunSnapshots:
         runs = [self.store.read(self.LAYER, str(date)).where(F.col("channel_id").isNotNull())
                 .groupBy("channel_id").agg(F.count(F.lit(1)).alias("videos"), F.sum(F.coalesce("view_count", F.lit(0))).alias("total_views"))
                 .select(F.lit(date).alias("run_date"), F.lit(number).alias("run"), "*") for number, date in enumerate(dates)]
-        totals = cut_lineage(reduce(DataFrame.unionByName, runs), "run-totals")
+        none = self.store.spark.createDataFrame([], "run_date date, run int, channel_id string, videos long, total_views long")
+        totals = cut_lineage(reduce(DataFrame.unionByName, runs, none), "run-totals")
         before = totals.select("channel_id", (F.col("run") + 1).alias("run"), F.col("total_views").alias("before"))
         return totals.join(before, ["channel_id", "run"], "left").select(
             "run_date", "channel_id", "videos", "total_views", (F.col("total_views") - F.col("before")).alias("views_gained"))

@@ -14,6 +14,7 @@ from channelscope.functions.measures import ratio_of_sums
 from channelscope.operators import cleaning, dashboard, reports
 from channelscope.operators.ingest import exclude_videos
 from channelscope.operators.marts import Marts, with_channels
+from channelscope.operators.quality import assert_passed
 from channelscope.plans.refresh import refresh, store_marts, stored_marts
 from channelscope.schemas import RAW_NAMES
 from channelscope.sources.store import TableStore
@@ -55,7 +56,7 @@ def publish_clean(store: TableStore, raw: DataFrame, excluded: DataFrame | None
         aside = aside.unionByName(raw.join(excluded, "video_id", "left_semi").select(*RAW_NAMES, F.lit("excluded").alias("reason")))
     store.replace(aside, "quarantine", "raw_rows")
     store.replace(cleaning.clean_rows(checked), "raw", "video_raw")
-    refresh(store, store.read("raw", "video_raw"))
+    assert_passed(refresh(store, store.read("raw", "video_raw")).collect())
     return channel_months(stored_marts(store))
 
 

@@ -3,15 +3,17 @@
 The marts are written first (each replacing its previous version) and read
 back, so the checks and reports scan stored columnar tables instead of
 recomputing the raw-table aggregations.  The nine check results are stored
-too.  Reports are rebuilt only when every check passes; otherwise the job
-raises ``ChecksFailed`` after storing the results.
+too.  Reports are rebuilt only when every check passes; otherwise earlier reports
+stay as they are, and the results say so.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from channelscope.operators import quality
+from channelscope.operators.ingest import EXTRACT_RAW_TABLE_SQL
 from channelscope.operators.marts import Marts, build_marts
 from channelscope.operators.reports import STORED_REPORTS
 from channelscope.sources.store import TableStore
@@ -32,11 +34,18 @@ def store_marts(store: TableStore, raw: DataFrame) -> Marts:
 
 
 def refresh(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Store marts, store and return check results, and store reports when all pass."""
+    """Store marts and check results, and reports when all checks pass; returns the results with ``reports_stored``."""
     marts = store_marts(store, raw)
-    store.replace(quality.suite(marts).coalesce(1), "checks", "key_checks")
+    results = quality.suite(marts)
+    passed = F.max("failures").over(Window.partitionBy(F.lit(1))) == 0  # nine rows
+    store.replace(results.withColumn("reports_stored", passed).coalesce(1), "checks", "key_checks")
     results = store.read("checks", "key_checks")
-    quality.assert_passed([r.asDict() for r in results.collect()])
-    for name, report in STORED_REPORTS.items():
-        store.replace(report(marts), "reports", name)
+    if results.where("not reports_stored").isEmpty():
+        for name, report in STORED_REPORTS.items():
+            store.replace(report(marts), "reports", name)
     return results
+
+
+# Reference SQL (DuckDB) over the raw table, and over the pages of the run of 2024-12-18.
+REFRESH_MARTS_AND_REPORTS_SQL = f"SELECT *, max(failures) OVER () = 0 AS reports_stored FROM ({quality.DQ_SUITE_SQL})"
+DAILY_REFRESH_END_TO_END_SQL = f"WITH video_extract AS ({EXTRACT_RAW_TABLE_SQL}) {REFRESH_MARTS_AND_REPORTS_SQL}"

@@ -33,6 +33,6 @@ def test_job_on_empty_tables(spark, empty_folder, name):
     rows = getattr(jobs, name)(spark, empty_folder).collect()
     if name in COUNT_ROWS:
         assert len(rows) == COUNT_ROWS[name]
-        assert all(v == 0 for r in rows for v in r if isinstance(v, int))
+        assert all(v == 0 for r in rows for v in r if type(v) is int)
     else:
         assert rows == []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from channelscope import jobs
 from channelscope.operators import activity, changes, cleaning, fetch_plan, history, quality, tags
-from channelscope.plans import growing_raw, publish
+from channelscope.plans import growing_raw, publish, refresh
 from channelscope.plans.history import MonthlyFigures, RunSnapshots, VideoHistory
 from channelscope.plans.refresh import stored_marts
 from channelscope.plans.warehouse import default_warehouse
@@ -29,6 +29,8 @@ CASES = {
     "publish_reports_after_quarantine": (jobs.publish_reports_after_quarantine, cleaning.PUBLISH_REPORTS_AFTER_QUARANTINE_SQL),
     "channel_upload_bursts": (jobs.channel_upload_bursts, activity.CHANNEL_UPLOAD_BURSTS_SQL),
     "stream_channel_changes": (jobs.stream_channel_changes, changes.CAPTURE_CHANNEL_CHANGES_SQL),
+    "refresh_marts_and_reports": (jobs.refresh_marts_and_reports, refresh.REFRESH_MARTS_AND_REPORTS_SQL),
+    "daily_refresh_end_to_end": (jobs.daily_refresh_end_to_end, refresh.DAILY_REFRESH_END_TO_END_SQL),
     "daily_incremental_publish": (jobs.daily_incremental_publish, growing_raw.DAILY_INCREMENTAL_PUBLISH_SQL),
     "plan_incremental_fetch": (jobs.plan_incremental_fetch, fetch_plan.PLAN_INCREMENTAL_FETCH_SQL),
     "reconcile_report_totals": (jobs.reconcile_report_totals, quality.RECONCILE_REPORT_TOTALS_SQL),

@@ -43,8 +43,10 @@ def test_failing_checks_store_results_but_no_reports(spark):
     raw = raw_frame(spark).unionByName(
         raw_frame(spark).where("video_id = 'v1'").selectExpr(
             *[c if c != "title" else "'other' AS title" for c in raw_frame(spark).columns]))
+    results = refresh.refresh(store, raw)
+    assert results.where("reports_stored").isEmpty()
     with pytest.raises(quality.ChecksFailed):
-        refresh.refresh(store, raw)
+        quality.assert_passed(results.collect())
     stored = {(r.model, r.column_name, r.check_name): r.failures
               for r in store.read("checks", "key_checks").collect()}
     assert stored[("videos", "video_id", "unique")] == 1
@@ -55,11 +57,7 @@ def test_failing_checks_store_results_but_no_reports(spark):
 def test_daily_job_on_dirty_pages_stops_before_reports(spark, data_root):
     store = _store(spark)
     raw = extract.extract_raw(spark, f"{data_root}/odd", store)
-    try:
-        refresh.refresh(store, raw)
-        passed = True
-    except quality.ChecksFailed:
-        passed = False
+    passed = refresh.refresh(store, raw).first()["reports_stored"]
     assert store.exists("raw", "video_raw") and store.exists("checks", "key_checks")
     failures = [r.failures for r in store.read("checks", "key_checks").collect()]
     assert passed == (set(failures) == {0})
