@@ -68,8 +68,8 @@ class Pieces:
         one, two, both = self._plain([first, second, first + second])
         return both == one + two and all(len(ids) == 1 or text not in self.vocabulary for ids, text in ((one, first), (two, second)))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text), np.int32)
 
     def encode_stretch(self, marked: str) -> list[int]:
         return self._plain([marked])[0] if marked else []
@@ -230,7 +230,7 @@ def encode(documents: DataFrame, model_path: str, key: str = "doc_id", text: str
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _loaded(model)
         for batch in batches:
-            yield batch[["key"]].assign(ids=own.encode([one or "" for one in batch["text"]]))
+            yield batch[["key"]].assign(ids=[own.encode(one or "") for one in batch["text"]])
 
     kind = texts.schema["key"].dataType.simpleString()
     short = texts.where(~long).mapInPandas(whole, f"key {kind}, ids array<int>")
