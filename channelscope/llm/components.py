@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, functions as F
 
 from channelscope.session import cut_lineage
 
+#: Tasks that the neighbours of one node are dealt over.
+PARTS = 16
+
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """Point the larger (or the smaller and the node itself) neighbours at the smallest one."""
-    if larger:
-        seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = seen.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        moved = seen.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-    else:
-        least = links.groupBy("a").agg(F.min("b").alias("root"))
-        moved = (links.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-                 .unionByName(least.select("a", F.col("root").alias("b"))))
+    seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else links
+    seen = seen.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int"))
+    # a bit for every part that has neighbours of the node, so each of them finds the root where it is
+    least = seen.groupBy("a").agg(F.least("a", F.min("b")).alias("root"), F.expr("bit_or(shiftleft(1, part))").alias("parts"))
+    used = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    moved = ((seen.where("b > a") if larger else seen).join(least.select("a", "root", F.explode(used).alias("part")), ["a", "part"])
+             .select(F.col("b").alias("a"), F.col("root").alias("b")))
+    if not larger:
+        moved = moved.unionByName(least.select("a", F.col("root").alias("b")))
     return moved.where("a > b").distinct()
 
 

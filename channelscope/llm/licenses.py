@@ -91,6 +91,8 @@ class LicenseScanner:
         shared = Counter(t for pair in places for t in users[pair])
         # the first and the last word of a window can add two to what the text shares
         likely = sorted(t for t, n in shared.items() if n + 2 >= len(self._templates[t].bigrams) / self._spread)
+        have = set(words if likely else ())
+        likely = [t for t in likely if self._templates[t].needed <= have]
         edges = {w: [] for t in likely for w in (self._templates[t].first, self._templates[t].last)}
         for at, word in enumerate(words if edges else ()):
             if word in edges:

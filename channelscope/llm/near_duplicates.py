@@ -9,8 +9,8 @@ miss each other in all bands with a chance below 1 in 100,000.
 
 A bucket never emits its pairs.  Its members are first compared with one member,
 and confirmed links form components.  Most groups of copies are then whole.
-Buckets whose members are still apart are joined into groups, and the sets of a
-group are compared in blocks inside tasks, which return confirmed links only.
+In buckets whose members are still apart, all sets are compared in blocks inside
+tasks, which return confirmed links only.
 Shingles that a single candidate has can be in no intersection; a set with too
 many of them leaves the buckets beforehand.  So a group of thousands of copies
 costs a few rows per copy, and no link is missed.  Every link is confirmed on
@@ -141,22 +141,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_between(buckets: DataFrame, roots: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
-    """The links ``a, b`` between different components that share a bucket, directly or through others."""
-    hubs = buckets.groupBy("key").agg(F.min("node").alias("b"))
-    groups = components(buckets.join(hubs, "key").select(F.col("node").alias("a"), "b"))
-    members = buckets.select("node").distinct().join(groups.withColumnRenamed("root", "grp"), "node", "left")
-    members = members.withColumn("grp", F.coalesce("grp", "node"))
-    if roots is not None:
-        members = members.join(roots, "node", "left")
-    members = members.withColumn("root", F.coalesce("root", "node") if roots is not None else F.col("node"))
-    apart = (members.groupBy("grp").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("grp", F.ceil(F.col("size") / BLOCK_SETS).alias("blocks")))
-    blocks = (members.join(apart, "grp").join(sets, "node")
-              .groupBy("grp", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    """The links ``a, b`` between different components that share a bucket.
+
+    Only members of one bucket are compared, so texts that others connect without being like them cost nothing.
+    """
+    members = buckets.select("key", "node").withColumn("root", F.col("node")) if roots is None else (
+        buckets.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    apart = (members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                        F.bit_xor(F.xxhash64("node")).alias("members"))
+             .where("low < high")
+             # similar texts meet in many buckets, and those with the same members are compared once
+             .groupBy("members", "size", "low", "high").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("size") / BLOCK_SETS).alias("blocks")))
+    blocks = (members.join(apart, "key").join(sets, "node")
+              .groupBy("key", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
               .agg(F.collect_list(F.struct("node", "root", "shingles")).alias("sets")))
     blocks = cut_lineage(blocks, "near_duplicates")
-    both = blocks.select("grp", "block", "sets").join(
-        blocks.select("grp", F.col("block").alias("other"), F.col("sets").alias("others")), "grp").where("block <= other")
+    both = blocks.select("key", "block", "sets").join(
+        blocks.select("key", F.col("block").alias("other"), F.col("sets").alias("others")), "key").where("block <= other")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
