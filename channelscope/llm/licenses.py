@@ -78,7 +78,7 @@ class LicenseScanner:
                 own = bigrams(text)
                 for pair in own:
                     self._users.setdefault(pair, []).append(len(self._templates))
-                needed = frozenset(w for w in words if w.isdigit() or w in PROPER_NAMES)
+                needed = frozenset(w for w in words if any(map(str.isdigit, w)) or w in PROPER_NAMES)
                 self._templates.append(Template(name, own, words[0], words[-1], needed, int((len(words) + 1) * self._spread) - 1))
 
     def scan(self, text: str | None) -> dict[str, float]:

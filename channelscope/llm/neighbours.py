@@ -11,8 +11,8 @@ are almost surely farther are dropped before their other columns are read.
 Scores of the survivors are exact cosines of the original vectors.
 
 Equal vectors are searched once, with their smallest ids, so a vector that fills
-a third of the table costs as much as any other.  Lists are split into blocks of
-bounded size.  Centroids are learned from a bounded sample, all rows are indexed.
+a third of the table costs as much as any other.  Lists, and the queries that look
+into one, are split into blocks of bounded size.  Centroids are learned from a bounded sample, all rows are indexed.
 
 Odd input: vectors that are null, zero or empty, that hold a null or a value that
 is not finite, or that have another length than most, are neither queries nor
@@ -34,12 +34,18 @@ from channelscope.session import cut_lineage
 
 #: Vectors that the centroids are learned from, at most and on average.
 SAMPLE = 20_000
-#: Most centroids (they are sent to every worker), vectors of a list that one task scans, and columns read at once.
-MOST_LISTS, LIST_BLOCK, COLUMNS = 4096, 4096, 16
+#: Most centroids (they are sent to every worker), vectors of a list that one task scans and queries that it answers, and columns read at once.
+MOST_LISTS, LIST_BLOCK, QUERY_BLOCK, COLUMNS = 4096, 4096, 4096, 16
 #: Width of the test in standard errors; at 2.1 a true neighbour is dropped about once in a thousand tests.
 WIDTH = 2.1
 
 
+def scaled(column: pd.Series) -> np.ndarray:
+    """The vectors as rows, each divided by a power of two: angles stay exactly the same, and no square overflows or vanishes."""
+    table = np.stack(column.to_list())
+    return np.ldexp(table, -np.frexp(np.abs(table).max(axis=1, keepdims=True))[1])
+
+
 def scan(query: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
     """Places of the up to ``k`` nearest rows of ``candidates`` and of others that the tests did not rule out."""
     alive, size = np.arange(len(candidates)), candidates.shape[1]
@@ -111,8 +117,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
     turn = np.linalg.qr(rng.standard_normal((size, size)))[0]
 
     def turned(column: pd.Series) -> np.ndarray:
-        table = np.stack(column.to_list())
-        table = table / np.abs(table).max(axis=1, keepdims=True)
+        table = scaled(column)
         return (table / np.linalg.norm(table, axis=1, keepdims=True) @ turn).astype(np.float32)
 
     sample = turned(drawn["vec"])
@@ -136,25 +141,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
     sizes = np.zeros(len(centres), np.int64)
     for one in blocks.collect():
         sizes[one["list"]] = one["rows"]
-    blocks = blocks.drop("rows")
-    held = held.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("grp"), "blocks")).select("list", "block", "grp", "vec")
-    asked = (groups.where("asks").select("grp", "vec").mapInPandas(place(probes, sizes), "grp long, vec array<double>, lists array<int>")
-             .select("grp", "vec", F.explode("lists").alias("list")).join(blocks, "list")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("list", "block", "grp", "vec"))
+    asked = cut_lineage(groups.where("asks").select("grp", "vec").mapInPandas(place(probes, sizes), "grp long, vec array<double>, lists array<int>"),
+                        "neighbours").select("grp", "vec", F.explode("lists").alias("list"))
+    # every block of a list's queries meets every block of its vectors
+    blocks = blocks.drop("rows").join(asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("parts")), "list")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    dealt = lambda count: F.pmod(F.xxhash64("grp"), count)
+    held = held.join(blocks, "list").withColumn("block", dealt("blocks")).withColumn("part", every("parts")).select("list", "block", "part", "grp", "vec")
+    asked = asked.join(blocks, "list").withColumn("part", dealt("parts")).withColumn("block", every("blocks")).select("list", "block", "part", "grp", "vec")
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(candidates):
-            near, plain = turned(candidates["vec"]), np.stack(candidates["vec"].to_list())
+            near, plain = turned(candidates["vec"]), scaled(candidates["vec"])
             lengths, names = np.sqrt((plain * plain).sum(axis=1)), candidates["grp"].to_numpy()
-            for name, vec, query in zip(queries["grp"], queries["vec"], turned(queries["vec"])):
+            for name, vec, query in zip(queries["grp"], scaled(queries["vec"]), turned(queries["vec"])):
                 at = scan(query, near, k + 1)
                 scores = (plain[at] * vec).sum(axis=1) / (lengths[at] * math.sqrt((vec * vec).sum()))
                 best = np.lexsort((names[at], -scores))[:k + 1]
                 found += zip([name] * len(best), names[at][best].tolist(), scores[best].tolist())
         return pd.DataFrame(found, columns=["asker", "grp", "score"])
 
-    found = (asked.groupBy("list", "block").cogroup(held.groupBy("list", "block"))
+    found = (asked.groupBy("list", "block", "part").cogroup(held.groupBy("list", "block", "part"))
              .applyInPandas(search, "asker long, grp long, score double"))
     best = F.row_number().over(Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id"))
     answers = (found.join(groups.select("grp", "ids"), "grp").select("asker", "score", F.explode("ids").alias("vec_id"))

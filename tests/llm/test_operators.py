@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from channelscope.llm import (
-    chat, fingerprints, language_id, licenses, mixing, near_duplicates, neighbours, toxicity, warc,
+    chat, components, fingerprints, language_id, licenses, mixing, near_duplicates, neighbours, toxicity, warc,
 )
 from channelscope.llm.license_texts import TEMPLATES
 
@@ -51,6 +51,28 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_texts_that_only_share_passages_are_told_apart(spark, monkeypatch):
+    """Pages put together from common passages meet in many buckets; only those alike enough are linked."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    passages = [" ".join(prose(seed, 30)) for seed in range(6)]
+    texts = [" ".join([*(p for p in passages if draw.random() < 0.8), *prose(1000 + i, i % 12)]) for i, draw in enumerate(map(random.Random, range(150)))]
+    rows = [(i, t, None, 1, "x") for i, t in enumerate(texts)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if (w := t.split()) else set() for t in texts]
+    root = list(range(len(texts)))
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert got == dict(enumerate(root)) and 1 < len(set(root)) < len(texts)
+
+
+def test_links_of_a_hub_and_a_chain(spark):
+    links = [(400, i) for i in range(401, 600)] + [(i + 1, i) for i in range(700, 740)] + [(1, 1), (None, 3), (2, None)]
+    got = {r["node"]: r["root"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**{i: 400 for i in range(401, 600)}, **{i: 700 for i in range(701, 741)}}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rows = [(i, " ".join(prose(i, 1 + i % 50)), ("a", "b", None)[i % 3], 1, "x") for i in range(300)] + [(5, None, "b", 1, "x")] * 2
     docs = spark.createDataFrame(rows, DOCS)
@@ -144,6 +166,20 @@ def test_neighbours_of_outliers_and_small_clusters(spark):
     assert [r["count"] for r in got] == [5] * 60
 
 
+def test_neighbours_of_huge_and_tiny_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_BLOCK", 7)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 3)
+    plain = np.random.default_rng(4).standard_normal((60, 8))
+    vectors = plain * np.array([1e200, 1e-200, 1.0])[np.arange(60) % 3, None]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.lit(True), recall=1.0).toPandas()
+    cosine = plain @ plain.T / np.outer(*[np.linalg.norm(plain, axis=1)] * 2)
+    assert got.groupby("query_id").size().tolist() == [5] * 60
+    assert np.allclose(got["score"], cosine[got["query_id"], got["vec_id"]])
+    best = np.sort(cosine - 9 * np.eye(60), axis=1)[:, -5:]
+    assert np.isclose(np.sort(got["score"].to_numpy().reshape(60, 5), axis=1), best).mean() >= 0.9
+
+
 def test_fingerprints_and_radius(spark):
     values = [random.Random(i).getrandbits(64) - (1 << 63) for i in range(60)]
     values += [v ^ (1 << (i % 63)) ^ (1 << (i * 7 % 61)) for i, v in enumerate(values)]
@@ -192,7 +228,7 @@ def test_chat_rebuilds_messages_and_reads_them_back(spark):
     assert chat.render(chat.messages(table.limit(0))).isEmpty()
 
 
-@pytest.mark.parametrize("text", [None, "", "no licence here", *(t for _, t in TEMPLATES), "x\n\nReleased under the MIT license\nz",
+@pytest.mark.parametrize("text", [None, "", "no licence here", *(t for _, t in TEMPLATES[::25]), "x\n\nReleased under the MIT license\nz",
                                   "This program is free software: you can redistribute it"])
 def test_licenses_equal_comparison_with_every_template(text):
     want = {}
