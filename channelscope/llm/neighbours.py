@@ -1,8 +1,11 @@
 """Approximate nearest neighbours by cosine: inverted lists with an adaptive scan of dimensions.
 
 Vectors are scaled to length 1 and turned by one random rotation, after which
-any few of their columns tell about the whole.  Each belongs to the list of its
-nearest centroid; a query looks into its nearest lists, as many as the neighbours
+any few of their columns tell about the whole.  Each belongs to a list, found in two
+levels: its nearest coarse centre, then the nearest of the steps that lead away from
+any such centre.  The number of lists grows with the square root of the table, that
+of centres and steps, which every worker holds, only with its fourth root.  A query
+looks into its nearest lists, as many as the neighbours
 of sampled vectors need for the wanted recall, and further ones until they hold
 ``k`` other vectors.  There the columns are read in
 blocks: after each block a hypothesis test compares the
@@ -12,7 +15,8 @@ Scores of the survivors are exact cosines of the original vectors.
 
 Equal vectors are searched once, with their smallest ids, so a vector that fills
 a third of the table costs as much as any other.  Lists, and the queries that look
-into one, are split into blocks of bounded size.  Centroids are learned from a bounded sample, all rows are indexed.
+into one, are split into blocks of bounded size.  Centres and steps are learned from a
+bounded sample, all rows are indexed.
 
 Odd input: vectors that are null, zero or empty, that hold a null or a value that
 is not finite, or that have another length than most, are neither queries nor
@@ -32,10 +36,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from channelscope.session import cut_lineage
 
-#: Vectors that the centroids are learned from, at most and on average.
+#: Vectors that the lists are learned from, on average.
 SAMPLE = 20_000
-#: Most centroids (they are sent to every worker), vectors of a list that one task scans and queries that it answers, and columns read at once.
-MOST_LISTS, LIST_BLOCK, QUERY_BLOCK, COLUMNS = 4096, 4096, 4096, 16
+#: Vectors of a list that one task scans, queries that it answers, and columns read at once.
+LIST_BLOCK, QUERY_BLOCK, COLUMNS = 4096, 4096, 16
 #: Width of the test in standard errors; at 2.1 a true neighbour is dropped about once in a thousand tests.
 WIDTH = 2.1
 
@@ -67,27 +71,51 @@ def scan(query: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
     return alive
 
 
-def _centroids(unit: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
-    """Spherical k-means; a centroid that loses all its vectors keeps its place."""
-    centres = unit[rng.choice(len(unit), min(lists, len(unit)), replace=False)]
+def _closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _centres(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """K-means; a centre that loses all its points keeps its place."""
+    centres = points[rng.choice(len(points), min(count, len(points)), replace=False)]
     for _ in range(10):
-        nearest = (unit @ centres.T).argmax(axis=1)
-        order = np.argsort(nearest, kind="stable")
-        used, first = np.unique(nearest[order], return_index=True)
-        centres[used] = np.add.reduceat(unit[order], first, axis=0)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        closest = _closest(points, centres)
+        used, first, sizes = np.unique(np.sort(closest), return_index=True, return_counts=True)
+        centres[used] = np.add.reduceat(points[np.argsort(closest, kind="stable")], first, axis=0) / sizes[:, None]
     return centres
 
 
-def _probes(unit: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+class Lists:
+    """One list for every pair of a coarse centre and a step away from it; all centres share the steps."""
+
+    def __init__(self, unit: np.ndarray, count: int, rng: np.random.Generator):
+        each = math.isqrt(count - 1) + 1
+        self.coarse = _centres(unit, each, rng)
+        self.steps = _centres(unit - self.coarse[_closest(unit, self.coarse)], each, rng)
+        self.half_squares = (((self.coarse ** 2).sum(axis=1)[:, None] + (self.steps ** 2).sum(axis=1)) / 2 + self.coarse @ self.steps.T)
+
+    def __len__(self) -> int:
+        return self.half_squares.size
+
+    def of(self, unit: np.ndarray) -> np.ndarray:
+        """The list that each vector belongs to."""
+        coarse = _closest(unit, self.coarse)
+        return coarse * len(self.steps) + _closest(unit - self.coarse[coarse], self.steps)
+
+    def by_distance(self, vector: np.ndarray) -> np.ndarray:
+        """All lists, the one nearest to ``vector`` first."""
+        likeness = (self.coarse @ vector)[:, None] + self.steps @ vector - self.half_squares
+        return np.argsort(-likeness, axis=None, kind="stable").astype(np.int32)
+
+
+def _probes(unit: np.ndarray, lists: Lists, k: int, recall: float) -> int:
     """How many lists hold the share ``recall`` of the ``k`` nearest of sampled vectors, within the sample."""
     asking = unit[:500]
     likeness = asking @ unit.T
     likeness[np.arange(len(asking)), np.arange(len(asking))] = -2
-    near = np.argsort(-likeness, axis=1)[:, :min(k, len(unit) - 1)]
-    place = np.argsort(np.argsort(-(asking @ centres.T), axis=1), axis=1)
-    needed = np.take_along_axis(place, (unit @ centres.T).argmax(axis=1)[near], axis=1)
-    return int(np.quantile(needed, recall, method="higher")) + 1 if needed.size else len(centres)
+    near = lists.of(unit)[np.argsort(-likeness, axis=1)[:, :min(k, len(unit) - 1)]]
+    needed = [np.argsort(lists.by_distance(vector))[theirs] for vector, theirs in zip(asking, near)]
+    return int(np.quantile(needed, recall, method="higher")) + 1 if near.size else len(lists)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding",
@@ -121,27 +149,29 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
         return (table / np.linalg.norm(table, axis=1, keepdims=True) @ turn).astype(np.float32)
 
     sample = turned(drawn["vec"])
-    centres = _centroids(sample, min(MOST_LISTS, math.isqrt(total) + 1), rng)
-    probes = _probes(sample, centres, k, recall)
-
-    def place(wanted: int, held: np.ndarray | None = None):
-        """The nearest lists, ``wanted`` of them or as many as hold ``k`` vectors besides the one that asks."""
-        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    near = np.argsort(-(turned(batch["vec"]) @ centres.T), axis=1, kind="stable").astype(np.int32)
-                    enough = [wanted] * len(near) if held is None else np.maximum(wanted, (held[near].cumsum(axis=1) <= k).sum(axis=1) + 1)
-                    yield batch.assign(lists=[lists[:most] for lists, most in zip(near, enough)])
-        return assign
+    lists = Lists(sample, math.isqrt(total) + 1, rng)
+    probes = _probes(sample, lists, k, recall)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(list=lists.of(turned(batch["vec"])))
 
     held = cut_lineage(groups.select("grp", "vec", F.size("ids").alias("rows"))
-                       .mapInPandas(place(1), "grp long, vec array<double>, rows int, lists array<int>")
-                       .select("grp", "vec", "rows", F.col("lists")[0].alias("list")), "neighbours")
+                       .mapInPandas(place, "grp long, vec array<double>, rows int, list int"), "neighbours")
     blocks = held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).alias("blocks"), F.sum("rows").alias("rows"))
-    sizes = np.zeros(len(centres), np.int64)
+    sizes = np.zeros(len(lists), np.int64)
     for one in blocks.collect():
         sizes[one["list"]] = one["rows"]
-    asked = cut_lineage(groups.where("asks").select("grp", "vec").mapInPandas(place(probes, sizes), "grp long, vec array<double>, lists array<int>"),
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The nearest lists, as many as the recall needs or as hold ``k`` vectors besides the one that asks."""
+        for batch in batches:
+            if len(batch):
+                near = map(lists.by_distance, turned(batch["vec"]))
+                yield batch.assign(lists=[order[:max(probes, int((sizes[order].cumsum() <= k).sum()) + 1)] for order in near])
+
+    asked = cut_lineage(groups.where("asks").select("grp", "vec").mapInPandas(choose, "grp long, vec array<double>, lists array<int>"),
                         "neighbours").select("grp", "vec", F.explode("lists").alias("list"))
     # every block of a list's queries meets every block of its vectors
     blocks = blocks.drop("rows").join(asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("parts")), "list")
