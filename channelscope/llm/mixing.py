@@ -9,7 +9,8 @@ twice in a pass, and only the last block, and in it one document, is used in
 part.  The drawn blocks are then split among output shards by a tree: at every
 node a random half of the blocks goes left, which draws the number of blocks of
 each source from the multivariate hypergeometric distribution without changing
-any total.  Inside a shard, documents are in random order.
+any total.  Blocks are ranked in ranges, so no task holds all blocks of a source or
+a node.  Inside a shard, documents are in random order.
 
 All draws are hashes of the seed and of keys, so reruns agree.
 
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from channelscope.operators.ordering import sum_before_within
 from channelscope.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,20 +58,22 @@ def targets(sources: DataFrame, weights: tuple[float, ...], share: float, most_r
 
 def _drawn_blocks(blocks: DataFrame, most_repeats: int, shards: int, seed: int) -> DataFrame:
     """One row per source, block and pass that the mix uses: ``take`` words of the block, for ``shard``."""
-    passes = blocks.withColumn("pass", F.explode(F.array(*[F.lit(p) for p in range(most_repeats)])))
-    order = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "block")
+    passes = (blocks.withColumn("pass", F.explode(F.array(*[F.lit(p) for p in range(most_repeats)])))
+              .withColumn("order", F.xxhash64(F.lit(seed), "pass", "block")))
+    passes = sum_before_within(passes, ["source", "pass"], ["order", "block"], "block_size", "start")
     quota = F.round("target").cast("long") - F.col("pass") * F.col("source_size")
-    start = F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_size")
-    drawn = (passes.withColumn("take", F.least(F.col("block_size"), quota - start))
-             .where("take > 0").select("source", "block", "pass", "take").withColumn("shard", F.lit(0)))
+    drawn = (passes.withColumn("take", F.least(F.col("block_size"), quota - F.col("start")))
+             .where("take > 0").select("source", "block", "pass", "take", F.lit(0).alias("shard"), F.lit(1).alias("one")))
     width = 1
     while width < shards:  # every node of the tree hands a random half of its blocks to a new node
-        node = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed + width), "source", "block", "pass"), "source", "block", "pass")
-        size = F.count(F.lit(1)).over(Window.partitionBy("shard"))
-        goes = (F.row_number().over(node) * 2 <= size) & (F.col("shard") + width < shards)
-        drawn = drawn.withColumn("shard", F.when(goes, F.col("shard") + width).otherwise(F.col("shard")))
+        drawn = sum_before_within(drawn.withColumn("order", F.xxhash64(F.lit(seed + width), "source", "block", "pass")),
+                                  ["shard"], ["order", "source", "block", "pass"], "one", "before")
+        sizes = drawn.groupBy("shard").agg(F.count(F.lit(1)).alias("size"))
+        goes = ((F.col("before") + 1) * 2 <= F.col("size")) & (F.col("shard") + width < shards)
+        drawn = (drawn.join(sizes, "shard").withColumn("shard", F.when(goes, F.col("shard") + width).otherwise(F.col("shard")))
+                 .drop("size", "before", "order"))
         width *= 2
-    return drawn
+    return drawn.drop("one")
 
 
 def draw(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
