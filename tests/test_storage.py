@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
+
 from channelscope import jobs
 from channelscope.plans import extract
 from channelscope.schemas import RAW
-from channelscope.sources.raw_csv import read_raw_csv, write_raw_csv
+from channelscope.sources.raw_csv import NULL_MARK, read_raw_csv, write_raw_csv
 from channelscope.sources.store import NoCommittedVersion, TableStore
 from channelscope.sources.tables import raw_table
 from tests.golden import raw_rows
@@ -35,6 +37,19 @@ def test_csv_round_trip_keeps_every_value(spark, data_root):
     assert read_raw_csv(spark, folder).exceptAll(back).count() == 0
 
 
+def test_csv_round_trip_of_files_longer_than_the_readers_buffer(spark):
+    # Made-up rows, mostly NULL, with NUL characters and the mark of NULL in some titles.
+    titles = F.array(*[F.lit(t) for t in ("a\0b", "\0", NULL_MARK, f"{NULL_MARK}0", 'quo"te\r\n', "", None)])
+    rows = spark.range(0, 200_000, 1, 1).select(
+        F.concat(F.lit("v"), "id").alias("video_id"), F.get(titles, (F.col("id") % 7).cast("int")).alias("title"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW.fields[2:]])
+    folder = f"{_scratch()}/csv"
+    write_raw_csv(rows, folder)
+    back = read_raw_csv(spark, folder)
+    assert back.count() == 200_000
+    assert back.exceptAll(rows).isEmpty()
+
+
 def test_text_in_a_counter_column_fails_the_load(spark):
     folder = _scratch()
     header = ",".join(RAW.names)
