@@ -32,6 +32,8 @@ SEED = 20240917
 SLOTS = 4096
 #: Trigrams turned into vectors at once, which bounds the memory a very long text takes.
 BLOCK = 4096
+#: Scores are counted in this many steps from 0 to 1.
+SCORE_STEPS = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -85,31 +87,33 @@ class LanguageModel:
         return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
 
 
-def _drawn(labelled: DataFrame, text: str, lang: str, texts_per_language: int, seed: int) -> DataFrame | None:
-    """About ``texts_per_language`` random texts of each language with their ``copies``; None if no row has a language.
+def _with_language(labelled: DataFrame, text: str, lang: str) -> DataFrame:
+    return labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
+
+
+def _drawn(rows: DataFrame, texts_per_language: int, seed: int) -> DataFrame:
+    """About ``texts_per_language`` random texts of each language with their ``copies``.
 
     Different texts are drawn, so a language whose rows repeat a few texts is not missed.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
-        return None
+        return rows.withColumn("copies", F.lit(1))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / max(n, 1)))])
     return (rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
             .groupBy("text", "lang").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
-        texts_per_language: int = 4000, seed: int = SEED) -> LanguageModel:
-    """Learn a prototype per language from about ``texts_per_language`` random texts of each.
+        texts_per_language: int | None = None, seed: int = SEED) -> LanguageModel:
+    """Learn a prototype per language from all its texts, or from about ``texts_per_language`` random ones.
 
     Rows without a language are left out.  The sums are formed on the
     executors; the model holds ``DIMENSIONS`` numbers per language.
     """
     in_small_batches()
-    drawn = _drawn(labelled, text, lang, texts_per_language, seed)
-    if drawn is None:
-        return LanguageModel((), np.zeros((0, DIMENSIONS), np.float32))
+    rows = _with_language(labelled, text, lang)
+    texts = rows.withColumn("copies", F.lit(1)) if texts_per_language is None else _drawn(rows, texts_per_language, seed)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -120,7 +124,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         for language, total in totals.items():
             yield pd.DataFrame({"lang": language, "place": np.arange(DIMENSIONS), "value": total})
 
-    cells = (drawn.mapInPandas(sums, "lang string, place int, value double")
+    cells = (texts.mapInPandas(sums, "lang string, place int, value double")
              .groupBy("lang", "place").agg(F.sum("value").alias("value")).collect())
     languages = tuple(sorted({c["lang"] for c in cells}))
     prototypes = np.zeros((len(languages), DIMENSIONS), np.float32)
@@ -145,8 +149,23 @@ def _length_class(text: Column) -> Column:
     return F.least(F.lit(10), F.floor(F.log2(F.length(text) + 1))).cast("int")
 
 
+def low_scores(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> dict[tuple[str, int], list[float]]:
+    """By language and length class, the scores that all but one in a thousand and all but one in twenty texts reach.
+
+    Every different text that is found to be in its labelled language counts once.  Scores
+    are counted in steps of 1 / ``SCORE_STEPS``, so a group's counts stay small however many texts it has.
+    """
+    scores = (_with_language(labelled, text, lang)
+              .select("lang", _length_class(F.col("text")).alias("size"), F.xxhash64("text").alias("name"), language_of(F.col("text"), model).alias("found"))
+              .where("lang = found.lang_pred")
+              .select("lang", "size", "name", F.floor(F.col("found.score") * SCORE_STEPS).alias("step")).distinct()
+              .groupBy("lang", "size", "step").agg(F.count(F.lit(1)).alias("texts")))
+    low = scores.groupBy("lang", "size").agg(F.percentile("step", F.array(F.lit(0.001), F.lit(0.05)), F.col("texts")).alias("low"))
+    return {(r["lang"], r["size"]): [step / SCORE_STEPS for step in r["low"]] for r in low.collect()}
+
+
 def is_in_its_language(text: Column, found: Column, labelled: DataFrame, model: LanguageModel, text_name: str = "text",
-                       lang: str = "lang", texts_per_language: int = 4000, seed: int = SEED) -> Column:
+                       lang: str = "lang") -> Column:
     """Whether the score of ``found`` (from ``language_of``) is one that texts of that language have.
 
     It is not if it lies clearly below the scores of labelled texts of the same
@@ -154,12 +173,8 @@ def is_in_its_language(text: Column, found: Column, labelled: DataFrame, model:
     in a thousand reach, or, as some labels may be wrong, a fifth of what 95% reach.  Only the latter counts
     for texts under some 128 letters, where the lowest scores are a matter of chance.
     """
-    drawn = _drawn(labelled, text_name, lang, texts_per_language, seed)
-    if drawn is None:
-        return F.lit(False)
-    scores = (drawn.select("lang", _length_class(F.col("text")).alias("size"), language_of(F.col("text"), model).alias("found"))
-              .where("lang = found.lang_pred").groupBy("lang", "size").agg(F.percentile("found.score", F.array(F.lit(0.001), F.lit(0.05))).alias("low")))
-    least = {f"{r['size']} {r['lang']}": max(0.6 * r["low"][0] * (r["size"] >= 7), 0.2 * r["low"][1]) for r in scores.collect()}
+    least = {f"{size} {language}": max(0.6 * rarest * (size >= 7), 0.2 * rare)
+             for (language, size), (rarest, rare) in low_scores(labelled, model, text_name, lang).items()}
     if not least:
         return found["lang_pred"] != UNDETERMINED
     floors = F.create_map(*[F.lit(x) for item in least.items() for x in item])

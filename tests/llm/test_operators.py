@@ -113,6 +113,21 @@ def test_language_stage_corrects_labels_and_drops_other_languages(spark):
     assert sorted(map(tuple, got)) == sorted([*rows, (900, odd[0][1], "aa"), (901, odd[1][1], "bb")])
 
 
+def test_every_labelled_text_counts_for_languages(spark):
+    rows = [(" ".join(prose(i, 3 + i % 5, "abcdef")), "aa") for i in range(9000)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.fit(table)
+    total = sum(language_id.profile(text).astype(float) for text, _ in rows)
+    assert np.allclose(model.prototypes[0], total / np.linalg.norm(total), atol=1e-5)
+    by_size = {}
+    for text in {text for text, _ in rows}:
+        by_size.setdefault(int(np.log2(len(text) + 1)), []).append(model.identify(text)[1])
+    low = language_id.low_scores(table, model)
+    assert low.keys() == {("aa", size) for size in by_size}
+    for size, scores in by_size.items():
+        assert np.allclose(low["aa", size], np.percentile(scores, [0.1, 5]), atol=2e-4)
+
+
 def test_a_language_of_one_repeated_text_is_learned(spark):
     rows = [(" ".join(prose(i, 30, "abcdef")), "aa") for i in range(50)] + [("ghijkl lkjihg gijk", "bb")] * 3000
     table = spark.createDataFrame([(text, lang) for text, lang in rows], "text string, lang string")
