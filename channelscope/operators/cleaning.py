@@ -19,13 +19,19 @@ VIDEO_ORDER = ("viewCount", "likeCount", "commentCount", "publishedAt", "channel
 CHANNEL_ORDER = ("total_views", "subscribers", "total_videos", "channel_name")
 
 
-def checked_rows(raw: DataFrame) -> DataFrame:
-    """The distinct raw rows with ``reason`` (NULL: one row is kept) and ``set_aside``, the number of rows put aside."""
-    order = [*VIDEO_ORDER, *[c for c in RAW_NAMES if c not in (*VIDEO_ORDER, "video_id")]]
-    rows = raw.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("rows"))
+def checked_rows(raw: DataFrame, one_row_per_video: bool = False) -> DataFrame:
+    """The distinct raw rows with ``reason`` (NULL: one row is kept) and ``set_aside``, the number of rows put aside.
+
+    With ``one_row_per_video``, which the caller vouches for, no rows are compared or moved.
+    """
     complete = F.lit(True)
     for key in KEYS:
         complete = complete & F.col(key).isNotNull()
+    if one_row_per_video:
+        return raw.select(*RAW_NAMES, complete.alias("kept"), F.when(complete, 0).otherwise(1).cast("long").alias("set_aside"),
+                          F.when(complete, "repeated_id").otherwise("missing_key").alias("reason"))
+    order = [*VIDEO_ORDER, *[c for c in RAW_NAMES if c not in (*VIDEO_ORDER, "video_id")]]
+    rows = raw.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("rows"))
     best = rows.where(complete).groupBy("video_id").agg(F.max(F.struct(*order)).alias("best"))
     kept = F.col("best").isNotNull() & F.struct(*order).eqNullSafe(F.col("best"))
     return rows.join(best, "video_id", "left").withColumn("complete", complete).select(

@@ -37,8 +37,10 @@ def dim_channel(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_videos(raw: DataFrame, full_iso: bool = False) -> DataFrame:
-    rows = raw.select("video_id", "title", "tags", "duration").distinct()
+def dim_videos(raw: DataFrame, full_iso: bool = False, one_row_per_video: bool = False) -> DataFrame:
+    rows = raw.select("video_id", "title", "tags", "duration")
+    if not one_row_per_video:
+        rows = rows.distinct()
     if full_iso:
         seconds = full_iso_duration_seconds("duration")
         minutes = seconds / F.lit(60.0)
@@ -103,8 +105,9 @@ class Marts:
             df.createOrReplaceTempView(f"{prefix}{name}")
 
 
-def build_marts(raw: DataFrame, full_iso: bool = False) -> Marts:
-    return Marts(channel=dim_channel(raw), videos=dim_videos(raw, full_iso),
+def build_marts(raw: DataFrame, full_iso: bool = False, one_row_per_video: bool = False) -> Marts:
+    """The marts of ``raw``; ``one_row_per_video`` spares the search for equal videos where there are none."""
+    return Marts(channel=dim_channel(raw), videos=dim_videos(raw, full_iso, one_row_per_video),
                  date=dim_date(raw), metrics=fact_metrics(raw))
 
 

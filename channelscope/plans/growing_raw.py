@@ -52,11 +52,11 @@ class GrowingRaw:
     def table(self) -> DataFrame:
         """One raw row per video; fetched videos have the newest figures of their channel."""
         rows = self.videos.read().select("video_id", "state.*")
-        figures = [*CHANNEL_ORDER, "playlistId"]
-        channels = self.channels.read().select("channelId", F.col("state").alias("channel"))
-        fetched = rows.where(F.col("fetched_at").isNotNull()).drop(*figures).join(channels, "channelId", "left").select(
-            "*", *[F.col(f"channel.{c}").alias(c) for c in figures])
-        return fetched.select(*RAW_NAMES).unionByName(rows.where(F.col("fetched_at").isNull()).select(*RAW_NAMES))
+        channels = self.channels.read().select(F.col("channelId").alias("looked_up"), F.col("state").alias("channel"))
+        fetched = F.col("fetched_at").isNotNull()
+        figures = {c: F.when(fetched, F.col(f"channel.{c}")).otherwise(F.col(c)).alias(c) for c in (*CHANNEL_ORDER, "playlistId")}
+        return rows.join(channels, fetched & (F.col("channelId") == F.col("looked_up")), "left").select(
+            [figures.get(c, F.col(c)) for c in RAW_NAMES])
 
 
 # Reference SQL (DuckDB) over the landed tables: all runs merged, then published as a clean raw table is.

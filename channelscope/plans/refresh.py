@@ -27,15 +27,15 @@ def stored_marts(store: TableStore) -> Marts:
     return Marts(**{name: store.read("marts", name) for name in MART_NAMES})
 
 
-def store_marts(store: TableStore, raw: DataFrame) -> Marts:
-    for name, df in build_marts(raw).tables().items():
+def store_marts(store: TableStore, raw: DataFrame, one_row_per_video: bool = False) -> Marts:
+    for name, df in build_marts(raw, one_row_per_video=one_row_per_video).tables().items():
         store.replace(df, "marts", name)
     return stored_marts(store)
 
 
-def refresh(store: TableStore, raw: DataFrame) -> DataFrame:
+def refresh(store: TableStore, raw: DataFrame, one_row_per_video: bool = False) -> DataFrame:
     """Store marts and check results, and reports when all checks pass; returns the results with ``reports_stored``."""
-    marts = store_marts(store, raw)
+    marts = store_marts(store, raw, one_row_per_video)
     results = quality.suite(marts)
     passed = F.max("failures").over(Window.partitionBy(F.lit(1))) == 0  # nine rows
     store.replace(results.withColumn("reports_stored", passed).coalesce(1), "checks", "key_checks")

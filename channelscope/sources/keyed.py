@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelscope.session import cut_lineage
 from channelscope.sources.store import NoCommittedVersion, TableStore
 
 
@@ -51,11 +50,14 @@ class KeyedTable:
         """
         known = self.read().select(F.struct(*self.keys, value).alias("known"))
         same = [F.col(f"known.{key}") == F.col(key) for key in self.keys]
-        greater = cut_lineage(rows.join(known, same, "left").where(
-            F.col("known").isNull() | (F.col(f"known.{value}") < F.col(value))).drop("known"), "greater-rows")
-        if not greater.isEmpty():
-            self.change(greater)
-        return greater
+        greater = rows.join(known, same, "left").where(F.col("known").isNull() | (F.col(f"known.{value}") < F.col(value))).drop("known")
+        batch = self.batches() + 1
+        target = self.store.new_version_dir(self.layer, self.name, batch)
+        greater.withColumn("_batch", F.lit(batch)).write.mode("errorifexists").parquet(target)
+        written = self.store.spark.read.parquet(target).drop("_batch")
+        if not written.isEmpty():
+            self.store.commit(target)
+        return written
 
     def last_change(self) -> DataFrame:
         return self.store.spark.read.parquet(self._parts()[-1]).drop("_batch")

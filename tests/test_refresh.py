@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from channelscope.operators import marts, quality, reports
+from channelscope.operators import cleaning, marts, quality, reports
 from channelscope.plans import extract, refresh
 from channelscope.sources.store import TableStore
 from tests.golden import raw_frame
@@ -74,3 +75,11 @@ def test_dashboards_read_stored_marts(spark):
     assert _same(dashboard.views_to_subscribers(stored), dashboard.views_to_subscribers(built))
     top = dashboard.top_engaging(stored, channel_names=["Alpha"], k=2).collect()
     assert [r.video_id for r in top] == ["v1", "v5"]
+
+
+def test_rows_of_different_videos_are_checked_in_place(spark):
+    raw = raw_frame(spark).dropDuplicates(["video_id"])
+    raw = raw.unionByName(raw.limit(1).withColumn("video_id", F.lit("no channel")).withColumn("channelId", F.lit(None).cast("string"))).localCheckpoint()
+    checked = cleaning.checked_rows(raw, one_row_per_video=True)
+    assert sorted(map(str, checked.collect())) == sorted(map(str, cleaning.checked_rows(raw).collect()))
+    assert "Exchange" not in checked._jdf.queryExecution().executedPlan().toString()
