@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-BATCH = "8m"
+BATCH = "2m"
 
 
 def in_small_batches() -> None:

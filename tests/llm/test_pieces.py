@@ -3,10 +3,13 @@
 import os
 import random
 
+import pandas as pd
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from channelscope.llm import pieces
+from channelscope.llm.batches import in_small_batches
 
 # texts made up for the test
 TEXTS = ["", " ", "plain words here", "  two  spaces   and\nlines\t\x00", "été ﬁ 漢字 \U0001f600!", "x" * 300,
@@ -35,3 +38,10 @@ def test_ids_equal_those_of_the_whole_text(spark, model_path, part):
 def test_empty_table(spark, model_path):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.encode(table, model_path).count() == 0
+
+
+def test_workers_get_a_few_megabytes_of_text_at_once(spark):
+    in_small_batches()
+    texts = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("text"))
+    sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"size": [int(b["text"].str.len().sum())]}) for b in batches), "size long")
+    assert sizes.agg(F.max("size")).first()[0] <= 3_000_000
