@@ -206,6 +206,24 @@ def test_related_tags_of_videos_seen_several_times(spark):
     assert rows(tags.related_tags(table, k=1)) == sorted([("a", 1, "b", 3, 1.0), ("b", 1, "a", 3, 0.75), ("c", 1, "a", 2, 1.0)], key=repr)
 
 
+def test_related_tags_without_tags_or_ids(spark):
+    item = lambda video, own: (video, (None, own, None, None, None), None, None)
+    pages = [(1, "", "2024-12-08 02:00:00", [item("v1", ["a", "b"]), item("v2", [None, " ", "a", "b"]), item("v3", []), item(None, ["a", "b"])]),
+             (2, "", "2024-12-09 02:00:00", [item("v4", None)]), (3, "", None, [item("v5", ["a", "b"])])]
+    table = spark.createDataFrame(pages, "fetch_id long, request_ids string, fetched_at string, " + ITEMS).withColumn(
+        "fetched_at", F.col("fetched_at").cast("timestamp_ntz")).withColumn("landed_at", F.col("fetched_at"))
+    assert rows(tags.related_tags(table)) == [("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0)]
+    assert rows(tags.related_tags(table.where("fetch_id = 2"))) == []
+
+
+def test_tag_pairs_come_once_and_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tags, "PAIRS_PER_TASK", 100)
+    videos = spark.createDataFrame([(f"v{n}", [f"t{(n + i) % 50:02d}" for i in range(10)]) for n in range(200)], "video_id string, tags array<string>")
+    pairs = tags.tag_pairs(videos)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 55 and max(per_task) <= 10 * 55 and pairs.where("tag > related_tag").isEmpty()
+
+
 ITEMS = ("items array<struct<id: string, snippet: struct<title: string, tags: array<string>, publishedAt: string, channelId: string, "
          "channelTitle: string>, statistics: struct<viewCount: string, likeCount: string, commentCount: string>, "
          "contentDetails: struct<duration: string>>>")
