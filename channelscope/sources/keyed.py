@@ -48,9 +48,8 @@ class KeyedTable:
 
         The greatest value stays whatever the order of calls, and repeating a call stores nothing.
         """
-        known = self.read().select(F.struct(*self.keys, value).alias("known"))
-        same = [F.col(f"known.{key}") == F.col(key) for key in self.keys]
-        greater = rows.join(known, same, "left").where(F.col("known").isNull() | (F.col(f"known.{value}") < F.col(value))).drop("known")
+        known = self.read().select(*self.keys, F.struct(value).alias("known"))
+        greater = rows.join(known, self.keys, "left").where(F.col("known").isNull() | (F.col(f"known.{value}") < F.col(value))).drop("known")
         batch = self.batches() + 1
         target = self.store.new_version_dir(self.layer, self.name, batch)
         greater.withColumn("_batch", F.lit(batch)).write.mode("errorifexists").parquet(target)
@@ -63,6 +62,9 @@ class KeyedTable:
         return self.store.spark.read.parquet(self._parts()[-1]).drop("_batch")
 
     def read(self) -> DataFrame:
-        rows = self.store.spark.read.parquet(*self._parts())
+        parts = self._parts()
+        rows = self.store.spark.read.parquet(*parts)
+        if len(parts) == 1:  # nothing has replaced a row of the base yet
+            return rows.drop("_batch")
         newest = F.max("_batch").over(Window.partitionBy(*self.keys))
         return rows.withColumn("_newest", newest).where("_batch = _newest").drop("_batch", "_newest")

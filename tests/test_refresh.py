@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelscope.operators import cleaning, marts, quality, reports
 from channelscope.plans import extract, refresh
+from channelscope.sources.keyed import KeyedTable
 from channelscope.sources.store import TableStore
 from tests.golden import raw_frame
 
@@ -83,3 +84,14 @@ def test_rows_of_different_videos_are_checked_in_place(spark):
     checked = cleaning.checked_rows(raw, one_row_per_video=True)
     assert sorted(map(str, checked.collect())) == sorted(map(str, cleaning.checked_rows(raw).collect()))
     assert "Exchange" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_keyed_table_without_changes_is_read_in_place(spark):
+    table = KeyedTable(TableStore(spark, tempfile.mkdtemp(prefix="channelscope-keyed-")), "raw", "states", ["id"])
+    states = lambda *rows: spark.createDataFrame(rows, "id string, state struct<n: int>")
+    table.replace(states(("a", (1,)), ("b", (5,)), (None, (1,))))
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    raised = table.raise_to(states(("a", (2,)), ("b", (4,)), ("c", (None,)), (None, (0,))), "state")
+    assert sorted(map(str, raised.select("id", "state.n").collect())) == ["Row(id='a', n=2)", "Row(id='c', n=None)", "Row(id=None, n=0)"]
+    assert sorted(map(str, table.read().select("id", "state.n").collect())) == [
+        "Row(id='a', n=2)", "Row(id='b', n=5)", "Row(id='c', n=None)", "Row(id=None, n=0)"]
