@@ -43,15 +43,17 @@ LABELS = ("month", "year", "duration_category", "rank")
 def publish_clean(store: TableStore, raw: DataFrame, excluded: DataFrame | None = None, one_row_per_video: bool = False) -> DataFrame:
     """Set aside rows that break the marts' keys, then refresh marts, checks and reports from the others.
 
-    Rows of ``excluded`` videos are set aside too.  ``one_row_per_video`` says that ``raw`` has
-    no video twice, so its rows need not be compared.  All tables of the clean part live
+    Rows of ``excluded`` videos are set aside too.  ``one_row_per_video`` says that ``raw``, a
+    stored table, has no video twice, so its rows need not be compared.  All tables of the clean part live
     in a store of their own, so marts of the whole raw table stay as they are.
     Returns the monthly figures of each channel.
     """
     store = store.within("clean")
     rows = raw if excluded is None else exclude_videos(raw, excluded)
-    store.replace(cleaning.checked_rows(rows, one_row_per_video), "staging", "checked_rows")
-    checked = store.read("staging", "checked_rows")
+    checked = cleaning.checked_rows(rows, one_row_per_video)
+    if not one_row_per_video:  # comparing the rows costs more than storing the outcome
+        store.replace(checked, "staging", "checked_rows")
+        checked = store.read("staging", "checked_rows")
     aside = cleaning.set_aside(checked)
     if excluded is not None:
         aside = aside.unionByName(raw.join(excluded, "video_id", "left_semi").select(*RAW_NAMES, F.lit("excluded").alias("reason")))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelscope.operators import cleaning, marts, quality, reports
-from channelscope.plans import extract, refresh
+from channelscope.plans import extract, publish, refresh
 from channelscope.sources.keyed import KeyedTable
 from channelscope.sources.store import TableStore
 from tests.golden import raw_frame
@@ -95,3 +95,18 @@ def test_a_keyed_table_without_changes_is_read_in_place(spark):
     assert sorted(map(str, raised.select("id", "state.n").collect())) == ["Row(id='a', n=2)", "Row(id='c', n=None)", "Row(id=None, n=0)"]
     assert sorted(map(str, table.read().select("id", "state.n").collect())) == [
         "Row(id='a', n=2)", "Row(id='b', n=5)", "Row(id='c', n=None)", "Row(id=None, n=0)"]
+
+
+def test_publishing_different_videos_keeps_no_copy_of_the_raw_table(spark):
+    store = _store(spark)
+    raw = raw_frame(spark).dropDuplicates(["video_id"])
+    store.replace(raw.unionByName(raw.where("video_id = 'v2'").withColumns({"video_id": F.lit("undated"), "publishedAt": F.lit(None).cast("timestamp_ntz")})),
+                  "raw", "video_raw")
+    excluded = spark.createDataFrame([("v1",), ("v1x",)], "video_id string")
+    publish.publish_clean(store, store.read("raw", "video_raw"), excluded, one_row_per_video=True)
+    clean = store.within("clean")
+    assert not clean.exists("staging", "checked_rows")
+    aside = {(r["video_id"], r["reason"]) for r in clean.read("quarantine", "raw_rows").collect()}
+    assert {("v1", "excluded"), ("undated", "missing_key")} <= aside
+    kept = {r["video_id"] for r in clean.read("raw", "video_raw").collect()}
+    assert "v2" in kept and not kept & {"v1", "undated"}
