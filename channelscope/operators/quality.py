@@ -40,9 +40,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def key_counts(df: DataFrame, key: str) -> DataFrame:
-    """Rows per key value, NULL included (one aggregation, combined map-side)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_records"))
+def key_counts(df: DataFrame, key: str, **conditions: Column) -> DataFrame:
+    """Rows per key value, NULL included, and those that meet each condition (one aggregation, combined map-side)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_records"), *[F.count_if(c).alias(name) for name, c in conditions.items()])
 
 
 def duplicated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -50,20 +50,17 @@ def duplicated_keys(df: DataFrame, key: str) -> DataFrame:
     return key_counts(df, key).where(F.col(key).isNotNull() & (F.col("n_records") > 1))
 
 
-def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str,
-                parent_counts: DataFrame | None = None) -> DataFrame:
+def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str, every_key: bool = False) -> DataFrame:
     """Non-NULL child keys with no parent row, with the number of child rows per key.
 
-    Child rows are counted per key first (combined map-side), so the
-    anti-join sees one row per distinct key however hot a key is.  The
-    parent's per-key counts can be passed in when they are already built.
+    One aggregation counts the rows of both tables, so each is read once and no
+    key is too hot.  With ``every_key`` all keys are returned, NULL included, with
+    the number of their parent rows as ``n_parents``.
     """
-    counts = parent_counts if parent_counts is not None else key_counts(parent, pk)
-    # No NULL filter here: NULL never matches in the join, and leaving the
-    # counts untouched lets Spark reuse the exchange that built them.
-    parent_keys = counts.select(F.col(pk).alias(fk))
-    children = key_counts(child.where(F.col(fk).isNotNull()), fk)
-    return children.join(parent_keys, fk, "left_anti")
+    rows = child.select(fk, F.lit(False).alias("is_parent")).unionByName(
+        parent.select(F.col(pk).alias(fk), F.lit(True).alias("is_parent")))
+    counts = key_counts(rows, fk, n_parents=F.col("is_parent")).withColumn("n_records", F.col("n_records") - F.col("n_parents"))
+    return counts if every_key else counts.where(F.col(fk).isNotNull() & (F.col("n_parents") == 0)).drop("n_parents")
 
 
 def unique(marts: Marts) -> DataFrame:
@@ -99,30 +96,21 @@ def relationships(marts: Marts) -> DataFrame:
 def suite(marts: Marts) -> DataFrame:
     """All nine checks, one row each: (model, column_name, check_name, failures).
 
-    Each dimension is reduced once to its per-key row counts; that table
-    answers its unique and not-null checks and is the key set the fact's
-    per-key counts are anti-joined against.
+    Per key, the rows of a dimension and of the fact are counted together; these
+    counts answer the three checks of the key.
     """
     frames = []
     for model, key in DIMENSION_KEYS:
-        counts = key_counts(marts.tables()[model], key)
-        fact_column = key
-        checked = counts.agg(
-            F.count_if(F.col(key).isNotNull() & (F.col("n_records") > 1)).cast("long")
-            .alias("unique"),
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n_records"))), F.lit(0))
-            .cast("long").alias("not_null"))
-        frames.append(checked.select(F.explode(F.array(
-            F.struct(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
-                     F.lit("unique").alias("check_name"), F.col("unique").alias("failures")),
-            F.struct(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
-                     F.lit("not_null").alias("check_name"), F.col("not_null").alias("failures")),
-        )).alias("c")).select("c.*"))
-        orphans = orphan_keys(marts.metrics, fact_column, None, key, parent_counts=counts)
-        frames.append(orphans.agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("long")
-                                  .alias("failures"))
-                      .select(F.lit("metrics").alias("model"), F.lit(fact_column).alias("column_name"),
-                              F.lit("relationships").alias("check_name"), "failures"))
+        known, parents = F.col(key).isNotNull(), F.col("n_parents")
+        failures = {
+            (model, "unique"): F.count_if(known & (parents > 1)),
+            (model, "not_null"): F.sum(F.when(~known, parents)),
+            ("metrics", "relationships"): F.sum(F.when(known & (parents == 0), F.col("n_records")))}
+        counts = orphan_keys(marts.metrics, key, marts.tables()[model], key, every_key=True)
+        frames.append(counts.agg(F.array(*[
+            F.struct(F.lit(table).alias("model"), F.lit(key).alias("column_name"), F.lit(check).alias("check_name"),
+                     F.coalesce(failed, F.lit(0)).cast("long").alias("failures"))
+            for (table, check), failed in failures.items()]).alias("checks")).select(F.inline("checks")))
     return _union(frames)
 
 

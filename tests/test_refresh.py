@@ -110,3 +110,17 @@ def test_publishing_different_videos_keeps_no_copy_of_the_raw_table(spark):
     assert {("v1", "excluded"), ("undated", "missing_key")} <= aside
     kept = {r["video_id"] for r in clean.read("raw", "video_raw").collect()}
     assert "v2" in kept and not kept & {"v1", "undated"}
+
+
+def test_key_checks_read_each_dimension_once(spark):
+    store = _store(spark)
+    plan = quality.suite(refresh.store_marts(store, raw_frame(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 6  # three dimensions, and the fact once for each of its keys
+
+
+def test_orphan_keys_with_missing_and_repeated_keys(spark):
+    keys = lambda name, *values: spark.createDataFrame([(v,) for v in values], f"{name} string")
+    child, parent = keys("fk", None, "a", "a", "b"), keys("pk", "b", "b", None, "c")
+    assert [tuple(r) for r in quality.orphan_keys(child, "fk", parent, "pk").collect()] == [("a", 2)]
+    every = quality.orphan_keys(child, "fk", parent, "pk", every_key=True).select("fk", "n_records", "n_parents")
+    assert {tuple(r) for r in every.collect()} == {(None, 1, 1), ("a", 2, 0), ("b", 1, 2), ("c", 0, 1)}
