@@ -86,6 +86,13 @@ def fact_metrics(raw: DataFrame) -> DataFrame:
     )
 
 
+def facts_by_month(metrics: DataFrame) -> DataFrame:
+    """The fact summed per channel and publish month; ``date_id`` is the month's first day, ``videos`` the number of rows."""
+    counters = ("view_count", "like_count", "comment_count")
+    return metrics.groupBy("channel_id", cal.month_start("date_id").cast("timestamp_ntz").alias("date_id")).agg(
+        *[F.sum(c).alias(c) for c in counters], F.count(F.lit(1)).alias("videos"))
+
+
 @dataclass(frozen=True)
 class Marts:
     """The four marts, built lazily or read back from storage."""

@@ -105,6 +105,8 @@ STORED_REPORTS = {
     "monthly_engagement_by_channel": monthly_engagement,
     "monthly_views_by_channel": monthly_views,
 }
+#: Those that need no more than the facts summed by month.
+MONTHLY_REPORTS = ("monthly_engagement_by_channel", "monthly_views_by_channel")
 
 
 # Reference SQL (DuckDB) over the raw table.  MARTS_SQL builds the marts as CTEs.

@@ -15,7 +15,7 @@ from channelscope.operators import cleaning, dashboard, reports
 from channelscope.operators.ingest import exclude_videos
 from channelscope.operators.marts import Marts, with_channels
 from channelscope.operators.quality import assert_passed
-from channelscope.plans.refresh import refresh, store_marts, stored_marts
+from channelscope.plans.refresh import monthly_marts, refresh, store_marts, stored_marts
 from channelscope.schemas import RAW_NAMES
 from channelscope.sources.store import TableStore
 
@@ -60,12 +60,13 @@ def publish_clean(store: TableStore, raw: DataFrame, excluded: DataFrame | None
     store.replace(aside, "quarantine", "raw_rows")
     store.replace(cleaning.clean_rows(checked), "raw", "video_raw")
     assert_passed(refresh(store, store.read("raw", "video_raw"), one_row_per_video=True).collect())
-    return channel_months(stored_marts(store))
+    return channel_months(monthly_marts(store))
 
 
 def channel_months(marts: Marts) -> DataFrame:
+    """Videos, views and engagement per channel and month, from facts summed by month."""
     totals = marts.metrics.groupBy("channel_id", month_start("date_id").alias("month")).agg(
-        F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_monthly_views"),
+        F.sum("videos").alias("videos"), F.sum("view_count").alias("total_monthly_views"),
         F.sum("like_count").alias("likes"), F.sum("comment_count").alias("comments"))
     return with_channels(totals, marts, "channel_name").select(
         "channel_id", "month", "channel_name", "videos", "total_monthly_views",

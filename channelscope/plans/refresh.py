@@ -9,13 +9,15 @@ stay as they are, and the results say so.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelscope.operators import quality
 from channelscope.operators.ingest import EXTRACT_RAW_TABLE_SQL
-from channelscope.operators.marts import Marts, build_marts
-from channelscope.operators.reports import STORED_REPORTS
+from channelscope.operators.marts import Marts, build_marts, facts_by_month
+from channelscope.operators.reports import MONTHLY_REPORTS, STORED_REPORTS
 from channelscope.sources.store import TableStore
 
 
@@ -27,6 +29,11 @@ def stored_marts(store: TableStore) -> Marts:
     return Marts(**{name: store.read("marts", name) for name in MART_NAMES})
 
 
+def monthly_marts(store: TableStore) -> Marts:
+    """The stored marts with the facts summed by month, as left by a refresh whose checks passed."""
+    return replace(stored_marts(store), metrics=store.read("staging", "facts_by_month"))
+
+
 def store_marts(store: TableStore, raw: DataFrame, one_row_per_video: bool = False) -> Marts:
     for name, df in build_marts(raw, one_row_per_video=one_row_per_video).tables().items():
         store.replace(df, "marts", name)
@@ -41,8 +48,10 @@ def refresh(store: TableStore, raw: DataFrame, one_row_per_video: bool = False)
     store.replace(results.withColumn("reports_stored", passed).coalesce(1), "checks", "key_checks")
     results = store.read("checks", "key_checks")
     if results.where("not reports_stored").isEmpty():
+        store.replace(facts_by_month(marts.metrics), "staging", "facts_by_month")
+        monthly = monthly_marts(store)
         for name, report in STORED_REPORTS.items():
-            store.replace(report(marts), "reports", name)
+            store.replace(report(monthly if name in MONTHLY_REPORTS else marts), "reports", name)
     return results
 
 

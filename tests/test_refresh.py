@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,12 @@ def test_orphan_keys_with_missing_and_repeated_keys(spark):
     assert [tuple(r) for r in quality.orphan_keys(child, "fk", parent, "pk").collect()] == [("a", 2)]
     every = quality.orphan_keys(child, "fk", parent, "pk", every_key=True).select("fk", "n_records", "n_parents")
     assert {tuple(r) for r in every.collect()} == {(None, 1, 1), ("a", 2, 0), ("b", 1, 2), ("c", 0, 1)}
+
+
+def test_monthly_reports_from_facts_summed_by_month(spark):
+    built = marts.build_marts(raw_frame(spark))
+    facts = built.metrics.unionByName(built.metrics.limit(1).withColumn("date_id", F.lit(None).cast("timestamp_ntz")))
+    built = replace(built, metrics=facts.unionByName(facts.limit(2).withColumn("channel_id", F.lit(None).cast("string"))).localCheckpoint())
+    monthly = replace(built, metrics=marts.facts_by_month(built.metrics))
+    for name in reports.MONTHLY_REPORTS:
+        assert _same(reports.STORED_REPORTS[name](monthly), reports.STORED_REPORTS[name](built))
