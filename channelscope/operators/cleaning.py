@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.schemas import RAW_NAMES
+from channelscope.session import cut_lineage
 
 KEYS = ("video_id", "publishedAt", "channelId")
 #: Of several rows of a video, the greatest by these columns stays.
@@ -50,6 +51,7 @@ def clean_rows(checked: DataFrame) -> DataFrame:
     """One raw row per video, with the same channel figures on all rows of a channel."""
     figures = (checked.where("kept or reason = 'repeated_id'").groupBy("channelId")
                .agg(F.max(F.struct(*CHANNEL_ORDER)).alias("figures")).select("channelId", "figures.*"))
+    figures = cut_lineage(figures, "channel_figures")  # their size is known then, and few of them are joined without moving videos
     return checked.where("kept").drop(*CHANNEL_ORDER).join(figures, "channelId").select(*RAW_NAMES)
 
 

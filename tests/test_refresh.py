@@ -12,6 +12,7 @@ from channelscope.operators import cleaning, marts, quality, reports
 from channelscope.plans import extract, publish, refresh
 from channelscope.sources.keyed import KeyedTable
 from channelscope.sources.store import TableStore
+from channelscope.sources.tables import raw_table
 from tests.golden import raw_frame
 
 
@@ -134,3 +135,14 @@ def test_monthly_reports_from_facts_summed_by_month(spark):
     monthly = replace(built, metrics=marts.facts_by_month(built.metrics))
     for name in reports.MONTHLY_REPORTS:
         assert _same(reports.STORED_REPORTS[name](monthly), reports.STORED_REPORTS[name](built))
+
+
+def test_few_channel_figures_are_joined_without_moving_videos(spark, data_root):
+    checked = cleaning.checked_rows(raw_table(spark, f"{data_root}/sf0.01").dropDuplicates(["video_id"]).localCheckpoint(), one_row_per_video=True)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = cleaning.clean_rows(checked)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
